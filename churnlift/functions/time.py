@@ -11,8 +11,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def cutoff_timestamp(cutoff: str) -> Column:
-    """The cutoff as a zone-less timestamp literal."""
-    return F.lit(dt.datetime.fromisoformat(cutoff))
+    """The cutoff as a zone-less (TIMESTAMP_NTZ) literal, comparable with NTZ columns
+    without a session-time-zone cast."""
+    return F.lit(dt.datetime.fromisoformat(cutoff).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def cutoff_date(cutoff: str) -> Column:
