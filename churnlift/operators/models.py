@@ -46,9 +46,9 @@ class ForestParams:
             featuresCol=FEATURES, labelCol=label, numTrees=self.num_trees, maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf, featureSubsetStrategy=self.max_features,
             seed=self.seed, maxBins=self.max_bins,
-            # Speed only: more tree nodes per pass over the data, and cached
-            # node ids so deep trees do not re-route every row from the root.
-            maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+            # Speed only: cached node ids, so deep trees do not re-route every
+            # row from the root on each pass.
+            cacheNodeIds=True, checkpointInterval=10)
         if self.class_weight in ("balanced", "balanced_subsample"):
             rf = rf.setWeightCol(WEIGHT)
         return rf

@@ -18,9 +18,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnlift",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Creates or returns a session with the recommended settings."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Creates or returns a session with the recommended settings.
+
+    In local mode the driver JVM is also the only executor, so its heap is
+    the one memory setting that matters; it only takes effect at JVM start.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
