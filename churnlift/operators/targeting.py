@@ -145,3 +145,55 @@ def write_outreach_list(spark: SparkSession, listed: DataFrame, path: str) -> Da
     output; returns the file read back."""
     write_csv(listed.select("member_id", "uplift_score", "rank"), path, order_by="rank")
     return read_csv(spark, path, OUTREACH_LIST_SCHEMA)
+
+
+def sensitivity_curves(scored: DataFrame, costs: Sequence[float] = COST_SCENARIOS,
+                       value: float = CUSTOMER_VALUE) -> DataFrame:
+    """(cost, member_id, rank, roi_profit): the profit curve of every cost scenario.
+
+    Members are ranked once; each scenario's profit is the shared running
+    revenue minus its cost times the rank.
+    """
+    base = scored.select("member_id", "uplift_score",
+                         (F.col("uplift_score") * F.lit(float(value))).alias("expected_revenue"))
+    ranked = ordered_prefix(base, "uplift_score", key="member_id", sums=["expected_revenue"])
+    curves = F.array(*[F.struct(F.lit(float(c)).alias("cost"),
+                                (F.col("cum_expected_revenue") - F.col("rank") * F.lit(float(c))).alias("roi_profit"))
+                       for c in costs])
+    return ranked.select("member_id", "rank", F.explode(curves).alias("_c")).select(
+        "_c.cost", "member_id", "rank", "_c.roi_profit")
+
+
+def uplift_density(scored: DataFrame, points: int = 200, bins: int = 50, col: str = "uplift_score") -> DataFrame:
+    """(point, x, density, expected_members): Gaussian kernel density of the scores on
+    ``points`` evenly spaced points from the lowest to the highest score, Scott's
+    bandwidth, also scaled to members per histogram bin of ``bins`` equal widths.
+
+    Each distinct score contributes one vector of kernel values, summed by
+    ``Summarizer``; there is no join of scores with grid points.
+    """
+    import math
+
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    spark = scored.sparkSession
+    values = scored.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
+                       F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
+    if not n or n < 2 or not s or s <= 0 or lo == hi:
+        return spark.createDataFrame([], "point int, x double, density double, expected_members double")
+    h = s * n ** -0.2
+    dx = (hi - lo) / (points - 1)
+    norm = 1.0 / math.sqrt(2.0 * math.pi)
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    grid = F.sequence(F.lit(0), F.lit(points - 1))
+    kernel = F.transform(grid, lambda i: F.col("c") * F.lit(norm) * F.exp(
+        -0.5 * F.pow((F.lit(lo) + i * F.lit(dx) - F.col("v")) / F.lit(h), 2)))
+    summed = counts.select(array_to_vector(kernel).alias("k")).agg(Summarizer.sum(F.col("k")).alias("k"))
+    width = (hi - lo) / bins
+    return summed.select(F.posexplode(vector_to_array("k")).alias("i", "ksum")).select(
+        (F.col("i") + 1).cast("int").alias("point"), (F.lit(lo) + F.col("i") * F.lit(dx)).alias("x"),
+        (F.col("ksum") / F.lit(n * h)).alias("density"),
+        (F.col("ksum") / F.lit(n * h) * F.lit(n * width)).alias("expected_members"))
