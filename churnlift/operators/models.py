@@ -108,6 +108,12 @@ class ChurnForestModel:
         out = m.transform(assemble(aligned, self.feature_cols))
         return out.select(*keep, vector_to_array(F.col(f"_p_{tag}"))[1].alias(prob_col))
 
+    def scores_assembled(self, data: DataFrame, keep: Sequence[str], prob_col: str = "probability") -> DataFrame:
+        """Churn probability of rows that already carry the assembled feature vector."""
+        m = self.model.copy()
+        m.setFeaturesCol(FEATURES).setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_y")
+        return m.transform(data).select(*keep, vector_to_array(F.col("_p"))[1].alias(prob_col))
+
     def predict(self, df: DataFrame, keep: Sequence[str] = ("member_id",), threshold: float = 0.5) -> DataFrame:
         """(keep..., probability, prediction) with prediction = probability > threshold."""
         s = self.scores(df, keep)
@@ -137,21 +143,33 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def fit_forest(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",
-               params: ForestParams = ForestParams(), what: str = "churn forest") -> ChurnForestModel:
-    """Fits one forest on rows with a non-null label; the assembled rows are cached for the fit."""
+def prepare_training(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",
+                     weighted: bool = True, what: str = "churn forest") -> DataFrame:
+    """Assembled (features, label[, weight]) rows with a label, cached for repeated passes."""
     rows = train.where(F.col(label).isNotNull())
     check_fit_rows(rows, label, what)
-    if params.class_weight in ("balanced", "balanced_subsample"):
+    if weighted:
         rows = with_class_weights(rows, label)
     data = assemble(rows.withColumn(label, F.col(label).cast("double")), list(feature_cols))
-    data = data.select(FEATURES, label, *([WEIGHT] if WEIGHT in data.columns else []))
-    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.select(FEATURES, label, *([WEIGHT] if weighted else []))
+    return spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_prepared(data: DataFrame, feature_cols: Sequence[str], label: str = "churn",
+                 params: ForestParams = ForestParams()) -> ChurnForestModel:
+    """Fits a forest on rows from ``prepare_training``."""
+    return ChurnForestModel(params.estimator(label).fit(data), list(feature_cols), label)
+
+
+def fit_forest(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",
+               params: ForestParams = ForestParams(), what: str = "churn forest") -> ChurnForestModel:
+    """Fits one forest on rows with a non-null label; the assembled rows are cached for the fit."""
+    weighted = params.class_weight in ("balanced", "balanced_subsample")
+    data = prepare_training(train, feature_cols, label, weighted, what)
     try:
-        model = params.estimator(label).fit(data)
+        return fit_prepared(data, feature_cols, label, params)
     finally:
         data.unpersist()
-    return ChurnForestModel(model, list(feature_cols), label)
 
 
 class TLearnerModel:

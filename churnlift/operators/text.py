@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from churnlift.config import ANCHORS, PERSONA_COMPONENTS
 from churnlift.functions.vectors import centred_dot, cosine, literal_vector
@@ -40,24 +41,43 @@ def distinct_pages(visits: DataFrame) -> DataFrame:
     return pages.select("title", "description", text.alias("text"))
 
 
+def member_page_counts(visits: DataFrame) -> DataFrame:
+    """Visits per (member, title, description), null title or description kept as a value.
+
+    Both the anchor scores and the top page derive from this one aggregation, so
+    the wide text columns of the log are scanned and shuffled once.
+    """
+    return (visits.where(F.col("member_id").isNotNull())
+            .groupBy("member_id", *PAGE_KEY).agg(F.count(F.lit(1)).alias("visit_count")))
+
+
+def _complete_pages(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("title").isNotNull() & F.col("description").isNotNull())
+
+
 def page_visit_counts(visits: DataFrame) -> DataFrame:
     """Visits per (member, title, description); rows with any null key are left out."""
-    return (visits.where(F.col("member_id").isNotNull() & F.col("title").isNotNull()
-                         & F.col("description").isNotNull())
-            .groupBy("member_id", *PAGE_KEY).agg(F.count(F.lit(1)).alias("visit_count")))
+    return _complete_pages(member_page_counts(visits))
 
 
 def top_page_per_member(visits: DataFrame) -> DataFrame:
-    """Each member's most visited page; ties go to the smallest title, then description.
+    """Each member's most visited page; ties go to the smallest title, then description."""
+    return top_page_from_counts(member_page_counts(visits))
+
 
-    A plain aggregation (minimum of (-count, title, description)) replaces a sort
-    per member, so it combines map-side and a heavy member stays one small row.
+def top_page_from_counts(counts: DataFrame) -> DataFrame:
+    """Top page per member from ``member_page_counts``; pages with a null key never win.
+
+    A plain aggregation (minimum of (-count, title, description) over complete
+    pages) replaces a sort per member, so it combines map-side and a heavy member
+    stays one small row.  The completeness test sits inside the aggregate, so
+    this and the anchor scores read the same shuffled counts.
     """
-    counts = page_visit_counts(visits)
+    complete = F.col("title").isNotNull() & F.col("description").isNotNull()
     best = counts.groupBy("member_id").agg(
-        F.min(F.struct((-F.col("visit_count")).alias("neg"), "title", "description")).alias("_b"))
-    return best.select("member_id", "_b.title", "_b.description",
-                       (-F.col("_b.neg")).alias("visit_count"))
+        F.min(F.when(complete, F.struct((-F.col("visit_count")).alias("neg"), "title", "description"))).alias("_b"))
+    return best.where(F.col("_b").isNotNull()).select(
+        "member_id", "_b.title", "_b.description", (-F.col("_b.neg")).alias("visit_count"))
 
 
 def unique_pages(page_vectors: DataFrame) -> DataFrame:
@@ -103,12 +123,20 @@ def enrich_visits(visits: DataFrame, page_scores: DataFrame) -> DataFrame:
 def member_anchor_scores(visits: DataFrame, page_scores: DataFrame,
                          anchors: Sequence[str] = ANCHORS) -> DataFrame:
     """Mean and maximum of each anchor score over a member's scored visits (repeats count)."""
+    return anchor_scores_from_counts(member_page_counts(visits), page_scores, anchors)
+
+
+def anchor_scores_from_counts(counts: DataFrame, page_scores: DataFrame,
+                              anchors: Sequence[str] = ANCHORS) -> DataFrame:
+    """Anchor score mean (weighted by visits, so repeats count again) and maximum per member."""
     cols = score_columns(anchors)
-    scored = (enrich_visits(visits.select("member_id", *PAGE_KEY), page_scores)
-              .where(F.col("member_id").isNotNull() & F.col(cols[0]).isNotNull()))
+    scored = join_null_safe(counts, broadcast_if_small(page_scores), PAGE_KEY, "left").where(
+        F.col(cols[0]).isNotNull())
+    n = F.col("visit_count")
     aggs = []
     for a in anchors:
-        aggs += [F.avg(f"score_{a}").alias(f"score_{a}_mean"), F.max(f"score_{a}").alias(f"score_{a}_max")]
+        s = F.col(f"score_{a}")
+        aggs += [(F.sum(s * n) / F.sum(n)).alias(f"score_{a}_mean"), F.max(s).alias(f"score_{a}_max")]
     return scored.groupBy("member_id").agg(*aggs)
 
 
@@ -116,9 +144,9 @@ def anchor_feature_columns(anchors: Sequence[str] = ANCHORS) -> list[str]:
     return [f"score_{a}_{s}" for a in anchors for s in ("mean", "max")]
 
 
-def top_page_vectors(visits: DataFrame, page_vectors: DataFrame) -> DataFrame:
+def top_page_vectors(visits: DataFrame, page_vectors: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Each member's top page joined to its vector; members whose top page has none drop out."""
-    top = top_page_per_member(visits)
+    top = top_page_from_counts(member_page_counts(visits) if counts is None else counts)
     vectors = broadcast_if_small(unique_pages(page_vectors).select(*PAGE_KEY, "embedding"))
     return top.join(vectors, list(PAGE_KEY), "inner").select("member_id", "embedding")
 
@@ -143,13 +171,18 @@ class PersonaBasis:
     @classmethod
     def fit(cls, vectors: DataFrame, k: int = PERSONA_COMPONENTS) -> "PersonaBasis | None":
         rows = vectors.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("v"))
-        first = rows.first()
-        if first is None:
-            return None
-        width = len(first["v"])
-        k = min(k, width)
-        mean = [float(x) for x in rows.select(Summarizer.mean(F.col("v")).alias("m")).first()["m"]]
-        pc = PCA(k=k, inputCol="v").fit(rows).pc.toArray()
+        # One row per member and a few passes (mean, covariance): cache the fit rows.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            first = rows.first()
+            if first is None:
+                return None
+            width = len(first["v"])
+            k = min(k, width)
+            mean = [float(x) for x in rows.select(Summarizer.mean(F.col("v")).alias("m")).first()["m"]]
+            pc = PCA(k=k, inputCol="v").fit(rows).pc.toArray()
+        finally:
+            rows.unpersist()
         axes = []
         for i in range(k):
             axis = [float(x) for x in pc[:, i]]
@@ -177,7 +210,8 @@ class PersonaBasis:
 
 
 def persona_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
-                  basis: PersonaBasis | None, k: int = PERSONA_COMPONENTS) -> DataFrame:
+                  basis: PersonaBasis | None, k: int = PERSONA_COMPONENTS,
+                  counts: DataFrame | None = None) -> DataFrame:
     """Persona components of every spine member; 0 without a top-page vector or basis."""
     names = persona_columns(k)
     if basis is None:
@@ -185,7 +219,7 @@ def persona_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
         for n in names:
             out = out.withColumn(n, F.lit(0.0))
         return out
-    personas = basis.project(top_page_vectors(visits, page_vectors), k)
+    personas = basis.project(top_page_vectors(visits, page_vectors, counts), k)
     return spine.join(personas, "member_id", "left").fillna(0.0, subset=names)
 
 
@@ -193,7 +227,8 @@ def text_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
                anchors: dict[str, list[float]], basis: PersonaBasis | None,
                k: int = PERSONA_COMPONENTS) -> DataFrame:
     """Anchor score means and maxima (0 without scored visits) and persona components."""
-    scores = member_anchor_scores(visits, anchor_similarity(page_vectors, anchors), list(anchors))
+    counts = member_page_counts(visits)
+    scores = anchor_scores_from_counts(counts, anchor_similarity(page_vectors, anchors), list(anchors))
     cols = anchor_feature_columns(list(anchors))
     with_scores = spine.join(scores, "member_id", "left").fillna(0.0, subset=cols)
-    return persona_block(with_scores, visits, page_vectors, basis, k)
+    return persona_block(with_scores, visits, page_vectors, basis, k, counts)
