@@ -118,13 +118,13 @@ def claim_block(spine: DataFrame, claims: DataFrame | None, categories: Sequence
                                                   else "bigint"))
         return out
     sev = claim_severity(claims.where(F.col("member_id").isNotNull()))
+    # The category set is bounded by the number of categories; its size is the distinct count.
     per_member = (sev.groupBy("member_id").agg(
         F.count("icd_code").alias("total_claims"),
         F.max("severity_score").alias("max_severity"),
-        F.count_distinct("icd_category").alias("unique_conditions"),
         F.collect_set("icd_category").alias("_cats")))
     per_member = per_member.select(
-        "member_id", "total_claims", "max_severity", "unique_conditions",
+        "member_id", "total_claims", "max_severity", F.size("_cats").cast("bigint").alias("unique_conditions"),
         *[F.array_contains("_cats", F.lit(c)).cast("int").alias(flag_column(c)) for c in categories])
     return spine.join(per_member, "member_id", "left").fillna(0, subset=names)
 
@@ -135,8 +135,8 @@ def claim_features(spine: DataFrame, claims: DataFrame) -> DataFrame:
     per_member = sev.groupBy("member_id").agg(
         F.count("icd_code").alias("total_claims"),
         F.max("severity_score").alias("max_severity"),
-        F.count_distinct("icd_category").alias("unique_conditions"),
         F.array_sort(F.collect_set("icd_category")).alias("claim_categories"))
+    per_member = per_member.withColumn("unique_conditions", F.size("claim_categories"))
     joined = spine.select("member_id").join(per_member, "member_id", "left")
     return joined.select(
         "member_id",
