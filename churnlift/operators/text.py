@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,3 +232,46 @@ def text_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
     cols = anchor_feature_columns(list(anchors))
     with_scores = spine.join(scores, "member_id", "left").fillna(0.0, subset=cols)
     return persona_block(with_scores, visits, page_vectors, basis, k, counts)
+
+
+def hashed_text_vectors(texts: DataFrame, width: int = 256, text_col: str = "text") -> DataFrame:
+    """A lexical encoder built from Spark expressions: lower-cased word counts hashed
+    into ``width`` buckets (MLlib ``HashingTF``), as a float array column ``embedding``.
+
+    It stands in when no encoder output is available; cosine similarity of these
+    vectors measures shared words, not meaning.
+    """
+    from pyspark.ml.feature import HashingTF
+
+    words = F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+"),
+                     lambda w: F.length(w) > 0)
+    tokens = texts.withColumn("_tokens", words)
+    hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=width).transform(tokens)
+    return hashed.withColumn("embedding", vector_to_array("_tf").cast("array<float>")).drop("_tokens", "_tf")
+
+
+def model_text_vectors(texts: DataFrame, make_predict_fn, batch_size: int = 64,
+                       text_col: str = "text") -> DataFrame:
+    """Embeds each text with a user's model through ``predict_batch_udf``.
+
+    ``make_predict_fn`` loads the model once per Python worker and returns a
+    function from a NumPy array of strings to a 2-D float array; rows are sent in
+    Arrow batches of ``batch_size``.  Apply it to distinct pages only, so every
+    text is encoded once.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    encode = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
+    return texts.withColumn("embedding", encode(F.coalesce(F.col(text_col), F.lit(""))))
+
+
+def page_vectors_from_encoder(visits: DataFrame, encoder) -> DataFrame:
+    """A page vector table for the distinct visited pages, from an encoder of text
+    (such as ``hashed_text_vectors``): (title, description, embedding)."""
+    return encoder(distinct_pages(visits)).select(*PAGE_KEY, "embedding")
+
+
+def anchor_vectors_from_encoder(anchor_phrases: DataFrame, encoder) -> DataFrame:
+    """An anchor vector table (anchor, phrase, embedding) from (anchor, phrase) rows."""
+    return encoder(anchor_phrases.withColumn("text", F.col("phrase"))).select("anchor", "phrase", "embedding")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlift.plans.models import job_folder
@@ -22,7 +24,6 @@ def stream_source(data_dir: str, table: str) -> tuple[str, str | None]:
 
 
 def _is_dir(path: str) -> bool:
-    import os
     return os.path.isdir(path[len("file:"):] if path.startswith("file:") else path)
 
 

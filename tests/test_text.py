@@ -65,3 +65,29 @@ def test_text_features_join_scores_and_personas(spark, small_dir):
             assert row["score_risk_mean"] == pytest.approx(scores[m]["score_risk_mean"], rel=1e-9)
         else:
             assert row["score_risk_mean"] == 0.0 and row["score_fitness_max"] == 0.0
+
+
+def test_hashed_encoder_scores_shared_words(spark):
+    from churnlift.operators import text as ops
+    texts = spark.createDataFrame([("a", "Sleep well tonight"), ("b", "sleep WELL, tonight!"), ("c", "gym workout")],
+                                  "anchor string, phrase string")
+    vecs = ops.anchor_vectors_from_encoder(texts, lambda df: ops.hashed_text_vectors(df, width=64))
+    rows = {r["anchor"]: r["embedding"] for r in vecs.collect()}
+    assert all(len(v) == 64 for v in rows.values())
+    anchors = {"a": [float(x) for x in rows["a"]]}
+    pages = spark.createDataFrame([("b", None, rows["b"]), ("c", None, rows["c"])], "title string, description string, embedding array<float>")
+    scores = {r["title"]: r["score_a"] for r in ops.anchor_similarity(pages, anchors).collect()}
+    assert scores["b"] == pytest.approx(1.0) and scores["c"] < 0.5
+
+
+def test_model_encoder_hook(spark):
+    from churnlift.operators import text as ops
+
+    def make_predict_fn():
+        def predict(values):
+            return np.stack([[float(len(v)), 1.0] for v in values]).astype(np.float32)
+        return predict
+
+    pages = spark.createDataFrame([("ab", "c")], "title string, description string")
+    vecs = ops.page_vectors_from_encoder(pages, lambda df: ops.model_text_vectors(df, make_predict_fn)).collect()
+    assert [list(v["embedding"]) for v in vecs] == [[4.0, 1.0]]
