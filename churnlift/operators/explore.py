@@ -33,22 +33,52 @@ def pearson(a: str, b: str) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r) for every ordered pair of ``cols``, each pair computed once."""
-    cols = list(cols)
-    aggs, index = [], {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            index[(i, j)] = f"_r{i}_{j}"
-            aggs.append(pearson(a, b).alias(index[(i, j)]))
-    wide = df.agg(*aggs)
-    entries = []
+def _mllib_pearson(df: DataFrame, cols: Sequence[str], rows: int) -> dict[tuple[str, str], float | None]:
+    """Pearson matrix of null-free columns via MLlib (one distributed covariance pass);
+    a constant column, or fewer than two rows, gives None."""
+    from pyspark.ml.stat import Correlation
+
+    if not cols:
+        return {}
+    if rows < 2:
+        return {(a, b): None for a in cols for b in cols}
+    vec = df.select(array_to_vector(F.array(*[_q(c).cast("double") for c in cols])).alias("v"))
+    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    out = {}
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            key = index[(min(i, j), max(i, j))]
-            entries.append(f"'{a}', '{b}', `{key}`")
-    return wide.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (col_a, col_b, r)")
+            v = float(matrix[i, j])
+            out[(a, b)] = None if math.isnan(v) else v
+    return out
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(col_a, col_b, r) for every ordered pair of ``cols``; each pair over the rows
+    where both are non-null.
+
+    Columns without nulls share one MLlib covariance pass over all rows; each
+    column with nulls gets one pass over its non-null rows together with the
+    null-free columns; pairs of two columns with nulls use the guarded
+    expression of ``pearson``.  Only the k x k result reaches the driver.
+    """
+    cols = list(cols)
+    nulls = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count_if(_q(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
+    missing = {c: nulls[f"_n{i}"] for i, c in enumerate(cols)}
+    nullable = [c for c in cols if missing[c] > 0]
+    full = [c for c in cols if c not in nullable]
+    r = _mllib_pearson(df, full, nulls["_rows"])
+    for c in nullable:
+        sub = _mllib_pearson(df.where(_q(c).isNotNull()), [c] + full, nulls["_rows"] - missing[c])
+        for b in [c] + full:
+            r[(c, b)] = r[(b, c)] = sub[(c, b)]
+    pairs = [(a, b) for i, a in enumerate(nullable) for b in nullable[i + 1:]]
+    if pairs:
+        row = df.agg(*[pearson(a, b).alias(f"_p{i}") for i, (a, b) in enumerate(pairs)]).first()
+        for i, (a, b) in enumerate(pairs):
+            r[(a, b)] = r[(b, a)] = row[f"_p{i}"]
+    rows = [(a, b, r[(a, b)]) for a in cols for b in cols]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def target_correlations(df: DataFrame, cols: Sequence[str], target: str = "churn") -> DataFrame:

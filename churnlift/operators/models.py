@@ -41,14 +41,15 @@ class ForestParams:
     seed: int = FOREST_DEFAULTS["seed"]
     max_bins: int = 32
 
-    def estimator(self, label: str) -> RandomForestClassifier:
+    def estimator(self, label: str, memory_mb: int = 256) -> RandomForestClassifier:
         rf = RandomForestClassifier(
             featuresCol=FEATURES, labelCol=label, numTrees=self.num_trees, maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf, featureSubsetStrategy=self.max_features,
             seed=self.seed, maxBins=self.max_bins,
             # Speed only: cached node ids, so deep trees do not re-route every
-            # row from the root on each pass.
-            cacheNodeIds=True, checkpointInterval=10)
+            # row from the root on each pass, and a split-statistics budget sized
+            # to the executor heap, so more nodes are grown per pass.
+            cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=memory_mb)
         if self.class_weight in ("balanced", "balanced_subsample"):
             rf = rf.setWeightCol(WEIGHT)
         return rf
@@ -155,10 +156,28 @@ def prepare_training(train: DataFrame, feature_cols: Sequence[str], label: str =
     return spread(data).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text))  # a bare number is in MiB, as in Spark's memory settings
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    """Split-statistics budget of one forest fit: an eighth of the executor heap
+    (the driver heap in local mode), between Spark's default 256 MB and 2 GB."""
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    return int(max(256, min(2048, heap // 8)))
+
+
 def fit_prepared(data: DataFrame, feature_cols: Sequence[str], label: str = "churn",
                  params: ForestParams = ForestParams()) -> ChurnForestModel:
     """Fits a forest on rows from ``prepare_training``."""
-    return ChurnForestModel(params.estimator(label).fit(data), list(feature_cols), label)
+    estimator = params.estimator(label, tree_memory_mb(data.sparkSession))
+    return ChurnForestModel(estimator.fit(data), list(feature_cols), label)
 
 
 def fit_forest(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",

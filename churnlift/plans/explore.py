@@ -9,13 +9,17 @@ from churnlift.operators import explore
 from churnlift.operators.features import simple_member_features as build_simple
 from churnlift.plans.features import SIMPLE_MEMBER_FEATURES_SQL
 from churnlift.plans.models import job_folder
-from churnlift.session import join_path
+from churnlift.session import checkpoint_root, join_path
 from churnlift.sources.schemas import RAW_TABLES
 from churnlift.sources.tables import read_tables
 
 
 def member_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_simple(read_tables(spark, data_dir, RAW_TABLES))
+    """The simple member feature table, checkpointed: the statistics below make
+    several passes over it, and each pass then reads the member-sized table
+    instead of re-aggregating the logs."""
+    checkpoint_root(spark)
+    return build_simple(read_tables(spark, data_dir, RAW_TABLES)).checkpoint(eager=True)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
