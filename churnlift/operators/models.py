@@ -156,7 +156,7 @@ def prepare_training(train: DataFrame, feature_cols: Sequence[str], label: str =
     return spread(data).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _megabytes(text: str) -> int:
+def parse_memory_mb(text: str) -> int:
     units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
     text = text.strip().lower().rstrip("b")
     if text and text[-1] in units:
@@ -169,7 +169,7 @@ def tree_memory_mb(spark: SparkSession) -> int:
     (the driver heap in local mode), between Spark's default 256 MB and 2 GB."""
     conf = spark.sparkContext.getConf()
     local = spark.sparkContext.master.startswith("local")
-    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    heap = parse_memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
     return int(max(256, min(2048, heap // 8)))
 
 
