@@ -35,8 +35,19 @@ UNION ALL SELECT 'claims', count(*)::BIGINT FROM claims WHERE member_id IN (SELE
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows beyond the first copy of each exactly equal row (nulls equal)."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Rows beyond the first copy of each exactly equal row (nulls equal).
+
+    Rows are first counted by a 64-bit hash of all columns, so the shuffle
+    carries (hash, count) pairs instead of whole rows with long text.  Only rows
+    whose hash occurs more than once are then grouped by their full values,
+    which keeps the count exact even if two different rows share a hash.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    repeated_hashes = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                       .where(F.col("_n") > 1).select("_h"))
+    # AQE sees the size of the repeated-hash set once it is built and broadcasts it when small.
+    candidates = hashed.join(repeated_hashes, "_h", "left_semi")
+    return (candidates.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("bad_rows")))
 
 
