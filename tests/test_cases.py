@@ -1,4 +1,4 @@
-"""Small hand-built tables with worked-out answers, including awkward rows."""
+"""Small hand-built tables with worked-out answers, including awkward rows; all rows are made up for these tests."""
 
 from __future__ import annotations
 
