@@ -25,7 +25,7 @@ ALL_TABLES = RAW_TABLES + VECTOR_TABLES
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """The job's work folder for one input folder; reruns overwrite it."""
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return join_path(work_dir(spark, job), tag)
 
 
