@@ -51,13 +51,31 @@ def _repeated_rows(df: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("bad_rows")))
 
 
-def _unknown_members(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows whose non-null member id has no label row; counted per member before the anti-join."""
-    known = labels.select("member_id").where(F.col("member_id").isNotNull()).distinct()
-    per_member = df.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    return (per_member.join(known, "member_id", "left_anti")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bad_rows")))
+def _log_checks(df: DataFrame, labels: DataFrame, name: str, cutoff: str) -> tuple[DataFrame, list[str]]:
+    """Per-row checks and the unknown-member check of one log in a single scan.
+
+    Rows are first counted per member (a heavy member becomes one row), and only
+    these per-member counts meet the labelled members.
+    """
+    t = F.col(TIME_COLUMNS[name])
+    limit = cutoff_date(cutoff) if name == "claims" else cutoff_timestamp(cutoff)
+    counts = [F.count(F.lit(1)).alias("_n"), F.count_if(t.isNull()).alias("null_time"),
+              F.count_if(t >= limit).alias("after_cutoff")]
+    checks = ["null_member_id", "null_time", "after_cutoff", "unknown_member"]
+    if name == "claims":
+        counts.append(F.count_if(F.col("icd_code").isNull()).alias("null_code"))
+        checks.append("null_code")
+    per_member = df.groupBy("member_id").agg(*counts)
+    known = (labels.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+             .withColumn("_known", F.lit(True)))
+    joined = per_member.join(known, "member_id", "left")
+    member = F.col("member_id")
+    sums = {
+        "null_member_id": F.sum(F.when(member.isNull(), F.col("_n"))),
+        "unknown_member": F.sum(F.when(member.isNotNull() & F.col("_known").isNull(), F.col("_n"))),
+    }
+    wide = joined.agg(*[F.coalesce(sums.get(c, F.sum(c)), F.lit(0)).alias(c) for c in checks])
+    return wide, checks
 
 
 def _tag(table: str, check: str, one_row: DataFrame) -> DataFrame:
@@ -74,9 +92,9 @@ def _stack(table: str, wide: DataFrame, checks: list[str]) -> DataFrame:
 def quality_counts(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataFrame:
     """Rows that break each data-quality check of the raw tables; checks overlap.
 
-    Per-row checks share one aggregation per table; the unknown-member check
-    counts per member before its anti-join, and the repeat check groups equal
-    rows, so no heavy member or page ever lands whole in one task.
+    Per-row checks and the unknown-member check share one per-member
+    aggregation per log, and the repeat check shuffles row hashes, so no heavy
+    member or page ever lands whole in one task.
     """
     labels = tables["churn_labels"]
     parts = []
@@ -84,17 +102,8 @@ def quality_counts(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataFr
         if name not in tables:
             continue
         df = tables[name]
-        t = F.col(TIME_COLUMNS[name])
-        limit = cutoff_date(cutoff) if name == "claims" else cutoff_timestamp(cutoff)
-        flags = [F.count_if(F.col("member_id").isNull()).alias("null_member_id"),
-                 F.count_if(t.isNull()).alias("null_time"),
-                 F.count_if(t >= limit).alias("after_cutoff")]
-        checks = ["null_member_id", "null_time", "after_cutoff"]
-        if name == "claims":
-            flags.append(F.count_if(F.col("icd_code").isNull()).alias("null_code"))
-            checks.append("null_code")
-        parts.append(_stack(name, df.agg(*flags), checks))
-        parts.append(_tag(name, "unknown_member", _unknown_members(df, labels)))
+        wide, checks = _log_checks(df, labels, name, cutoff)
+        parts.append(_stack(name, wide, checks))
         parts.append(_tag(name, "repeated_row", _repeated_rows(df)))
     wide = labels.agg(
         F.count_if(F.col("member_id").isNull()).alias("null_member_id"),
