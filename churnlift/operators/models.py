@@ -231,10 +231,18 @@ class TLearnerModel:
 
 def fit_t_learner(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",
                   treatment: str = "outreach", params: ForestParams = ForestParams()) -> TLearnerModel:
-    """One independent forest per arm; the treatment column is never a feature."""
+    """One independent forest per arm; the treatment column is never a feature.
+
+    The two fits are submitted from two driver threads, so their many small
+    tree-growing stages share the cluster instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     cols = [c for c in feature_cols if c != treatment]
-    control = fit_forest(train.where(F.col(treatment) == 0), cols, label, params, "control arm (outreach = 0)")
-    treated = fit_forest(train.where(F.col(treatment) == 1), cols, label, params, "treated arm (outreach = 1)")
+    arms = [(0, "control arm (outreach = 0)"), (1, "treated arm (outreach = 1)")]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        control, treated = pool.map(
+            lambda arm: fit_forest(train.where(F.col(treatment) == arm[0]), cols, label, params, arm[1]), arms)
     return TLearnerModel(control, treated)
 
 
