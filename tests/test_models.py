@@ -111,3 +111,14 @@ def test_search_marks_one_best_trial(spark, members):
     assert sum(r["is_best"] for r in table) == 1
     best = max(table, key=lambda r: (r["mean_cv_auc"], -r["trial"]))
     assert best["is_best"]
+
+
+def test_search_resumes_without_refitting_recorded_trials(spark, members):
+    recorded = []
+    first = tuning.search(members, FEATURES, n_trials=2, seed=3, k=3,
+                          on_result=lambda i, p, auc: recorded.append((i, auc)))
+    assert sorted(i for i, _ in recorded) == [1, 2]
+    calls = []
+    again = tuning.search(members, FEATURES, n_trials=2, seed=3, k=3, done=dict(recorded),
+                          on_result=lambda i, p, auc: calls.append(i))
+    assert calls == [] and sorted(again) == sorted(first)
