@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -84,3 +85,16 @@ def test_feature_plans_stay_in_the_jvm_and_push_filters(spark, small_dir):
     plan = plan_of(features.event_recency(spark, small_dir))
     assert "PushedFilters: [IsNotNull(timestamp), LessThan(timestamp,2025-07-15T00:00)" in plan
     assert "ReadSchema: struct<member_id:bigint,timestamp:timestamp_ntz>" in plan
+
+
+def test_heavy_member_is_pre_aggregated_by_day(spark, small_dir):
+    """The app log's statistics combine per (member, day) on the map side before any
+    member-keyed shuffle, so a member with a large share of rows ships one row per day."""
+    plan = plan_of(features.event_intensity(spark, small_dir))
+    lines = plan.splitlines()
+    by_day = [i for i, line in enumerate(lines)
+              if "HashAggregate(keys=[member_id" in line and "as date)" in line and "partial_count" in line]
+    by_member = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(member_id#\d+L, \d+\)", line)]
+    assert by_day and by_member
+    # The physical plan prints parents above children: the member shuffle sits above the per-day combine.
+    assert min(by_member) < max(by_day)
