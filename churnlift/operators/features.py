@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlift.config import CUTOFF, NON_FEATURE_COLUMNS, PERSONA_COMPONENTS
-from churnlift.functions.time import days_from
+from churnlift.functions.time import cutoff_date, cutoff_timestamp, days_from
 from churnlift.operators.behavior import activity_block
 from churnlift.operators.claims import category_list, claim_block, flag_column
 from churnlift.operators.text import (PersonaBasis, anchor_feature_columns, anchor_table,
@@ -161,7 +161,6 @@ class MemberFeaturizerModel:
 
 def _strict(tables: dict[str, DataFrame], cutoff: str) -> dict[str, DataFrame]:
     """Applies the cutoff to every log, claims and text included."""
-    from churnlift.functions.time import cutoff_date, cutoff_timestamp
     out = dict(tables)
     for name in ("app_usage", "web_visits"):
         if name in out:

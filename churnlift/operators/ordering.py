@@ -31,7 +31,7 @@ def default_buckets(df: DataFrame) -> int:
     return max(8, min(100_000, 4 * parts))
 
 
-def _splits(values: Sequence[float]) -> tuple[list[float], list[float]]:
+def quantile_splits(values: Sequence[float]) -> tuple[list[float], list[float]]:
     """Bucketizer splits from sorted quantiles, plus the values that fill a bucket alone."""
     counts: dict[float, int] = {}
     for v in values:
@@ -67,12 +67,12 @@ def ordered_prefix(df: DataFrame, score: str, key: str | None = None, descending
     probs = [i / n_buckets for i in range(1, n_buckets)]
     err = min(0.001, 0.25 / n_buckets)
     quantiles = base.approxQuantile(ORDER, probs, err) if probs else []
-    splits, heavy = _splits(quantiles)
+    splits, heavy = quantile_splits(quantiles)
     with_b = _bucketize(base, ORDER, BUCKET, splits)
     if key is not None and heavy:
         heavy_rows = with_b.where(F.col(ORDER).isin(heavy))
         key_q = heavy_rows.select(F.col(key).cast("double").alias("_k")).approxQuantile("_k", probs, err)
-        key_splits, _ = _splits(sorted(set(key_q)))
+        key_splits, _ = quantile_splits(sorted(set(key_q)))
         with_k = with_b.withColumn("_key_d", F.col(key).cast("double"))
         with_k = _bucketize(with_k, "_key_d", "_key_b", key_splits)
         with_b = with_k.withColumn(SUB, F.when(F.col(ORDER).isin(heavy), F.col("_key_b")).otherwise(F.lit(0.0))
