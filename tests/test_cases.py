@@ -140,3 +140,16 @@ def test_histogram_edges(spark):
     assert [(b["bin"], b["members"]) for b in bins] == [(1, 1), (2, 3)]
     flat = targeting.uplift_histogram(_uplift(spark, [0.2, 0.2]), bins=50).collect()
     assert [(b["bin"], b["members"]) for b in flat] == [(1, 2)]
+
+
+def test_strict_cutoff_filters_claims_too(spark):
+    labels = spark.createDataFrame([(1, D(2025, 1, 1), 0, 0, "train")], schemas.CHURN_LABELS)
+    rows = spark.createDataFrame([(1, "E11.9", D(2025, 7, 1)), (1, "C50.9", D(2025, 7, 20)), (1, "Z71.3", None)],
+                                 schemas.CLAIMS)
+    tables = {"churn_labels": labels, "claims": rows}
+    members = labels.select("member_id")
+    loose = features.MemberFeaturizer().fit(tables, members).transform(tables).first()
+    strict = features.MemberFeaturizer(strict_cutoff=True).fit(tables, members).transform(tables).first()
+    assert (loose["total_claims"], loose["claim_cat_C"]) == (3, 1)
+    assert (strict["total_claims"], strict["max_severity"]) == (1, 3)
+    assert "claim_cat_C" not in strict.asDict()
