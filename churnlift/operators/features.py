@@ -17,12 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from churnlift.config import CUTOFF, NON_FEATURE_COLUMNS, PERSONA_COMPONENTS
 from churnlift.functions.time import cutoff_date, cutoff_timestamp, days_from
 from churnlift.operators.behavior import activity_block
 from churnlift.operators.claims import category_list, claim_block, flag_column
-from churnlift.operators.text import (PersonaBasis, anchor_feature_columns, anchor_table,
+from churnlift.operators.text import (PersonaBasis, anchor_feature_columns, anchor_table, member_page_counts,
                                       persona_columns, text_block, top_page_vectors)
 
 LABEL_COLUMNS = ("churn", "outreach")
@@ -129,7 +130,8 @@ class MemberFeaturizerModel:
         names += [flag_column(c) for c in self.categories]
         return names
 
-    def transform(self, tables: dict[str, DataFrame], keep_split: bool = True) -> DataFrame:
+    def transform(self, tables: dict[str, DataFrame], keep_split: bool = True,
+                  page_counts: DataFrame | None = None) -> DataFrame:
         """The feature table of every member of ``tables['churn_labels']``.
 
         Columns: member_id, churn, outreach, the features in ``feature_names()``
@@ -141,7 +143,7 @@ class MemberFeaturizerModel:
         out = activity_block(out, tables.get("web_visits"), "web", self.cutoff)
         if self.uses_text:
             out = text_block(out, tables["web_visits"], tables["page_vectors"], self.anchors,
-                             self.basis, self.k)
+                             self.basis, self.k, page_counts)
         out = claim_block(out, tables.get("claims"), self.categories)
         tail = ["split"] if keep_split and "split" in out.columns else []
         return out.select("member_id", "churn", "outreach",
@@ -170,6 +172,24 @@ def _strict(tables: dict[str, DataFrame], cutoff: str) -> dict[str, DataFrame]:
     return out
 
 
+def fit_and_transform(tables: dict[str, DataFrame], train_members: DataFrame, sink,
+                      featurizer: "MemberFeaturizer | None" = None) -> "MemberFeaturizerModel":
+    """Fits on the training members and hands every member's feature table to ``sink``
+    (for example a writer), reading and shuffling the web log's page columns once:
+    the per-member page counts are cached for both steps and released afterwards."""
+    featurizer = featurizer or MemberFeaturizer()
+    counts = None
+    if "web_visits" in tables and not featurizer.strict_cutoff:
+        counts = member_page_counts(tables["web_visits"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = featurizer.fit(tables, train_members, counts)
+        sink(model.transform(tables, page_counts=counts))
+    finally:
+        if counts is not None:
+            counts.unpersist()
+    return model
+
+
 class MemberFeaturizer:
     """Learns the data-dependent parts of the feature table from training members.
 
@@ -183,7 +203,13 @@ class MemberFeaturizer:
         self.k = k
         self.strict_cutoff = strict_cutoff
 
-    def fit(self, tables: dict[str, DataFrame], train_members: DataFrame) -> MemberFeaturizerModel:
+    def fit(self, tables: dict[str, DataFrame], train_members: DataFrame,
+            page_counts: DataFrame | None = None) -> MemberFeaturizerModel:
+        """Learns the category list, anchors and persona basis.
+
+        ``page_counts`` may pass in ``member_page_counts`` of the web log (for
+        instance cached for a following ``transform``) so the log is read once.
+        """
         tables = _strict(tables, self.cutoff) if self.strict_cutoff else tables
         categories = category_list(tables["claims"], train_members) if "claims" in tables else []
         anchors, basis = None, None
@@ -191,7 +217,7 @@ class MemberFeaturizer:
             anchors = anchor_table(tables["anchor_vectors"])
             # Top pages are aggregated over all visits first; only the per-member
             # result meets the training members.
-            train_top = top_page_vectors(tables["web_visits"], tables["page_vectors"]).join(
+            train_top = top_page_vectors(tables["web_visits"], tables["page_vectors"], page_counts).join(
                 train_members, "member_id", "left_semi")
             basis = PersonaBasis.fit(train_top, self.k)
         return MemberFeaturizerModel(categories, anchors, basis, self.cutoff, self.k, self.strict_cutoff)

@@ -225,9 +225,12 @@ def persona_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
 
 def text_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
                anchors: dict[str, list[float]], basis: PersonaBasis | None,
-               k: int = PERSONA_COMPONENTS) -> DataFrame:
-    """Anchor score means and maxima (0 without scored visits) and persona components."""
-    counts = member_page_counts(visits)
+               k: int = PERSONA_COMPONENTS, counts: DataFrame | None = None) -> DataFrame:
+    """Anchor score means and maxima (0 without scored visits) and persona components.
+
+    ``counts`` may pass in an already computed ``member_page_counts(visits)``.
+    """
+    counts = member_page_counts(visits) if counts is None else counts
     scores = anchor_scores_from_counts(counts, anchor_similarity(page_vectors, anchors), list(anchors))
     cols = anchor_feature_columns(list(anchors))
     with_scores = spine.join(scores, "member_id", "left").fillna(0.0, subset=cols)

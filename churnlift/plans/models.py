@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.operators import metrics
-from churnlift.operators.features import MemberFeaturizer, MemberFeaturizerModel, member_spine
+from churnlift.operators.features import MemberFeaturizerModel, fit_and_transform, member_spine
 from churnlift.operators.models import (ForestParams, balanced_class_weights as class_weights,
                                         fit_forest, fit_t_learner)
 from churnlift.session import join_path, work_dir
@@ -33,9 +33,9 @@ def build_features(spark: SparkSession, data_dir: str, job: str
                    ) -> tuple[DataFrame, MemberFeaturizerModel]:
     """Fits the featurizer on train members, writes every member's features and reads them back."""
     tables = read_tables(spark, data_dir, ALL_TABLES)
-    featurizer = MemberFeaturizer().fit(tables, split_members(tables["churn_labels"], "train"))
     path = join_path(job_folder(spark, job, data_dir), "features")
-    featurizer.transform(tables).write.mode("overwrite").parquet(path)
+    featurizer = fit_and_transform(tables, split_members(tables["churn_labels"], "train"),
+                                   lambda table: table.write.mode("overwrite").parquet(path))
     return spark.read.parquet(path), featurizer
 
 

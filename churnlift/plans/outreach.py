@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlift.config import CALL_COST, COST_SCENARIOS, CUSTOMER_VALUE
 from churnlift.operators import metrics, targeting
-from churnlift.operators.features import MemberFeaturizer
+from churnlift.operators.features import fit_and_transform
 from churnlift.operators.models import ForestParams, fit_t_learner
 from churnlift.plans.models import ALL_TABLES, job_folder, test_rows, train_rows
 from churnlift.session import join_path
@@ -25,9 +25,9 @@ def write_features(spark: SparkSession, data_dir: str, folder: str):
     """Fits the featurizer on train members; writes features (by split), the
     feature list and the fitted state; returns the feature table read back."""
     tables = read_tables(spark, data_dir, ALL_TABLES)
-    featurizer = MemberFeaturizer().fit(tables, split_members(tables["churn_labels"], "train"))
     path = join_path(folder, "features")
-    featurizer.transform(tables).write.mode("overwrite").partitionBy("split").parquet(path)
+    featurizer = fit_and_transform(tables, split_members(tables["churn_labels"], "train"),
+                                   lambda table: table.write.mode("overwrite").partitionBy("split").parquet(path))
     names = featurizer.feature_names()
     spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, feature string") \
         .write.mode("overwrite").parquet(join_path(folder, "feature_list"))

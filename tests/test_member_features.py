@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlift.operators.features import MemberFeaturizer, MemberFeaturizerModel
@@ -42,3 +43,18 @@ def test_test_members_get_the_training_columns(spark, small_dir):
     got = {r["member_id"]: tuple(round(r[n], 9) for n in names) for r in b.collect()}
     want = {r["member_id"]: tuple(round(r[n], 9) for n in names) for r in a.collect()}
     assert got == want
+
+
+def test_shared_page_counts_give_the_same_table(spark, small_dir):
+    from churnlift.operators.features import fit_and_transform
+    tables = read_tables(spark, small_dir, ALL)
+    train = split_members(tables["churn_labels"], "train")
+    plain_model = MemberFeaturizer().fit(tables, train)
+    plain = {r["member_id"]: r for r in plain_model.transform(tables).collect()}
+    captured = []
+    shared_model = fit_and_transform(tables, train, lambda table: captured.extend(table.collect()))
+    assert shared_model.feature_names() == plain_model.feature_names()
+    assert len(captured) == len(plain)
+    for r in captured:
+        for name in shared_model.feature_names():
+            assert r[name] == pytest.approx(plain[r["member_id"]][name], rel=1e-9, abs=1e-12)
