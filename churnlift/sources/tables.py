@@ -132,3 +132,39 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def split_file_candidates(root: str, name: str, split: str, shared_fallback: bool = False) -> list[str]:
+    """Where a split's table may be stored, in the order tried.
+
+    Train: ``train/<name>.csv``, then ``<name>.csv``.  Test: ``test/test_<name>.csv``,
+    then ``test_<name>.csv``; the shared ``<name>.csv`` only when ``shared_fallback``
+    is set, since it would otherwise pass training rows off as test rows.
+    """
+    if split == "train":
+        return [join_path(root, "train", f"{name}.csv"), join_path(root, f"{name}.csv")]
+    if split == "test":
+        paths = [join_path(root, "test", f"test_{name}.csv"), join_path(root, f"test_{name}.csv")]
+        return paths + ([join_path(root, f"{name}.csv")] if shared_fallback else [])
+    raise ValueError(f"unknown split {split!r}; expected 'train' or 'test'")
+
+
+def read_split_files(spark: SparkSession, root: str, split: str, names: Iterable[str] = RAW_TABLES,
+                     shared_fallback: bool = False) -> dict[str, DataFrame]:
+    """Reads each table of a split from the first of its candidate CSV paths that exists.
+
+    A table with no file at any candidate path is skipped; any other read error
+    fails.  Columns are parsed with the declared schema.
+    """
+    out = {}
+    for name in names:
+        _check_name(name)
+        for path in split_file_candidates(root, name, split, shared_fallback):
+            try:
+                out[name] = (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"')
+                             .option("mode", "FAILFAST").csv(path))
+                break
+            except AnalysisException as error:
+                if not is_missing_path(error):
+                    raise
+    return out

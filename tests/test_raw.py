@@ -64,3 +64,23 @@ def test_ingest_rerun_gives_same_counts(spark, odd_dir):
     assert first == second
     for row in first:
         assert row["rows_kept"] + row["rows_quarantined"] == row["rows_read"]
+
+
+def test_split_files_follow_the_fallback_order(spark, small_dir):
+    from churnlift.sources.tables import read_split_files
+    root = tempfile.mkdtemp(prefix="churnlift-csv-")
+    labels = read_table(spark, small_dir, "churn_labels")
+    claims = read_table(spark, small_dir, "claims")
+    labels.where(F.col("split") == "train").write.option("header", True).csv(os.path.join(root, "train", "churn_labels.csv"))
+    labels.where(F.col("split") == "test").write.option("header", True).csv(os.path.join(root, "test_churn_labels.csv"))
+    claims.write.option("header", True).csv(os.path.join(root, "claims.csv"))
+    train = read_split_files(spark, root, "train", ["churn_labels", "claims"])
+    test = read_split_files(spark, root, "test", ["churn_labels", "claims"])
+    assert set(train) == {"churn_labels", "claims"} and set(test) == {"churn_labels"}
+    assert train["churn_labels"].where(F.col("split") != "train").count() == 0
+    assert test["churn_labels"].where(F.col("split") != "test").count() == 0
+    assert train["claims"].count() == claims.count()
+    shared = read_split_files(spark, root, "test", ["claims"], shared_fallback=True)
+    assert shared["claims"].count() == claims.count()
+    with pytest.raises(ValueError, match="unknown split"):
+        read_split_files(spark, root, "valid")
