@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,8 +36,6 @@ def pearson(a: str, b: str) -> Column:
 def _mllib_pearson(df: DataFrame, cols: Sequence[str], rows: int) -> dict[tuple[str, str], float | None]:
     """Pearson matrix of null-free columns via MLlib (one distributed covariance pass);
     a constant column, or fewer than two rows, gives None."""
-    from pyspark.ml.stat import Correlation
-
     if not cols:
         return {}
     if rows < 2:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import PCA, HashingTF
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from churnlift.config import ANCHORS, PERSONA_COMPONENTS
@@ -244,8 +245,6 @@ def hashed_text_vectors(texts: DataFrame, width: int = 256, text_col: str = "tex
     It stands in when no encoder output is available; cosine similarity of these
     vectors measures shared words, not meaning.
     """
-    from pyspark.ml.feature import HashingTF
-
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+"),
                      lambda w: F.length(w) > 0)
     tokens = texts.withColumn("_tokens", words)
@@ -262,9 +261,6 @@ def model_text_vectors(texts: DataFrame, make_predict_fn, batch_size: int = 64,
     Arrow batches of ``batch_size``.  Apply it to distinct pages only, so every
     text is encoded once.
     """
-    from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql import types as T
-
     encode = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
     return texts.withColumn("embedding", encode(F.coalesce(F.col(text_col), F.lit(""))))
 
