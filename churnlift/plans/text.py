@@ -92,10 +92,10 @@ MEMBER_ANCHOR_SCORES_SQL = f"""WITH e AS ({ENRICH_VISITS_SQL})
 SELECT member_id, {_AGG_SQL} FROM e WHERE member_id IS NOT NULL AND score_risk IS NOT NULL GROUP BY member_id"""
 
 
-def persona_fit(spark: SparkSession, data_dir: str):
+def persona_fit(spark: SparkSession, data_dir: str, counts: DataFrame | None = None):
     labels, visits, vectors = _tables(spark, data_dir, "churn_labels", "web_visits", "page_vectors")
     train = split_members(labels, "train")
-    top = text.top_page_vectors(visits, vectors)
+    top = text.top_page_vectors(visits, vectors, counts)
     basis = text.PersonaBasis.fit(top.join(train, "member_id", "left_semi"))
     return labels, visits, vectors, basis
 
@@ -109,7 +109,10 @@ def persona_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anchor score means and maxima (0 without scored visits) and persona components per member."""
-    labels, visits, vectors, basis = persona_fit(spark, data_dir)
+    # Page counts feed both the persona fit and the block; computed once and
+    # checkpointed, so the returned table does not depend on a cache.
+    counts = text.member_page_counts(read_table(spark, data_dir, "web_visits")).checkpoint(eager=True)
+    labels, visits, vectors, basis = persona_fit(spark, data_dir, counts)
     anchors = text.anchor_table(read_table(spark, data_dir, "anchor_vectors"))
     spine = member_spine(labels).select("member_id")
-    return text.text_block(spine, visits, vectors, anchors, basis)
+    return text.text_block(spine, visits, vectors, anchors, basis, counts=counts)
