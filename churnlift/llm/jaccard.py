@@ -34,10 +34,12 @@ GROUPED = 400_000
 _SET = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _CONTENT = pa.struct([("found_id", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(WORDS)]
-_SKETCH_BITS = 256
-# Expected share of equal sketch bits is 0.9 at the threshold, with a deviation of 0.019; 0.75 is 8 deviations off.
-_SKETCH_LEAST = 0.75
+_POWERS = [np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64)) for i in range(WORDS)]
+_SKETCH_BITS = 512
+# Expected share of equal sketch bits is 0.9 at the threshold, with a deviation of 0.013; 0.82 is 6 deviations off.
+_SKETCH_LEAST = 0.82
+# Texts whose signatures are packed together.
+_PACKED_TEXTS = 2000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -50,12 +52,13 @@ def shingles(data: bytes) -> np.ndarray:
     words = data.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
     size = max(1, len(words) - WORDS + 1)
     joined = np.full(size, min(len(words), WORDS), np.uint64)
     for i in range(min(len(words), WORDS)):
-        joined += _mix(hashes[i:i + size] + np.uint64(i)) * _POWERS[i]
-    return np.unique(_mix(joined))
+        joined += hashes[i:i + size] * _POWERS[i]
+    joined = np.sort(_mix(joined))
+    return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]
 
 
 @lru_cache(1)
@@ -121,9 +124,9 @@ def _content(data: bytes) -> dict:
 def _packed_signatures(buckets: int):
     """Signatures of a batch of texts, packed into one row per bucket of signatures."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (b.column(0).slice(i, _PACKED_TEXTS) for b in batches for i in range(0, len(b), _PACKED_TEXTS)):
             signs, sets, seen = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], {None}
-            for data in batch.column(0).to_pylist():
+            for data in texts.to_pylist():
                 values = shingles(data)
                 set_id = _set_id(values)
                 if set_id not in seen:
@@ -166,12 +169,15 @@ def _close_pairs(rows: pa.Table) -> pa.Table:
     order = np.lexsort((owner, sign))
     sign, owner, group, bits = sign[order], owner[order], group[order], bits[order]
     first = np.flatnonzero(np.diff(sign, prepend=~sign[:1]))
-    pairs = [np.empty((0, 2), np.int64)]
+    pairs, waiting = [np.empty((0, 2), np.int64)], 0
     for a, b in zip(first, [*first[1:], len(sign)]):
         for i in range(a, b - 1):
             apart = np.bitwise_count(bits[i] ^ bits[i + 1:b]).sum(axis=1)
             close = i + 1 + np.flatnonzero((apart <= (1 - _SKETCH_LEAST) * _SKETCH_BITS) & (group[i + 1:b] != group[i]))
             pairs.append(np.column_stack([np.full(len(close), owner[i]), owner[close]]))
+            waiting += len(close)
+            if waiting > 1_000_000:      # sets often meet under several signatures
+                pairs, waiting = [np.unique(np.concatenate(pairs), axis=0)], 0
     found = np.unique(np.concatenate(pairs), axis=0)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
