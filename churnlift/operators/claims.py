@@ -16,9 +16,6 @@ from pyspark.sql.window import Window
 
 from churnlift.functions.claims import icd_category, severity
 
-# Refuse to build flag columns for more categories than this: a sign of bad codes.
-MAX_CATEGORIES = 4096
-
 
 def claim_severity(claims: DataFrame) -> DataFrame:
     """Adds ``icd_category`` and ``severity_score`` to every claim row."""
@@ -57,9 +54,7 @@ def category_list(claims: DataFrame, members: DataFrame | None = None) -> list[s
     pairs = member_categories(claims)
     if members is not None:
         pairs = pairs.join(members, "member_id", "left_semi")
-    cats = [r[0] for r in pairs.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()]
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} claim categories; check the ICD codes")
+    cats = [r[0] for r in pairs.select("category").distinct().collect()]
     return sorted(cats, key=lambda c: c.encode("utf-8"))
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnlift.functions.keys import seeded_hash
-from churnlift.operators.joins import broadcast_if_small
 
 
 def _q(name: str) -> Column:
@@ -42,11 +41,12 @@ def _mllib_pearson(df: DataFrame, cols: Sequence[str], rows: int) -> dict[tuple[
         return {(a, b): None for a in cols for b in cols}
     vec = df.select(array_to_vector(F.array(*[_q(c).cast("double") for c in cols])).alias("v"))
     matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    spread = vec.select(Summarizer.variance(F.col("v"))).first()[0]
     out = {}
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(matrix[i, j])
-            out[(a, b)] = None if math.isnan(v) else v
+            out[(a, b)] = None if math.isnan(v) or not spread[i] or not spread[j] else v
     return out
 
 
@@ -134,14 +134,14 @@ def class_density(df: DataFrame, features: Sequence[str], target: str = "churn",
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("x0", F.col("lo") - 3 * F.col("h"))
              .withColumn("dx", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / F.lit(points - 1)))
-    joined = values.join(broadcast_if_small(stats, 100_000), ["feature", target], "inner")
+    joined = values.join(stats, ["feature", target], "inner")
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     kernel = F.transform(grid, lambda i: F.col("c") * F.lit(norm) * F.exp(
         -0.5 * F.pow((F.col("x0") + i * F.col("dx") - F.col("value")) / F.col("h"), 2)))
     sums = (joined.select("feature", target, array_to_vector(kernel).alias("k"))
             .groupBy("feature", target).agg(Summarizer.sum(F.col("k")).alias("k")))
-    dens = sums.join(broadcast_if_small(stats, 100_000), ["feature", target], "inner")
+    dens = sums.join(stats, ["feature", target], "inner")
     exploded = dens.select("feature", target, "n", "h", "x0", "dx",
                            F.posexplode(vector_to_array("k")).alias("i", "ksum"))
     return exploded.select(

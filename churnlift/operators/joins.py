@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and null-safe key joins."""
+"""Join helpers."""
 
 from __future__ import annotations
 
@@ -7,25 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast by these helpers.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking its size.
-
-    A side over the limit is left to the planner, which shuffles both sides (and
-    lets AQE split skewed partitions) instead of shipping a growing table to
-    every executor.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key.
 

@@ -23,7 +23,10 @@ from pyspark.storagelevel import StorageLevel
 
 from churnlift.config import FOREST_DEFAULTS
 from churnlift.operators.features import align_features
-from churnlift.operators.joins import broadcast_if_small
+
+# Rows of one partition of a training set.  The number of partitions follows from the rows
+# alone, because the learner draws its samples by partition and position.
+TRAINING_ROWS = 10_000
 
 WEIGHT = "_weight"
 FEATURES = "_features"
@@ -41,16 +44,15 @@ class ForestParams:
     class_weight: str | None = FOREST_DEFAULTS["class_weight"]
     seed: int = FOREST_DEFAULTS["seed"]
     max_bins: int = 32
+    # Split statistics grown per pass; it decides which nodes share a pass, and so the trees.
+    memory_mb: int = 256
 
-    def estimator(self, label: str, memory_mb: int = 256) -> RandomForestClassifier:
+    def estimator(self, label: str) -> RandomForestClassifier:
         rf = RandomForestClassifier(
             featuresCol=FEATURES, labelCol=label, numTrees=self.num_trees, maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf, featureSubsetStrategy=self.max_features,
             seed=self.seed, maxBins=self.max_bins,
-            # Speed only: cached node ids, so deep trees do not re-route every
-            # row from the root on each pass, and a split-statistics budget sized
-            # to the executor heap, so more nodes are grown per pass.
-            cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=memory_mb)
+            maxMemoryInMB=self.memory_mb)
         if self.class_weight in ("balanced", "balanced_subsample"):
             rf = rf.setWeightCol(WEIGHT)
         return rf
@@ -73,17 +75,18 @@ def balanced_class_weights(df: DataFrame, label: str = "churn", group_cols: Sequ
 
 def with_class_weights(df: DataFrame, label: str, group_cols: Sequence[str] = ()) -> DataFrame:
     weights = balanced_class_weights(df, label, group_cols).select(*group_cols, label, F.col("weight").alias(WEIGHT))
-    return df.join(broadcast_if_small(weights, 10_000), list(group_cols) + [label], "inner")
+    return df.join(weights, list(group_cols) + [label], "inner")
 
 
-def check_fit_rows(df: DataFrame, label: str, what: str) -> None:
-    """Fails with a clear message when there is nothing to fit or only one class."""
+def check_fit_rows(df: DataFrame, label: str, what: str) -> int:
+    """The number of rows to fit; fails with a clear message when there is nothing to fit or only one class."""
     counts = {r[label]: r["members"] for r in class_counts(df, label).collect()}
     if not counts:
         raise ValueError(f"{what}: no training rows")
     if len(counts) < 2:
         only = next(iter(counts))
         raise ValueError(f"{what}: every training row has {label} = {only}; a classifier needs both classes")
+    return sum(counts.values())
 
 
 def assemble(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
@@ -138,47 +141,24 @@ class ChurnForestModel:
         return cls(RandomForestClassificationModel.load(f"{path}/forest"), meta["features"], meta["label"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Gives a training set at least as many partitions as the cluster has cores,
-    so each pass of the tree learner runs in parallel; larger inputs are kept as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def prepare_training(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",
                      weighted: bool = True, what: str = "churn forest") -> DataFrame:
     """Assembled (features, label[, weight]) rows with a label, cached for repeated passes."""
     rows = train.where(F.col(label).isNotNull())
-    check_fit_rows(rows, label, what)
+    partitions = -(-check_fit_rows(rows, label, what) // TRAINING_ROWS)
     if weighted:
         rows = with_class_weights(rows, label)
+    # The same members always lie in the same partitions in the same order, so a seed gives one forest.
+    rows = rows.repartition(partitions, "member_id").sortWithinPartitions("member_id", *feature_cols)
     data = assemble(rows.withColumn(label, F.col(label).cast("double")), list(feature_cols))
     data = data.select(FEATURES, label, *([WEIGHT] if weighted else []))
-    return spread(data).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def parse_memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text))  # a bare number is in MiB, as in Spark's memory settings
-
-
-def tree_memory_mb(spark: SparkSession) -> int:
-    """Split-statistics budget of one forest fit: an eighth of the executor heap
-    (the driver heap in local mode), between Spark's default 256 MB and 2 GB."""
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = parse_memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
-    return int(max(256, min(2048, heap // 8)))
+    return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_prepared(data: DataFrame, feature_cols: Sequence[str], label: str = "churn",
                  params: ForestParams = ForestParams()) -> ChurnForestModel:
     """Fits a forest on rows from ``prepare_training``."""
-    estimator = params.estimator(label, tree_memory_mb(data.sparkSession))
-    return ChurnForestModel(estimator.fit(data), list(feature_cols), label)
+    return ChurnForestModel(params.estimator(label).fit(data), list(feature_cols), label)
 
 
 def fit_forest(train: DataFrame, feature_cols: Sequence[str], label: str = "churn",

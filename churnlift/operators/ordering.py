@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnlift.operators.joins import broadcast_if_small
 
 ORDER = "_ord"
 BUCKET = "_bucket"
@@ -31,13 +30,14 @@ def default_buckets(df: DataFrame) -> int:
     return max(8, min(100_000, 4 * parts))
 
 
-def quantile_splits(values: Sequence[float]) -> tuple[list[float], list[float]]:
-    """Bucketizer splits from sorted quantiles, plus the values that fill a bucket alone."""
+def quantile_splits(values: Sequence[float]) -> tuple[list[float], dict[float, int]]:
+    """Bucketizer splits from sorted quantiles, plus the values that fill a bucket alone
+    with the number of quantiles that each spans."""
     counts: dict[float, int] = {}
     for v in values:
         if v is not None and not math.isnan(v):
             counts[v] = counts.get(v, 0) + 1
-    heavy = sorted(v for v, c in counts.items() if c > 1)
+    heavy = {v: c for v, c in sorted(counts.items()) if c > 1}
     points = set(counts)
     for v in heavy:
         points.add(math.nextafter(v, math.inf))
@@ -70,15 +70,17 @@ def ordered_prefix(df: DataFrame, score: str, key: str | None = None, descending
     splits, heavy = quantile_splits(quantiles)
     with_b = _bucketize(base, ORDER, BUCKET, splits)
     if key is not None and heavy:
-        heavy_rows = with_b.where(F.col(ORDER).isin(heavy))
+        heavy_rows = with_b.where(F.col(ORDER).isin(list(heavy)))
         key_q = heavy_rows.select(F.col(key).cast("double").alias("_k")).approxQuantile("_k", probs, err)
         key_splits, _ = quantile_splits(sorted(set(key_q)))
         with_k = with_b.withColumn("_key_d", F.col(key).cast("double"))
         with_k = _bucketize(with_k, "_key_d", "_key_b", key_splits)
-        with_b = with_k.withColumn(SUB, F.when(F.col(ORDER).isin(heavy), F.col("_key_b")).otherwise(F.lit(0.0))
+        # A value that spans c quantiles is split c ways, so all buckets together stay near n_buckets.
+        ways = F.array(*(F.lit(heavy.get(split, 1)) for split in splits))[F.col(BUCKET).cast("int")]
+        with_b = with_k.withColumn(SUB, F.floor(F.col("_key_b") * ways / F.lit(len(key_splits)))
                                    ).drop("_key_d", "_key_b")
     else:
-        with_b = with_b.withColumn(SUB, F.lit(0.0))
+        with_b = with_b.withColumn(SUB, F.lit(0).cast("bigint"))
     part = group_cols + [BUCKET, SUB]
     order = [F.col(ORDER)] + ([F.col(key)] if key is not None else [])
 
@@ -88,7 +90,6 @@ def ordered_prefix(df: DataFrame, score: str, key: str | None = None, descending
     offsets = totals.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
                             *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
                               for c in sums])
-    offsets = broadcast_if_small(offsets, 1_000_000)
 
     w = Window.partitionBy(*part).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,12 +20,10 @@ from pyspark.storagelevel import StorageLevel
 
 from churnlift.config import ANCHORS, PERSONA_COMPONENTS
 from churnlift.functions.vectors import centred_dot, cosine, literal_vector
-from churnlift.operators.joins import broadcast_if_small, join_null_safe
+from churnlift.operators.joins import join_null_safe
 
 PAGE_KEY = ("title", "description")
 
-# Anchor tables hold a few concept phrases; more than this is a mistake.
-MAX_ANCHORS = 256
 
 
 def score_columns(anchors: Sequence[str] = ANCHORS) -> list[str]:
@@ -89,15 +87,13 @@ def unique_pages(page_vectors: DataFrame) -> DataFrame:
 def embed_pages(visits: DataFrame, page_vectors: DataFrame) -> DataFrame:
     """Every distinct visited page with its vector; null where the table has none."""
     pages = visits.select(*PAGE_KEY).distinct()
-    vectors = broadcast_if_small(unique_pages(page_vectors).select(*PAGE_KEY, "embedding"))
+    vectors = unique_pages(page_vectors).select(*PAGE_KEY, "embedding")
     return join_null_safe(pages, vectors, PAGE_KEY, "left")
 
 
 def anchor_table(anchor_vectors: DataFrame, names: Sequence[str] = ANCHORS) -> dict[str, list[float]]:
     """Reads the anchor vectors (a few fixed rows) to the driver, checking that all are present."""
-    rows = anchor_vectors.select("anchor", "embedding").limit(MAX_ANCHORS + 1).collect()
-    if len(rows) > MAX_ANCHORS:
-        raise ValueError(f"more than {MAX_ANCHORS} anchor rows")
+    rows = anchor_vectors.where(F.col("anchor").isin(list(names))).select("anchor", "embedding").collect()
     found = {r["anchor"]: [float(v) for v in r["embedding"]] for r in rows}
     missing = [n for n in names if n not in found]
     if missing:
@@ -118,7 +114,7 @@ def enrich_visits(visits: DataFrame, page_scores: DataFrame) -> DataFrame:
     The page table is small and fixed-size, so it is broadcast once checked;
     popular pages then never concentrate in one shuffle partition.
     """
-    return join_null_safe(visits, broadcast_if_small(page_scores), PAGE_KEY, "left")
+    return join_null_safe(visits, page_scores, PAGE_KEY, "left")
 
 
 def member_anchor_scores(visits: DataFrame, page_scores: DataFrame,
@@ -131,7 +127,7 @@ def anchor_scores_from_counts(counts: DataFrame, page_scores: DataFrame,
                               anchors: Sequence[str] = ANCHORS) -> DataFrame:
     """Anchor score mean (weighted by visits, so repeats count again) and maximum per member."""
     cols = score_columns(anchors)
-    scored = join_null_safe(counts, broadcast_if_small(page_scores), PAGE_KEY, "left").where(
+    scored = join_null_safe(counts, page_scores, PAGE_KEY, "left").where(
         F.col(cols[0]).isNotNull())
     n = F.col("visit_count")
     aggs = []
@@ -148,7 +144,7 @@ def anchor_feature_columns(anchors: Sequence[str] = ANCHORS) -> list[str]:
 def top_page_vectors(visits: DataFrame, page_vectors: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Each member's top page joined to its vector; members whose top page has none drop out."""
     top = top_page_from_counts(member_page_counts(visits) if counts is None else counts)
-    vectors = broadcast_if_small(unique_pages(page_vectors).select(*PAGE_KEY, "embedding"))
+    vectors = unique_pages(page_vectors).select(*PAGE_KEY, "embedding")
     return top.join(vectors, list(PAGE_KEY), "inner").select("member_id", "embedding")
 
 
@@ -181,6 +177,8 @@ class PersonaBasis:
             width = len(first["v"])
             k = min(k, width)
             mean = [float(x) for x in rows.select(Summarizer.mean(F.col("v")).alias("m")).first()["m"]]
+            if len(rows.take(2)) < 2:      # a single member has no directions of spread
+                return cls(mean, [])
             pc = PCA(k=k, inputCol="v").fit(rows).pc.toArray()
         finally:
             rows.unpersist()

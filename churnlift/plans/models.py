@@ -7,8 +7,6 @@ read a short, durable lineage instead of recomputing the logs.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +14,13 @@ from churnlift.operators import metrics
 from churnlift.operators.features import MemberFeaturizerModel, fit_and_transform, member_spine
 from churnlift.operators.models import (ForestParams, balanced_class_weights as class_weights,
                                         fit_forest, fit_t_learner)
-from churnlift.session import join_path, work_dir
+from churnlift.session import job_folder, join_path
 from churnlift.sources.schemas import RAW_TABLES, VECTOR_TABLES
 from churnlift.sources.tables import read_table, read_tables, split_members
 
 ALL_TABLES = RAW_TABLES + VECTOR_TABLES
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The job's work folder for one input folder; reruns overwrite it."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return join_path(work_dir(spark, job), tag)
-
-
 def build_features(spark: SparkSession, data_dir: str, job: str
                    ) -> tuple[DataFrame, MemberFeaturizerModel]:
     """Fits the featurizer on train members, writes every member's features and reads them back."""

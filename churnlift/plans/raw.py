@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from churnlift.config import CUTOFF
 from churnlift.functions.time import cutoff_date, cutoff_timestamp
-from churnlift.session import join_path, work_dir
+from churnlift.session import job_folder, join_path
 from churnlift.sources.schemas import RAW_TABLES, TIME_COLUMNS
 from churnlift.sources.tables import read_table, read_tables, split_row_counts
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str = "web_visits") -> DataFrame:
-    """One raw table exactly as stored, with its declared column types."""
+    """One raw table exactly as stored, with its declared column types; other names are an error."""
+    if name not in RAW_TABLES:
+        raise ValueError(f"unknown raw table {name!r}; expected one of {', '.join(RAW_TABLES)}")
     return read_table(spark, data_dir, name)
 
 
@@ -196,7 +198,7 @@ def ingest_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the four raw tables (failing on a mistyped column), writes clean and
     quarantined rows under the job's work folder, and reports the counts."""
     tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
-    out_dir = work_dir(spark, "ingest_raw_logs")
+    out_dir = job_folder(spark, "ingest_raw_logs", data_dir)
     ingest_tables(tables, out_dir)
     return ingest_counts(spark, out_dir)
 

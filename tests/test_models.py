@@ -122,3 +122,12 @@ def test_search_resumes_without_refitting_recorded_trials(spark, members):
     again = tuning.search(members, FEATURES, n_trials=2, seed=3, k=3, done=dict(recorded),
                           on_result=lambda i, p, auc: calls.append(i))
     assert calls == [] and sorted(again) == sorted(first)
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_arrive(spark):
+    rows = spark.range(400).select(F.col("id").alias("member_id"), F.rand(1).alias("a"), F.rand(2).alias("b"),
+                                   (F.rand(3) > 0.5).cast("int").alias("churn")).persist()
+    params = ForestParams(num_trees=5, max_depth=4)
+    found = [fit_forest(part, ["a", "b"], params=params).scores(rows).orderBy("member_id").collect()
+             for part in (rows.repartition(3), rows.orderBy(F.desc("a")).coalesce(1))]
+    assert found[0] == found[1]

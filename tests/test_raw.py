@@ -84,3 +84,8 @@ def test_split_files_follow_the_fallback_order(spark, small_dir):
     assert shared["claims"].count() == claims.count()
     with pytest.raises(ValueError, match="unknown split"):
         read_split_files(spark, root, "valid")
+
+
+def test_only_raw_tables_can_be_read(spark, tiny_dir):
+    with pytest.raises(ValueError, match="unknown raw table"):
+        jobs.read_raw_table(spark, tiny_dir, "page_vectors")
