@@ -84,7 +84,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
     """The sketches merged by keys, as the three quartiles of each ratio."""
     return (sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATIOS))
-            .select(*keys, "n", *(F.kll_sketch_get_quantile_double(
+            .filter("n > 0").select(*keys, "n", *(F.kll_sketch_get_quantile_double(
                 r, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(r) for r in RATIOS)))
 
 
@@ -96,7 +96,7 @@ def group_quartiles(measured: DataFrame) -> DataFrame:
     """
     sketches = staged(measured.filter(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATIOS)), "sketches")
-    corpus = _merged(sketches).first()
+    corpus = _merged(sketches).first() or dict.fromkeys(RATIOS)   # none when every text fails the fixed rules
     group, language = _merged(sketches, "lang", "source").alias("g"), _merged(sketches, "lang").alias("l")
 
     def usual(ratio: str) -> Column:

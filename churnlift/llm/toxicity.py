@@ -118,7 +118,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         return [{"term": place[t], "weight": w} for t, w in ExampleIndex.vector(data, idf).items()]
 
     rows = sample.select("doc_id", "toxic", per_text(sparse, pairs).alias("v")).orderBy("doc_id").collect()
-    vectors = np.zeros((len(rows), len(idf)))
+    vectors = np.zeros((len(rows), max(1, len(idf))))
     for i, row in enumerate(rows):
         for term, weight in row["v"]:
             vectors[i, term] = weight
