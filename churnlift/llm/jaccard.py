@@ -147,7 +147,7 @@ def _packed_signatures(buckets: int):
 
 
 def _shared_signatures(rows: pa.Table) -> pa.Table:
-    """Signatures that several sets have, with those sets and the first of them."""
+    """Signatures that several sets have, with those sets and their number."""
     sign = np.frombuffer(b"".join(rows["signs"].to_pylist()), np.uint64)
     owner = np.frombuffer(b"".join(rows["sets"].to_pylist()), np.int64)
     order = np.lexsort((owner, sign))
@@ -159,7 +159,7 @@ def _shared_signatures(rows: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(first, len(sign)))
     several = np.repeat(sizes > 1, sizes)
     return pa.table({"sign": sign.view(np.int64)[several], "set_id": owner[several],
-                     "lead": np.repeat(owner[first], sizes)[several]})
+                     "n_sets": np.repeat(sizes, sizes)[several]})
 
 
 def _close_pairs(rows: pa.Table) -> pa.Table:
@@ -196,32 +196,50 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(verdicts, pa.bool_())
 
 
-def _verified(pairs: DataFrame, content: DataFrame) -> DataFrame:
-    """The pairs a, b that meet the threshold.  Sketches sift them before whole sets are joined."""
-    @arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        return _alike(left, right)
+def _hubs(shared: DataFrame) -> DataFrame:
+    """set_id and hub: of the sets that share a signature with it, the one that shares most with others.
 
+    Copies are edits of one original, so they are more like it than like each other, and
+    the original is the set that most signatures have in common.
+    """
+    ranked = shared.join(shared.groupBy("set_id").agg(F.sum("n_sets").alias("weight")), "set_id")
+    hubs = ranked.groupBy("sign").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
+    return (shared.select("sign", "set_id").join(hubs, "sign").groupBy("set_id")
+            .agg(F.max("hub").alias("hub")).select("set_id", F.col("hub.set_id").alias("hub")))
+
+
+def _near(pairs: DataFrame, content: DataFrame) -> DataFrame:
+    """The pairs a, b whose sketches allow that they meet the threshold."""
     @arrow_udf("boolean")
     def near(left: pa.Array, right: pa.Array) -> pa.Array:
         x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint64).reshape(len(side), -1) for side in (left, right))
         apart = np.bitwise_count(x ^ y).sum(axis=1)
         return pa.array(apart <= (1 - _SKETCH_LEAST) * _SKETCH_BITS)
 
-    def attach(links: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            links = links.join(content.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_{column}")), side)
-        return links
+    return staged(_attach(pairs, content, "sketch").filter(near("a_sketch", "b_sketch")).select("a", "b"), "close")
+
+
+def _attach(pairs: DataFrame, content: DataFrame, column: str) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(content.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+    return pairs
+
+
+def _verified(pairs: DataFrame, content: DataFrame) -> DataFrame:
+    """The pairs a, b that meet the threshold."""
+    @arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        return _alike(left, right)
 
-    close = staged(attach(pairs, "sketch").filter(near("a_sketch", "b_sketch")).select("a", "b"), "close")
-    return staged(attach(close, "shingles").filter(alike("a_shingles", "b_shingles")).select("a", "b"), "verified")
+    return staged(_attach(pairs, content, "shingles").filter(alike("a_shingles", "b_shingles")).select("a", "b"),
+                  "verified")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) of every text.
 
-    Texts with equal sets are one node.  First every set is compared with the smallest set
-    that shares a signature, which joins most families of copies with one comparison each.
+    Texts with equal sets are one node.  First every set is compared with the most connected
+    set that shares a signature, which joins most families of copies with one comparison each.
     Then, wherever sets with a common signature are still in different groups, all pairs
     that their sketches allow are compared.  Null, empty and wordless texts have no
     shingles and are their own component.  Other columns are ignored.
@@ -232,16 +250,17 @@ def link_documents(docs: DataFrame) -> DataFrame:
     buckets = total // GROUPED + 1
     shared = staged(docs.select(text_bytes().alias("text"))
                     .mapInArrow(_packed_signatures(buckets), "bucket bigint, signs binary, sets binary")
-                    .groupBy("bucket").applyInArrow(_shared_signatures, "sign bigint, set_id bigint, lead bigint"),
+                    .groupBy("bucket").applyInArrow(_shared_signatures, "sign bigint, set_id bigint, n_sets bigint"),
                     "signatures")
 
     first = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # Ids are compared after writing: as part of the join, they would have every text hashed before it.
     content = staged(docs.join(first.join(shared.select("set_id").distinct(), "set_id"), "doc_id")
-                     .select("set_id", per_text(_content, _CONTENT).alias("c")).select("set_id", "c.*")
-                     .filter("found_id = set_id").drop("found_id"), "contents")
+                     .select("set_id", per_text(_content, _CONTENT).alias("c")).select("set_id", "c.*"),
+                     "contents").filter("found_id = set_id").drop("found_id")
 
-    leads = shared.groupBy("set_id").agg(F.min("lead").alias("a")).filter("a <> set_id")
-    links = _verified(leads.select("a", F.col("set_id").alias("b")), content)
+    spokes = _hubs(shared).filter("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+    links = _verified(_near(spokes, content), content)
     groups = connected_components(links)
 
     placed = (shared.select("sign", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
