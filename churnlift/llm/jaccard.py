@@ -35,9 +35,9 @@ _SET = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _CONTENT = pa.struct([("found_id", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = [np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64)) for i in range(WORDS)]
-_SKETCH_BITS = 512
-# Expected share of equal sketch bits is 0.9 at the threshold, with a deviation of 0.013; 0.82 is 6 deviations off.
-_SKETCH_LEAST = 0.82
+_SKETCH_BITS = 1024
+# Expected share of equal sketch bits is 0.9 at the threshold, with a deviation of 0.0094; 0.843 is 6 deviations off.
+_SKETCH_LEAST = 0.843
 # Texts whose signatures are packed together.
 _PACKED_TEXTS = 2000
 
