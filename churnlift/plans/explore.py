@@ -1,4 +1,4 @@
-"""Exploratory statistics over the simple member feature table."""
+"""Exploratory statistics over the member feature tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from churnlift.operators import explore
 from churnlift.operators.features import simple_member_features as build_simple
-from churnlift.plans.features import SIMPLE_MEMBER_FEATURES_SQL
+from churnlift.plans.features import SIMPLE_MEMBER_FEATURES_SQL, member_features
 from churnlift.plans.models import job_folder
 from churnlift.session import checkpoint_root, join_path
 from churnlift.sources.schemas import RAW_TABLES
@@ -84,8 +84,10 @@ def project_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the correlation matrix, target correlations, class means and densities of
-    the top features, and the 2-D member map; returns the target correlations."""
-    x = member_table(spark, data_dir)
+    the top features, and the 2-D member map; returns the target correlations.
+
+    Covers the full feature table, with anchor scores, personas and claim flags."""
+    x = member_features(spark, data_dir)
     out = job_folder(spark, "exploration_job", data_dir)
     path = join_path(out, "members")
     x.write.mode("overwrite").parquet(path)

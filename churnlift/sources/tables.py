@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlift.session import join_path
 from churnlift.sources.schemas import RAW_TABLES, SCHEMAS
@@ -149,20 +150,33 @@ def split_file_candidates(root: str, name: str, split: str, shared_fallback: boo
     raise ValueError(f"unknown split {split!r}; expected 'train' or 'test'")
 
 
+def _read_delivery(spark: SparkSession, path: str, name: str, split: str) -> DataFrame:
+    """One delivered CSV file with the table's declared columns, whatever their order in the file."""
+    # Page descriptions may hold line breaks.  Such files cannot be divided, so other tables are read by line.
+    reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", "NA")
+              .option("mode", "FAILFAST").option("multiLine", name == "web_visits"))
+    declared = {field.name: field for field in SCHEMAS[name]}
+    header = reader.csv(path).schema
+    df = reader.schema(StructType([declared.get(field.name, field) for field in header])).csv(path)
+    if "split" in declared and "split" not in df.columns:
+        df = df.withColumn("split", F.lit(split))
+    return df.select(*declared)
+
+
 def read_split_files(spark: SparkSession, root: str, split: str, names: Iterable[str] = RAW_TABLES,
                      shared_fallback: bool = False) -> dict[str, DataFrame]:
     """Reads each table of a split from the first of its candidate CSV paths that exists.
 
     A table with no file at any candidate path is skipped; any other read error
-    fails.  Columns are parsed with the declared schema.
+    fails.  Columns are found by their header names and parsed with the declared types;
+    ``NA`` and empty cells are null.  Labels without a ``split`` column get the split read.
     """
     out = {}
     for name in names:
         _check_name(name)
         for path in split_file_candidates(root, name, split, shared_fallback):
             try:
-                out[name] = (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"')
-                             .option("mode", "FAILFAST").csv(path))
+                out[name] = _read_delivery(spark, path, name, split)
                 break
             except AnalysisException as error:
                 if not is_missing_path(error):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from churnlift.plans import explore as jobs
+from churnlift.plans.features import member_features
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
@@ -58,3 +59,11 @@ def test_project_2d_matches_numpy(spark, small_dir):
     for mid, (x, y) in got.items():
         assert x == pytest.approx(want[mid][0], rel=1e-4, abs=1e-6)
         assert y == pytest.approx(want[mid][1], rel=1e-4, abs=1e-6)
+
+
+def test_exploration_covers_the_full_feature_table(spark, tiny_dir):
+    found = {r["feature"]: r["r"] for r in jobs.exploration_job(spark, tiny_dir).collect()}
+    members = member_features(spark, tiny_dir)
+    assert set(found) == set(jobs.numeric_columns(members)) - {"churn"}
+    assert len(found) > len(jobs.NUMERIC_SQL_COLUMNS)
+    assert all(r is None or -1 <= r <= 1 for r in found.values())

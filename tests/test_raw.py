@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnlift.plans import raw as jobs
-from churnlift.sources.tables import SchemaMismatch, read_table, read_tables
+from churnlift.sources.tables import SchemaMismatch, read_split_files, read_table, read_tables
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
@@ -67,7 +68,6 @@ def test_ingest_rerun_gives_same_counts(spark, odd_dir):
 
 
 def test_split_files_follow_the_fallback_order(spark, small_dir):
-    from churnlift.sources.tables import read_split_files
     root = tempfile.mkdtemp(prefix="churnlift-csv-")
     labels = read_table(spark, small_dir, "churn_labels")
     claims = read_table(spark, small_dir, "claims")
@@ -89,3 +89,14 @@ def test_split_files_follow_the_fallback_order(spark, small_dir):
 def test_only_raw_tables_can_be_read(spark, tiny_dir):
     with pytest.raises(ValueError, match="unknown raw table"):
         jobs.read_raw_table(spark, tiny_dir, "page_vectors")
+
+
+def test_deliveries_without_split_column_and_with_line_breaks(spark, tmp_path):
+    (tmp_path / "churn_labels.csv").write_text("churn,member_id,signup_date,outreach\n1,5,2024-03-01,NA\n")
+    (tmp_path / "web_visits.csv").write_text(
+        'member_id,url,title,description,timestamp\n5,u,NA,"two\nlines, ""quoted""",2025-07-02 10:00:00\n')
+    found = read_split_files(spark, str(tmp_path), "train")
+    assert set(found) == {"churn_labels", "web_visits"}
+    assert tuple(found["churn_labels"].first()) == (5, date(2024, 3, 1), 1, None, "train")
+    visit = found["web_visits"].first()
+    assert (visit["title"], visit["description"]) == (None, 'two\nlines, "quoted"')
