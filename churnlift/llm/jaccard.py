@@ -32,12 +32,12 @@ SLACK = 0.15
 GROUPED = 400_000
 
 _SET = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64())])
-_CONTENT = pa.struct([("found_id", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())])
+_CONTENT = pa.struct([("found_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()),
+                      ("shingles", pa.binary())])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = [np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64)) for i in range(WORDS)]
-_SKETCH_BITS = 1024
-# Expected share of equal sketch bits is 0.9 at the threshold, with a deviation of 0.0094; 0.843 is 6 deviations off.
-_SKETCH_LEAST = 0.843
+# Bits of the smallest and the largest sketch; in between, a sketch has at least four bits a shingle.
+_SKETCH_BITS = 512, 4096
 # Texts whose signatures are packed together.
 _PACKED_TEXTS = 2000
 
@@ -98,12 +98,28 @@ def signatures(values: np.ndarray) -> np.ndarray:
 
 
 def sketch(values: np.ndarray) -> bytes:
-    """One bit of the smallest shingle under each of many hashings; similar sets agree on most bits."""
-    seeds = _mix(np.arange(1, _SKETCH_BITS + 1, dtype=np.uint64))
-    low = np.full(_SKETCH_BITS, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(values), 4096):
-        low = np.minimum(low, ((values[start:start + 4096, None] ^ seeds) * _MIX).min(axis=0))
-    return np.packbits((_mix(low) >> np.uint64(40)) & np.uint64(1)).tobytes()
+    """The parity of the number of shingles that fall on each bit.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles, so
+    comparing them never rules out a link.
+    """
+    bits = min(max(1 << (4 * len(values) - 1).bit_length(), _SKETCH_BITS[0]), _SKETCH_BITS[1])
+    places = (values & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """One row of words per sketch, all as short as the shortest: halves of a sketch add up to the shorter one."""
+    least = min(map(len, sketches))
+    rows = np.empty((len(sketches), least // 8), np.uint64)
+    for i, data in enumerate(sketches):
+        rows[i] = np.bitwise_xor.reduce(np.frombuffer(data, np.uint64).reshape(-1, least // 8), axis=0)
+    return rows
+
+
+def _most_apart(sizes: np.ndarray | int) -> np.ndarray | int:
+    """The most shingles in which two sets that meet the threshold differ, by the sum of their sizes."""
+    return sizes * (100 - THRESHOLD) // (100 + THRESHOLD)
 
 
 def _set_id(values: np.ndarray) -> int | None:
@@ -118,7 +134,7 @@ def _describe(data: bytes) -> dict:
 
 def _content(data: bytes) -> dict:
     values = shingles(data)
-    return {"found_id": _set_id(values), "sketch": sketch(values), "shingles": values.tobytes()}
+    return {"found_id": _set_id(values), "size": len(values), "sketch": sketch(values), "shingles": values.tobytes()}
 
 
 def _packed_signatures(buckets: int):
@@ -163,18 +179,25 @@ def _shared_signatures(rows: pa.Table) -> pa.Table:
 
 
 def _close_pairs(rows: pa.Table) -> pa.Table:
-    """Pairs of sets with a common signature, from different groups, whose sketches agree."""
-    sign, owner, group = (rows[c].to_numpy() for c in ("sign", "set_id", "grouped"))
-    bits = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(sign), -1)
-    order = np.lexsort((owner, sign))
-    sign, owner, group, bits = sign[order], owner[order], group[order], bits[order]
+    """Pairs of sets with a common signature, from different groups, whose sketches allow a link.
+
+    Sets of a signature's largest group are compared only with those outside it.
+    """
+    sign, owner, group, size = (rows[c].to_numpy() for c in ("sign", "set_id", "grouped", "size"))
+    sketches = rows["sketch"].to_pylist()
+    order = np.lexsort((group, sign))
+    sign, owner, group, size = sign[order], owner[order], group[order], size[order]
     first = np.flatnonzero(np.diff(sign, prepend=~sign[:1]))
     pairs, waiting = [np.empty((0, 2), np.int64)], 0
     for a, b in zip(first, [*first[1:], len(sign)]):
-        for i in range(a, b - 1):
-            apart = np.bitwise_count(bits[i] ^ bits[i + 1:b]).sum(axis=1)
-            close = i + 1 + np.flatnonzero((apart <= (1 - _SKETCH_LEAST) * _SKETCH_BITS) & (group[i + 1:b] != group[i]))
-            pairs.append(np.column_stack([np.full(len(close), owner[i]), owner[close]]))
+        bits = _folded([sketches[i] for i in order[a:b]])
+        starts = np.flatnonzero(np.diff(group[a:b], prepend=~group[a:a + 1]))
+        lengths = np.diff(np.append(starts, b - a))
+        largest = starts[lengths.argmax()]
+        for i in [*range(largest), *range(largest + lengths.max(), b - a)]:
+            apart = np.bitwise_count(bits[i] ^ bits).sum(axis=1)
+            close = a + np.flatnonzero((apart <= _most_apart(size[a + i] + size[a:b])) & (group[a:b] != group[a + i]))
+            pairs.append(np.sort(np.column_stack([np.full(len(close), owner[a + i]), owner[close]]), axis=1))
             waiting += len(close)
             if waiting > 1_000_000:      # sets often meet under several signatures
                 pairs, waiting = [np.unique(np.concatenate(pairs), axis=0)], 0
@@ -211,17 +234,20 @@ def _hubs(shared: DataFrame) -> DataFrame:
 def _near(pairs: DataFrame, content: DataFrame) -> DataFrame:
     """The pairs a, b whose sketches allow that they meet the threshold."""
     @arrow_udf("boolean")
-    def near(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint64).reshape(len(side), -1) for side in (left, right))
-        apart = np.bitwise_count(x ^ y).sum(axis=1)
-        return pa.array(apart <= (1 - _SKETCH_LEAST) * _SKETCH_BITS)
+    def near(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        apart = [int(np.bitwise_count(np.bitwise_xor(*_folded([a, b]))).sum())
+                 for a, b in zip(left.to_pylist(), right.to_pylist())]
+        return pa.array(np.array(apart, np.int64) <= _most_apart(sizes.to_numpy()), pa.bool_())
 
-    return staged(_attach(pairs, content, "sketch").filter(near("a_sketch", "b_sketch")).select("a", "b"), "close")
+    sized = _attach(pairs, content, "size", "sketch")
+    return staged(sized.filter(near("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))).select("a", "b"),
+                  "close")
 
 
-def _attach(pairs: DataFrame, content: DataFrame, column: str) -> DataFrame:
+def _attach(pairs: DataFrame, content: DataFrame, *columns: str) -> DataFrame:
     for side in ("a", "b"):
-        pairs = pairs.join(content.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+        named = [F.col(column).alias(f"{side}_{column}") for column in columns]
+        pairs = pairs.join(content.select(F.col("set_id").alias(side), *named), side)
     return pairs
 
 
@@ -266,7 +292,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     placed = (shared.select("sign", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("grouped", F.coalesce("component", "set_id")).drop("component"))
     open_signs = placed.groupBy("sign").agg(F.min("grouped").alias("x"), F.max("grouped").alias("y")).filter("x <> y")
-    pairs = (placed.join(open_signs.select("sign"), "sign").join(content.select("set_id", "sketch"), "set_id")
+    pairs = (placed.join(open_signs.select("sign"), "sign").join(content.select("set_id", "size", "sketch"), "set_id")
              .groupBy(F.pmod("sign", F.lit(buckets)).alias("bucket"))
              .applyInArrow(_close_pairs, "a bigint, b bigint").distinct())
     links = links.union(_verified(pairs, content))

@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -172,6 +173,15 @@ def test_leaked_items_are_found_wherever_they_stand(spark, odd, none):
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(3, 4), (140, 150), (600, 700), (9000, 9500)])
+def test_sketches_never_rule_out_a_link(sizes):
+    random = np.random.default_rng(5)
+    values = np.unique(random.integers(0, 1 << 63, sizes[1], np.uint64))
+    a, b = values[:sizes[0]], values[sizes[0] // 20:]
+    left, right = jaccard._folded([jaccard.sketch(a), jaccard.sketch(b)])
+    assert np.bitwise_count(left ^ right).sum() <= len(np.setxor1d(a, b))
+
+
 def test_near_copies_equal_brute_force(spark, odd, none):
     words = [f"w{j * j % 997}" for j in range(400)]
     rows = [(i, " ".join([*words[:i % 9 * 3], f"edit{i}", *words[i % 9 * 3 + 1:40 + i % 5 * 60]])) for i in range(10, 60)]
