@@ -22,6 +22,7 @@ K1, B = 1.2, 0.75
 # Share of an item's own BM25 score that a passage must reach to retrieve it.
 THRESHOLD = 0.5
 # Share of the word triples of the question, and of the answer, that the passage must hold.
+# A question or answer of one or two words must stand there whole.
 OVERLAP = 0.5
 # Blocks of items that have a bound of their own.
 BLOCKS = 64
@@ -39,8 +40,9 @@ def words(data: bytes) -> list[bytes]:
     return data.translate(_FOLD).split()
 
 
-def _triples(sequence: list) -> set[tuple]:
-    return set(zip(sequence, sequence[1:], sequence[2:])) or {tuple(sequence)}
+def _runs(sequence: list, size: int) -> set[tuple]:
+    """All runs of so many neighbouring words."""
+    return set(zip(*(sequence[i:] for i in range(size))))
 
 
 def question_and_answer(data: bytes) -> tuple[list[bytes], list[bytes]]:
@@ -59,7 +61,8 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, bytes]]):
         items = sorted((i, text) for i, text in items if words(text))
         self.ids = np.array([i for i, _ in items], np.int64)
-        self.parts = [[_triples(part) for part in question_and_answer(text)] for _, text in items]
+        self.parts = [[(size := min(3, len(part)), _runs(part, size)) for part in question_and_answer(text)]
+                      for _, text in items]
         counts = [Counter(words(text)) for _, text in items]
         self.terms = {t: n for n, t in enumerate(sorted(set().union(*counts)))}
         df = Counter(t for c in counts for t in c)
@@ -117,10 +120,12 @@ class BenchmarkIndex:
         best: dict[int, dict] = {}
         for start, blocks in self.passages(terms):
             passage = np.unique(terms[start:start + size])
-            triples = None
+            runs: dict[int, set[tuple]] = {}
             for item, score in self.retrieve(passage[passage >= 0], blocks):
-                triples = triples or _triples(sequence[start:start + size])
-                overlap = min(len(part & triples) / len(part) for part in self.parts[item])
+                for length, _ in self.parts[item]:
+                    if length not in runs:
+                        runs[length] = _runs(sequence[start:start + size], length)
+                overlap = min(len(part & runs[length]) / len(part) for length, part in self.parts[item])
                 if overlap >= OVERLAP and (item not in best or score > best[item]["score"]):
                     best[item] = {"item_id": int(self.ids[item]), "first_word": start, "score": score,
                                   "last_word": min(start + size, len(sequence)) - 1, "overlap": overlap}

@@ -173,6 +173,14 @@ def test_leaked_items_are_found_wherever_they_stand(spark, odd, none):
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_short_answers_are_found(spark):
+    items = [(1, "What is the capital of France? Paris"), (2, "Who wrote the novel Emma? Jane Austen"), (3, "one small step")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [*items, (4, "What is the capital of France? Lyon"), (5, "Who wrote the novel Emma? Austen, not Jane")]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {(1, 1), (2, 2), (3, 3)}
+
+
 @pytest.mark.parametrize("sizes", [(3, 4), (140, 150), (600, 700), (9000, 9500)])
 def test_sketches_never_rule_out_a_link(sizes):
     random = np.random.default_rng(5)
