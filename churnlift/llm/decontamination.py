@@ -3,20 +3,22 @@
 Every overlapping passage of every document is a BM25 query against an inverted index of
 the benchmark.  Block maxima bound the score of each block of items, so most passages are
 dismissed after one sum, and all items above the threshold are still found.  A retrieved
-item counts as leaked when both its question and its answer overlap the passage.
+item counts as leaked when both its question and its answer overlap the passage.  Items of
+similar length share an index, so passages are never much longer than the item they may hold.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlift.llm.common import per_text
+from churnlift.llm.common import per_text, staged
 
 K1, B = 1.2, 0.75
 # Share of an item's own BM25 score that a passage must reach to retrieve it.
@@ -26,7 +28,9 @@ THRESHOLD = 0.5
 OVERLAP = 0.5
 # Blocks of items that have a bound of their own.
 BLOCKS = 64
-# Items per index.  A larger benchmark is searched in several passes over the documents.
+# Items of up to so many words are searched in passages of one length.
+LEAST_WIDTH = 16
+# Items per search.  A larger benchmark is searched in several passes over the documents.
 MAX_ITEMS = 10_000
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -55,24 +59,31 @@ def question_and_answer(data: bytes) -> tuple[list[bytes], list[bytes]]:
     return sequence[:half], sequence[half:] or sequence[:half]
 
 
-class BenchmarkIndex:
-    """Postings of benchmark items, with BM25 weights as shares of each item's own score."""
+class Usage(NamedTuple):
+    """Number of items and words of the whole benchmark, and how many items hold each word."""
+    n_items: int
+    n_words: int
+    holders: dict[bytes, int]
+
 
-    def __init__(self, items: list[tuple[int, bytes]]):
-        items = sorted((i, text) for i, text in items if words(text))
+class BandIndex:
+    """Postings of items of similar length, with BM25 weights as shares of each item's own score.
+
+    ``width`` is at least the number of words of every item.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], width: int, usage: Usage):
+        self.width = width
         self.ids = np.array([i for i, _ in items], np.int64)
         self.parts = [[(size := min(3, len(part)), _runs(part, size)) for part in question_and_answer(text)]
                       for _, text in items]
         counts = [Counter(words(text)) for _, text in items]
         self.terms = {t: n for n, t in enumerate(sorted(set().union(*counts)))}
-        df = Counter(t for c in counts for t in c)
-        lengths = [sum(c.values()) for c in counts]
-        self.width = max(lengths, default=1)
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        for n, (c, length) in enumerate(zip(counts, lengths)):
-            norm = K1 * (1 - B + B * length * len(items) / sum(lengths))
-            weights = {t: np.log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) * f * (K1 + 1) / (f + norm)
-                       for t, f in c.items()}
+        for n, c in enumerate(counts):
+            norm = K1 * (1 - B + B * c.total() * usage.n_items / usage.n_words)
+            weights = {t: np.log(1 + (usage.n_items - usage.holders[t] + 0.5) / (usage.holders[t] + 0.5))
+                       * f * (K1 + 1) / (f + norm) for t, f in c.items()}
             own = sum(weights.values())
             for t, weight in weights.items():
                 postings[self.terms[t]].append((n, weight / own))
@@ -95,7 +106,7 @@ class BenchmarkIndex:
     def passages(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Passages that may reach the threshold, with the blocks of items for which they may.
 
-        A passage is two neighbouring stretches of one item length each, so an item lies
+        A passage is two neighbouring stretches of ``width`` words each, so an item lies
         whole in at least one.  Its bound is the sum of the stretches' own.
         """
         known = np.flatnonzero(terms >= 0)
@@ -110,12 +121,8 @@ class BenchmarkIndex:
         for n in np.flatnonzero(reached.any(axis=1)):
             yield int(n) * self.width, reached[n]
 
-    def leaks(self, data: bytes) -> list[dict]:
+    def leaks(self, sequence: list[bytes], terms: np.ndarray) -> list[dict]:
         """Leaked items of one text, each with its best passage as word positions from 0."""
-        sequence = words(data)
-        if not sequence or not self.terms:
-            return []
-        terms = np.array([self.terms.get(w, -1) for w in sequence])
         size = 2 * self.width
         best: dict[int, dict] = {}
         for start, blocks in self.passages(terms):
@@ -132,6 +139,26 @@ class BenchmarkIndex:
         return [best[item] for item in sorted(best)]
 
 
+class BenchmarkIndex:
+    """Benchmark items in bands of similar length; a band's width depends on nothing but its items' length."""
+
+    def __init__(self, items: list[tuple[int, bytes]], usage: Usage):
+        bands: dict[int, list[tuple[int, bytes]]] = {}
+        for i, text in sorted(items):
+            if length := len(words(text)):
+                bands.setdefault(max(LEAST_WIDTH, 1 << (length - 1).bit_length()), []).append((i, text))
+        self.bands = [BandIndex(bands[width], width, usage) for width in sorted(bands)]
+        self.terms = {t: n for n, t in enumerate(sorted(set().union(*(band.terms for band in self.bands))))}
+        # Each band's number of every term; the last entry is for words that no item holds.
+        self.places = [np.array([*(band.terms.get(t, -1) for t in self.terms), -1]) for band in self.bands]
+
+    def leaks(self, data: bytes) -> list[dict]:
+        """Leaked items of one text, each with its best passage as word positions from 0."""
+        sequence = words(data)
+        terms = np.array([self.terms.get(w, -1) for w in sequence], np.int64)
+        return [leak for band, places in zip(self.bands, self.places) for leak in band.leaks(sequence, places[terms])]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -141,11 +168,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matched one by one; repeated documents give repeated rows.
     """
     benchmark = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
-    passes = max(1, -(-benchmark.count() // MAX_ITEMS))
+    held = benchmark.select("item_id", "text", per_text(words, pa.list_(pa.binary())).alias("words")).filter("size(words) > 0")
+    n_items, n_words = held.agg(F.count("*"), F.sum(F.size("words"))).first()
+    passes = max(1, -(-n_items // MAX_ITEMS))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    holders = staged(held.select(part.alias("part"), F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+                     .agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")), "benchmark_words")
     found = []
     for n in range(passes):
-        part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
-        index = BenchmarkIndex([(i, text.encode()) for i, text in part.collect()])
+        known = holders.filter(F.array_contains("parts", F.lit(n).cast("bigint"))).select("word", "n").collect()
+        index = BenchmarkIndex([(i, text.encode()) for i, text in benchmark.filter(part == n).collect()],
+                               Usage(n_items, n_words, {bytes(word): count for word, count in known}))
         shared = docs.sparkSession.sparkContext.broadcast(index)
         leaks = per_text(lambda text, shared=shared: shared.value.leaks(text), _LEAKS)
         found.append(docs.select("doc_id", F.inline(leaks)))

@@ -181,6 +181,25 @@ def test_leaks_with_short_answers_are_found(spark):
     assert found == {(1, 1), (2, 2), (3, 3)}
 
 
+def test_other_items_do_not_change_what_counts_as_leaked(spark, monkeypatch):
+    short = "which of the two rivers is the longer one in the north? it is the first of the two"
+    items = [(1, short), *((i, " ".join(f"w{i * 7 + j}" for j in range(20))) for i in range(2, 30)),
+             (99, " ".join(f"long{j}" for j in range(3000)))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    # The short item's word triples, each far from the next.
+    apart = short.replace("?", "").split()
+    scattered = " ".join(" ".join([*apart[j:j + 3], *(f"n{j}x{k}" for k in range(150))]) for j in range(len(apart)))
+    docs = documents(spark, [(1, scattered), (2, scattered + " " + short), (3, items[-1][1]), (4, items[7][1])])
+
+    def found():
+        return {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.find_leaks(docs, benchmark).collect()}
+
+    whole = found()
+    assert set(whole) == {(2, 1), (3, 99), (4, 8)}
+    monkeypatch.setattr(decontamination, "MAX_ITEMS", 8)
+    assert found() == pytest.approx(whole)
+
+
 @pytest.mark.parametrize("sizes", [(3, 4), (140, 150), (600, 700), (9000, 9500)])
 def test_sketches_never_rule_out_a_link(sizes):
     random = np.random.default_rng(5)
