@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnlift.llm.common import per_text, staged
 
 _MEASURES = pa.struct([(name, pa.int64()) for name in (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")])
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")])
 
 SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
@@ -57,6 +57,7 @@ def measure(data: bytes) -> dict:
         "n_words": len(words),
         "word_chars": len(joined.translate(None, _CONTINUATION)),
         "n_symbols": len(data) - len(data.translate(None, SYMBOLS)),
+        "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated_words(words),
         "n_capitals": len(data) - len(data.translate(None, _CAPITALS)),
@@ -74,7 +75,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
             .withColumns({
                 "word_length": _share("word_chars", "n_words"),
                 "symbol_ratio": _share("n_symbols", "word_chars"),
-                "dup_line_ratio": _share("n_dup_lines", "n_words"),
+                "dup_line_ratio": _share("n_dup_lines", "n_lines"),
                 "capital_ratio": _share("n_capitals", "word_chars"),
                 "base_failed": (F.col("n_words") < MIN_WORDS)
                 | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),

@@ -88,7 +88,11 @@ def test_quality_limits_follow_the_group(spark, odd, none):
     assert all(report[i]["kept"] for i, _ in good)
     assert not report[1000]["kept"] and not report[1000]["base_failed"]
     assert quality.measure("a b c\na b c\né #\n".encode()) == {
-        "n_words": 8, "word_chars": 8, "n_symbols": 1, "n_dup_lines": 1, "n_repeat_words": 6, "n_capitals": 0}
+        "n_words": 8, "word_chars": 8, "n_symbols": 1, "n_lines": 3, "n_dup_lines": 1, "n_repeat_words": 6, "n_capitals": 0}
+    lines = [" ".join(f"line{i}word{j}" for j in range(20)) for i in range(5)]
+    repeated = documents(spark, [*good, (1001, "\n".join([*lines, *["read more"] * 4]))])
+    row = by_id(quality.quality_report(repeated))[1001]
+    assert row["dup_line_ratio"] == pytest.approx(3 / 9) and not row["base_failed"] and not row["kept"]
     assert quality.quality_report(odd).count() == len(ODD) and quality.quality_report(none).count() == 0
 
 
