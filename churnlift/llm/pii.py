@@ -27,12 +27,12 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 VALID_IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
-SECRET = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,128}+(?![A-Za-z0-9_-])"
-LOCAL_PHONE = r"(?<![\w+.-])(?<![\w+.-]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![\w-])"
+SECRET = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+(?![A-Za-z0-9_-])"
+LOCAL_PHONE = r"(?<![\w+.-])(?<![0-9]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![\w-])"
 
 # Voters on a candidate: its form, a known prefix, and the words just before it.
 VOTERS = {
-    "secret": (r"^(?:[0-9a-f]{30,64}|[A-Z0-9]{20}|[A-Za-z0-9_-]{36,64})$",
+    "secret": (r"^(?:[0-9a-f]{30,}|[A-Z0-9]{20}|[A-Za-z0-9_-]{36,})$",
                r"^(?:AKIA|ASIA|gh[pousr]_|github_pat_|sk-|xox[abprs]-|AIza|eyJ)",
                r"(?i)\b(?:token|key|secret|password|passwd|pwd|credential|bearer)s?\b[^A-Za-z]*$"),
     "phone": (r"^\(?[2-9][0-9]{2}\)?[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}$",

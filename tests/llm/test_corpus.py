@@ -81,6 +81,13 @@ def test_votes_teach_the_classifier_to_find_keys(spark):
     assert row["text"].startswith('token = "<SECRET>" and thing')
 
 
+def test_numbers_after_words_and_long_keys_are_masked(spark):
+    key = "aB3_dE6-" * 40
+    rows = [(i, f"please call 415-555-01{i:02d} with token {key} and thing{i:012d}") for i in range(30)]
+    row = pii.find_pii(documents(spark, rows)).withColumn("text", pii.mask()).first()
+    assert row["text"].startswith("please call <PHONE> with token <SECRET> and thing")
+
+
 def test_quality_limits_follow_the_group(spark, odd, none):
     good = [(i, " ".join(f"word{j}" for j in range(i, i + 80))) for i in range(300)]
     noisy = [(1000, " ".join(f"w{j}###" for j in range(80)))]
