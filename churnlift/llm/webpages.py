@@ -26,6 +26,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("body div section article main td center".split())
+# Elements that hold the page or its article, whatever their class or id says.
+WHOLE = frozenset("html body main article".split())
 # Elements, and words in class or id, that hold no article text.
 SKIPPED_TAGS = frozenset("head nav header footer aside form button select option menu dialog iframe object svg "
                          "canvas audio video map title".split())
@@ -34,6 +36,9 @@ SKIPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "navigation newsletter notice notices popup promo promotion related replies reply share "
                           "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 
+# Those of them that name readers' comments, which may well be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|xmp)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -43,8 +48,8 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _WORD = re.compile(r"[a-z]+")
 
 
-def _component(tag: str, attrs: str) -> tuple[str, bool]:
-    """The element's part of a path, and whether it holds no article text."""
+def _component(tag: str, attrs: str) -> tuple[str, set[str]]:
+    """The element's part of a path, and the words in its attributes that promise no article text."""
     classes, words = [], set()
     if "=" in attrs:
         for name, *values in _NAMES.findall(attrs):
@@ -52,13 +57,35 @@ def _component(tag: str, attrs: str) -> tuple[str, bool]:
             words.update(found)
             if name.lower() == "class":
                 classes = found
-    return ".".join([tag, *classes]), tag in SKIPPED_TAGS or not SKIPPED_WORDS.isdisjoint(words)
+    return ".".join([tag, *classes]), set() if tag in WHOLE else words & SKIPPED_WORDS
+
+
+def _plain(text: str, linked: int) -> int:
+    return max(0, len(text) - 2 * linked)
+
+
+def _wrappers(held: list[int], outer: list[int], comments: list[bool]) -> list[bool]:
+    """Which containers with a skipped word in their names are kept, as they wrap the article.
+
+    Such a container holds most of the page's plain text, or all of it if named after comments.
+    ``held`` is each one's own plain text and ``outer`` the one around it; the page itself is the first.
+    """
+    for n in range(len(held) - 1, 0, -1):
+        held[outer[n]] += held[n]
+    kept = [True]
+    for n in range(1, len(held)):
+        most = held[n] == held[0] > 0 if comments[n] else 2 * held[n] > held[0]
+        kept.append(kept[outer[n]] and most)
+    return kept
 
 
 def blocks(page: str) -> list[tuple[str, str, int]]:
     """The page's text blocks in order: container path, text, and characters inside links."""
     found: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]   # tag, container path, skipped
+    stack: list[tuple[str, str, int]] = [("", "", 0)]   # tag, container path, suspect around it or -1 if skipped
+    # The page and its containers with a skipped word in their names; they are judged at the end.
+    held, outer, comments = [0], [0], [False]
+    inside: list[int] = []
     parts: list[str] = []
     linked = links = at = 0
 
@@ -67,11 +94,13 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             found.append((stack[-1][1], text, linked))
+            inside.append(stack[-1][2])
+            held[stack[-1][2]] += _plain(text, linked)
         parts, linked = [], 0
 
     for m in [*_MARKUP.finditer(page), None]:
         text = page[at:m.start() if m else len(page)]
-        if text and not stack[-1][2]:
+        if text and stack[-1][2] >= 0:
             parts.append(text)
             linked += len(text) if links else 0
         if m is None:
@@ -86,8 +115,8 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             parts.append(" ")
         if tag in VOID and tag != "hr":
             continue
-        component, skipped = _component(tag, "" if m["end"] else m["attrs"])
-        if tag in INLINE and not skipped:
+        component, suspicious = _component(tag, "" if m["end"] else m["attrs"])
+        if tag in INLINE and not suspicious:
             if m["end"] and stack[-1][0] == tag:
                 stack.pop()          # an inline element that was opened as skipped
             continue
@@ -100,17 +129,25 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         elif tag != "hr" and not m["attrs"].endswith("/"):
             if tag in ("p", "li") and stack[-1][0] == tag:
                 stack.pop()
-            path = stack[-1][1]
-            stack.append((tag, f"{path}/{component}" if tag in CONTAINERS else path, skipped or stack[-1][2]))
+            _, path, suspect = stack[-1]
+            if tag in SKIPPED_TAGS:
+                suspect = -1
+            elif suspicious and suspect >= 0:
+                outer.append(suspect)
+                held.append(0)
+                comments.append(not COMMENT_WORDS.isdisjoint(suspicious))
+                suspect = len(held) - 1
+            stack.append((tag, f"{path}/{component}" if tag in CONTAINERS else path, suspect))
     flush()
-    return found
+    kept = _wrappers(held, outer, comments)
+    return [block for block, suspect in zip(found, inside) if kept[suspect]]
 
 
 def best_container(data: bytes) -> str | None:
     """Path of the container with most unlinked text; half of it also counts for the next outer one."""
     scores: dict[str, float] = defaultdict(float)
     for path, text, linked in blocks(data.decode("utf-8", "replace")):
-        plain = max(0, len(text) - 2 * linked)
+        plain = _plain(text, linked)
         scores[path] += plain
         scores[path.rpartition("/")[0]] += plain / 2
     return max(scores, key=lambda path: (scores[path], path)) if any(scores.values()) else None

@@ -126,6 +126,16 @@ def test_page_text_leaves_out_the_frame(spark):
     assert webpages.extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    "body class='single-post right-sidebar'", "div class='content-with-sidebar'", "article class='post category-social'",
+    "div class='post has-comments'"])
+def test_page_wrappers_are_never_skipped(wrapper):
+    text = "The article itself, which is all that this page is about."
+    page = (f"<{wrapper}><div class=text><p>{text}</div><div class=sidebar>Other news</div>"
+            f"<div class=comments><p>{'A reader has much to say. ' * 9}</div></{wrapper.split()[0]}>")
+    assert webpages.extract(page.encode(), []) == text
+
+
 def test_toxic_examples_decide_the_score(spark, odd, none):
     rows = [(i, f"plain words here {i}" + (" rotten fool" if i % 4 == 0 else "")) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
