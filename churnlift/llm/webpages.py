@@ -2,7 +2,7 @@
 
 Each page scores its containers by how much plain text they hold.  The path of the best
 one, as tags and classes without numbers, is a vote; the paths with most votes on a host
-then say where to extract from on each of its pages.
+then say where to extract from on each of its pages, together with the rest of the article around it.
 """
 
 from __future__ import annotations
@@ -144,22 +144,49 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
 
 
 def best_container(data: bytes) -> str | None:
+    """Path of the page's container with most unlinked text."""
+    return _best(blocks(data.decode("utf-8", "replace")))
+
+
+def _best(found: list[tuple[str, str, int]]) -> str | None:
     """Path of the container with most unlinked text; half of it also counts for the next outer one."""
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks(data.decode("utf-8", "replace")):
+    for path, text, linked in found:
         plain = _plain(text, linked)
         scores[path] += plain
         scores[path.rpartition("/")[0]] += plain / 2
     return max(scores, key=lambda path: (scores[path], path)) if any(scores.values()) else None
 
 
+def _within(at: str, path: str) -> bool:
+    return at == path or at.startswith(f"{path}/")
+
+
+def _whole_article(found: list[tuple[str, str, int]], path: str) -> str:
+    """The path widened to the article around it, as titles, leads and sections often have containers of their own.
+
+    That is the nearest article or main element, else the nearest container that adds mostly unlinked text.
+    """
+    around = [path]
+    while "/" in around[-1].lstrip("/"):
+        around.append(around[-1].rpartition("/")[0])
+    for outer in around:
+        if outer.rpartition("/")[2].partition(".")[0] in ("article", "main"):
+            return outer
+    for outer in around[1:]:
+        added = [(len(text), linked) for at, text, linked in found if _within(at, outer) and not _within(at, path)]
+        if sum(length - 2 * linked for length, linked in added) > 0:
+            return outer
+    return path
+
+
 def extract(data: bytes, paths: list[str]) -> str:
-    """Text of the first path that has any on this page, else of the page's own best container."""
+    """Text of the article around the first path that has any on this page, else around the page's own best container."""
     found = blocks(data.decode("utf-8", "replace"))
-    for path in [*paths, best_container(data) if found else None, ""]:
-        inside = [text for at, text, _ in found if path is not None and (at == path or at.startswith(f"{path}/"))]
-        if inside:
-            return "\n\n".join(inside)
+    for path in [*paths, _best(found), ""]:
+        if path is not None and any(_within(at, path) for at, _, _ in found):
+            article = _whole_article(found, path)
+            return "\n\n".join(text for at, text, _ in found if _within(at, article))
     return ""
 
 

@@ -136,6 +136,16 @@ def test_page_wrappers_are_never_skipped(wrapper):
     assert webpages.extract(page.encode(), []) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article><h1>Title</h1><p>Lead</p><section>{}</section></article><div>Imprint</div></body>",
+    "<body><div class=page><h1>Title</h1><div class=lead>Lead</div><div class=text>{}</div></div><div>Imprint</div></body>"])
+def test_articles_in_several_containers_stay_whole(spark, page):
+    rows = [(i, "http://a.example/", page.format(f"Long text {i}. " * 20)) for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["text"] for r in webpages.extract_pages(pages).collect()}
+    assert found == {i: "Title\n\nLead\n\n" + (f"Long text {i}. " * 20).strip() for i in range(3)}
+
+
 def test_toxic_examples_decide_the_score(spark, odd, none):
     rows = [(i, f"plain words here {i}" + (" rotten fool" if i % 4 == 0 else "")) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
