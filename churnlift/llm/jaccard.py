@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -30,6 +30,8 @@ SMALL = 32
 SLACK = 0.15
 # Signatures that one grouping task handles at a time.
 GROUPED = 400_000
+# Sets of one signature that are compared in one task; those of a more common signature are dealt to several.
+MEETING = 4000
 
 _SET = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _CONTENT = pa.struct([("found_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()),
@@ -261,6 +263,32 @@ def _verified(pairs: DataFrame, content: DataFrame) -> DataFrame:
                   "verified")
 
 
+def _meetings(placed: DataFrame, buckets: int) -> DataFrame:
+    """The sets of every signature that links different groups, dealt to tasks by ``bucket``.
+
+    The sets of a common signature are cut into chunks, and so are those outside its largest
+    group.  Every chunk of the latter meets every chunk of all sets in a task of its own, under a
+    ``sign`` of its own, so any two sets of different groups meet and no task holds them all.
+    """
+    signs = (placed.groupBy("sign", "grouped").agg(F.count("*").alias("n")).groupBy("sign")
+             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "grouped")).alias("largest"), F.count("*").alias("groups"))
+             .filter("groups > 1").select(
+                 "sign", F.col("largest.grouped").alias("largest"), F.expr(f"n div {MEETING} + 1").alias("chunks"),
+                 F.expr(f"(n - largest.n) div {MEETING} + 1").alias("outside")))
+    own = F.xxhash64("set_id")
+
+    def all_of(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
+
+    among_all = F.transform(all_of("outside"), lambda n: n * F.col("chunks") + F.pmod(own, F.col("chunks")))
+    among_outside = F.transform(all_of("chunks"), lambda n: F.pmod(own, F.col("outside")) * F.col("chunks") + n)
+    meeting = F.when(F.col("grouped") == F.col("largest"), among_all).otherwise(F.array_union(among_all, among_outside))
+    common, name = F.col("chunks") > 1, F.xxhash64("sign", "meeting")
+    return placed.join(signs, "sign").withColumn("meeting", F.explode(meeting)).select(
+        F.when(common, name).otherwise(F.pmod("sign", F.lit(buckets))).alias("bucket"),
+        F.when(common, name).otherwise(F.col("sign")).alias("sign"), "set_id", "grouped")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) of every text.
 
@@ -291,9 +319,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     placed = (shared.select("sign", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("grouped", F.coalesce("component", "set_id")).drop("component"))
-    open_signs = placed.groupBy("sign").agg(F.min("grouped").alias("x"), F.max("grouped").alias("y")).filter("x <> y")
-    pairs = (placed.join(open_signs.select("sign"), "sign").join(content.select("set_id", "size", "sketch"), "set_id")
-             .groupBy(F.pmod("sign", F.lit(buckets)).alias("bucket"))
+    pairs = (_meetings(placed, buckets).join(content.select("set_id", "size", "sketch"), "set_id").groupBy("bucket")
              .applyInArrow(_close_pairs, "a bigint, b bigint").distinct())
     links = links.union(_verified(pairs, content))
     groups = connected_components(links)

@@ -240,7 +240,22 @@ def test_sketches_never_rule_out_a_link(sizes):
     assert np.bitwise_count(left ^ right).sum() <= len(np.setxor1d(a, b))
 
 
-def test_near_copies_equal_brute_force(spark, odd, none):
+def test_sets_of_a_common_signature_meet_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MEETING", 20)
+    group = {i: 0 if i < 250 else i for i in range(300)}
+    placed = spark.createDataFrame([(7, i, g) for i, g in group.items()] + [(8, 1, 0), (8, 299, 299), (9, 1, 0), (9, 2, 0)],
+                                   "sign bigint, set_id bigint, grouped bigint")
+    tasks = {}
+    for row in jaccard._meetings(placed, 1).collect():
+        tasks.setdefault((row["bucket"], row["sign"]), set()).add(row["set_id"])
+    assert max(map(len, tasks.values())) < 80 and tasks.pop((0, 8)) == {1, 299}
+    met = {(a, b) for sets in tasks.values() for a in sets for b in sets}
+    assert all((a, b) in met for a in group for b in group if group[a] != group[b])
+
+
+@pytest.mark.parametrize("meeting", [4000, 3])
+def test_near_copies_equal_brute_force(spark, odd, none, monkeypatch, meeting):
+    monkeypatch.setattr(jaccard, "MEETING", meeting)
     words = [f"w{j * j % 997}" for j in range(400)]
     rows = [(i, " ".join([*words[:i % 9 * 3], f"edit{i}", *words[i % 9 * 3 + 1:40 + i % 5 * 60]])) for i in range(10, 60)]
     rows += ODD
