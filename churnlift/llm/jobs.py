@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlift.llm import (decontamination, jaccard, language, licenses, lm, pieces, pii, quality, toxicity,
+from churnlift.llm import (collocations, decontamination, jaccard, language, licenses, lm, pieces, pii, quality, toxicity,
                            webpages)
 from churnlift.llm.common import id_bucket, read
 
@@ -79,3 +79,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document."""
     return jaccard.link_documents(read(spark, folder, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read(spark, folder, "documents"))

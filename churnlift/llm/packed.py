@@ -1,0 +1,19 @@
+"""Compact columns of whole numbers, for tables that travel between tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative integers in as few bytes each as the largest needs, byte by byte, which compresses well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :data[0]] = planes.T
+    return values.view("<i8").ravel()
