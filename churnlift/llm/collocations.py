@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import uuid
 from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,71 +25,124 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnlift.llm.common import staged, text_bytes
-from churnlift.llm.packed import pack, unpack
+from churnlift.llm.filters import SLICE, QuotientFilter, pack, slice_bits_for, unpack
 
 LONGEST = 5
 LEAST = 100
 TOP = 2000
 # Words of a chunk, and of the corpus for each slice of the filters.
-CHUNK_WORDS = 1 << 20
-SLICE_WORDS = 1 << 18
+CHUNK_WORDS = 1 << 21
+SLICE_WORDS = 1 << 19
 
 _BREAK = b"."
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if 10 <= b <= 13 or b in b".,;:!?" else b
               for b in range(256))
-_CHUNK = ("chunk string, tokens binary, words array<struct<lang:string,word:binary,n:bigint>>, "
-          "sizes array<struct<lang:string,n:bigint>>")
+_WORDS = pa.struct([("lang", pa.string()), ("n", pa.int64()), ("words", pa.binary()), ("numbers", pa.binary()),
+                    ("counts", pa.binary())])
+_REPLY = pa.struct([("chunk", pa.string()), ("at", pa.binary()), ("ids", pa.binary())])
+_REPLIES = "replies array<struct<chunk:string,at:binary,ids:binary>>"
+_CHUNK = "chunk string, tokens binary, words array<struct<lang:string,n:bigint,words:binary,numbers:binary,counts:binary>>"
+_WORD_SLICE = "slice int, chunk string, lang string, words binary, numbers binary, counts binary"
+_MERGED_WORDS = f"id array<bigint>, lang array<string>, word array<string>, f array<bigint>, {_REPLIES}"
 _FILTERS = ("chunk string, tokens binary, filters array<struct<slice:int,start:int,quotients:binary,"
             "remainders:binary,counts:binary>>")
-_MERGED = ("id array<bigint>, left array<bigint>, right array<bigint>, f array<bigint>, "
-           "replies array<struct<chunk:string,at:array<int>,ids:array<bigint>>>")
+_MERGED = f"id array<bigint>, left array<bigint>, right array<bigint>, f array<bigint>, {_REPLIES}"
 
 
 class _Numbers(dict):
-    """Numbers the words of one language from 1 in order of arrival; a break between pieces is 0."""
+    """Numbers new words in order of arrival, in all languages of a chunk; a break between pieces is 0."""
 
-    def __init__(self, lang: str, words: list[tuple[str, bytes]]):
+    def __init__(self, used: list[int]):
         super().__init__({_BREAK: 0})
-        self.lang, self.words = lang, words
+        self.used = used
 
     def __missing__(self, word: bytes) -> int:
-        self.words.append((self.lang, word))
-        self[word] = number = len(self.words)
+        self.used[0] = self[word] = number = self.used[0] + 1
         return number
 
 
-def _chunk(tokens: array, words: list[tuple[str, bytes]]) -> pa.RecordBatch:
+def _chunk(tokens: array, known: dict[str, _Numbers]) -> pa.RecordBatch:
     numbers = np.frombuffer(tokens, np.int32)
-    counts = np.bincount(numbers, minlength=len(words) + 1)[1:]
-    langs, sizes = np.unique([lang for lang, _ in words] or np.empty(0, str), return_inverse=True)
-    listed = [{"lang": lang, "word": word, "n": n} for (lang, word), n in zip(words, counts.tolist())]
-    totals = [{"lang": str(lang), "n": int(n)} for lang, n in zip(langs, np.bincount(sizes, counts, len(langs)))]
-    schema = pa.schema([("chunk", pa.string()), ("tokens", pa.binary()), ("words", pa.list_(pa.struct(
-        [("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())]))), ("sizes", pa.list_(pa.struct(
-            [("lang", pa.string()), ("n", pa.int64())])))])
-    return pa.record_batch([pa.array([v], f.type) for v, f in zip(
-        (uuid.uuid4().hex, pack(numbers), listed, totals), schema)], schema=schema)
+    counts = np.bincount(numbers)
+    listed = []
+    for lang, words in known.items():
+        del words[_BREAK]
+        own = np.fromiter(words.values(), np.int64, len(words))
+        listed.append({"lang": lang, "n": int(counts[own].sum()), "words": b"\n".join(words), "numbers": pack(own),
+                       "counts": pack(counts[own])})
+    return pa.record_batch([pa.array([uuid.uuid4().hex]), pa.array([pack(numbers)], pa.binary()),
+                            pa.array([listed], pa.list_(_WORDS))], names=["chunk", "tokens", "words"])
 
 
 def _chunks(chunk_words: int):
     """Texts as arrays of word numbers, with the words and their counts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, words, numbers = array("i"), [], {}
+        tokens, used, known = array("i"), [0], {}
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                known = numbers.get(lang)
-                if known is None:
-                    known = numbers[lang] = _Numbers(lang, words)
-                tokens.extend(map(known.__getitem__, text.translate(_FOLD).replace(_BREAK, b" . ").split()))
+                numbers = known.get(lang)
+                if numbers is None:
+                    numbers = known[lang] = _Numbers(used)
+                tokens.extend(map(numbers.__getitem__, text.translate(_FOLD).replace(_BREAK, b" . ").split()))
                 tokens.append(0)
                 if len(tokens) >= chunk_words:
-                    yield _chunk(tokens, words)
-                    tokens, words, numbers = array("i"), [], {}
-        if words:
-            yield _chunk(tokens, words)
+                    yield _chunk(tokens, known)
+                    tokens, used, known = array("i"), [0], {}
+        if tokens:
+            yield _chunk(tokens, known)
     return cut
 
 
+def _slice_words(slices: int):
+    """The words of every chunk by a hash, so that equal words meet in one slice."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, listed in zip(*(column.to_pylist() for column in batch.columns)):
+                for row in listed:
+                    words = row["words"].split(b"\n") if row["n"] else []
+                    numbers, counts = unpack(row["numbers"]), unpack(row["counts"])
+                    home = np.fromiter((crc32(word) % slices for word in words), np.int64, len(words))
+                    order = np.argsort(home, kind="stable")
+                    found = [(int(home[own[0]]), b"\n".join([words[i] for i in own.tolist()]), pack(numbers[own]),
+                              pack(counts[own])) for own in np.split(order, np.flatnonzero(np.diff(home[order])) + 1)
+                             if len(own)]
+                    if found:
+                        slice_, text, number, count = (pa.array(c) for c in zip(*found))
+                        yield pa.record_batch([slice_.cast(pa.int32()), pa.array([chunk] * len(found)),
+                                               pa.array([row["lang"]] * len(found)), text, number, count],
+                                              names=["slice", "chunk", "lang", "words", "numbers", "counts"])
+    return cut
+
+
+def _lists(columns: dict[str, tuple], replies: list[dict]) -> pa.Table:
+    """One row that holds every column as a list."""
+    return pa.table({name: pa.array([values], pa.list_(kind)) for name, (values, kind) in columns.items()}
+                    | {"replies": pa.array([replies], pa.list_(_REPLY))})
+
+
+def _merge_words(slices: int, least: int):
+    """Frequent words of one slice with their numbers, and each chunk's share of them."""
+    def merge(table: pa.Table) -> pa.Table:
+        totals: dict[str, Counter] = defaultdict(Counter)
+        rows = table.to_pylist()
+        for row in rows:
+            row["words"] = row["words"].split(b"\n")
+            total = totals[row["lang"]]
+            for word, n in zip(row["words"], unpack(row["counts"]).tolist()):
+                total[word] += n
+        frequent = sorted((lang, word, n) for lang, total in totals.items() for word, n in total.items() if n >= least)
+        ids = {key[:2]: i * slices + rows[0]["slice"] + 1 for i, key in enumerate(frequent)}
+        replies = []
+        for row in rows:
+            own = np.array([ids.get((row["lang"], word), 0) for word in row["words"]])
+            if own.any():
+                replies.append({"chunk": row["chunk"], "at": pack(unpack(row["numbers"])[own > 0]), "ids": pack(own[own > 0])})
+        return _lists({"id": (list(ids.values()), pa.int64()), "lang": ([lang for lang, _, _ in frequent], pa.string()),
+                       "word": ([word.decode("utf-8", "replace") for _, word, _ in frequent], pa.string()),
+                       "f": ([n for _, _, n in frequent], pa.int64())}, replies)
+    return merge
+
+
 def _mix(half: np.ndarray, turn: int, bits: int) -> np.ndarray:
     mixed = (half.astype(np.uint64) + np.uint64(turn)) * np.uint64(0x9E3779B97F4A7C15)
     return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.int64)
@@ -109,34 +163,6 @@ def restore(quotient: np.ndarray, remainder: np.ndarray, bits: int) -> tuple[np.
     return left, right
 
 
-class QuotientFilter(NamedTuple):
-    """Exact counts of pairs, sorted by quotient and then by remainder."""
-    quotients: np.ndarray
-    remainders: np.ndarray
-    counts: np.ndarray
-
-    def pack(self) -> dict[str, bytes]:
-        return {"quotients": pack(np.diff(self.quotients, prepend=0)), "remainders": pack(self.remainders),
-                "counts": pack(self.counts)}
-
-    @classmethod
-    def unpack(cls, quotients: bytes, remainders: bytes, counts: bytes) -> QuotientFilter:
-        return cls(np.cumsum(unpack(quotients)), unpack(remainders), unpack(counts))
-
-    @classmethod
-    def merge(cls, filters: list[QuotientFilter]) -> tuple[QuotientFilter, np.ndarray]:
-        """The filter of all counts together, and where each entry of the given ones went."""
-        joined = cls(*(np.concatenate(column) for column in zip(*filters)))
-        order = np.lexsort((joined.remainders, joined.quotients))   # a merge, as its input consists of sorted runs
-        quotients, remainders = joined.quotients[order], joined.remainders[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (quotients[1:] != quotients[:-1]) | (remainders[1:] != remainders[:-1])
-        places = np.empty(len(order), np.int64)
-        places[order] = np.cumsum(new) - 1
-        starts = np.flatnonzero(new)
-        return cls(quotients[starts], remainders[starts], np.add.reduceat(joined.counts[order], starts)), places
-
-
 def count_pairs(tokens: np.ndarray, ids: np.ndarray, bits: int) -> tuple[np.ndarray, QuotientFilter]:
     """Counts neighbouring phrases, and numbers them from 1 in the order of the filter.
 
@@ -163,26 +189,18 @@ def _grow(bits: int, slice_bits: int):
     """The filter of every chunk's pairs, cut into slices by the leading bits of the quotient."""
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (chunk, tokens) in enumerate(zip(batch["chunk"].to_pylist(), batch["tokens"].to_pylist())):
+            for chunk, tokens, replies in zip(*(column.to_pylist() for column in batch.columns)):
                 tokens = unpack(tokens)
                 ids = np.zeros(int(tokens.max(initial=0)) + 1, np.int64)
-                ids[batch["at"][i].values.to_numpy()] = batch["ids"][i].values.to_numpy()
+                for reply in replies:
+                    ids[unpack(reply["at"])] = unpack(reply["ids"])
                 tokens, found = count_pairs(tokens, ids, bits)
-                slices = found.quotients >> (bits - slice_bits)
-                starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
-                filters = [{"slice": int(slices[a]), "start": a + 1, **QuotientFilter(*(c[a:b] for c in found)).pack()}
-                           for a, b in zip(starts, [*starts[1:], len(slices)])]
-                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "tokens": pack(tokens), "filters": filters}],
+                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "tokens": pack(tokens), "filters": found.slices(bits, slice_bits)}],
                                                  schema=pa.schema([("chunk", pa.string()), ("tokens", pa.binary()), (
-                                                     "filters", pa.list_(_SLICE))]))
+                                                     "filters", pa.list_(SLICE))]))
     return grow
 
 
-_SLICE = pa.struct([("slice", pa.int32()), ("start", pa.int32()), ("quotients", pa.binary()),
-                    ("remainders", pa.binary()), ("counts", pa.binary())])
-_REPLY = pa.struct([("chunk", pa.string()), ("at", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64()))])
-
-
 def _merge(bits: int, slices: int, least: int):
     """Frequent pairs of one slice with new numbers, and each chunk's share of them."""
     def merge(table: pa.Table) -> pa.Table:
@@ -196,11 +214,9 @@ def _merge(bits: int, slices: int, least: int):
         for row, own in zip(rows, np.split(ids[places], np.cumsum([len(f.counts) for f in filters])[:-1])):
             at = np.flatnonzero(own)
             if len(at):
-                replies.append({"chunk": row["chunk"], "at": at + row["start"], "ids": own[at]})
-        lists = pa.list_(pa.int64())
-        return pa.table({name: pa.array([values], lists) for name, values in (
-            ("id", ids[frequent]), ("left", left), ("right", right), ("f", merged.counts[frequent]))}
-            | {"replies": pa.array([replies], pa.list_(_REPLY))})
+                replies.append({"chunk": row["chunk"], "at": pack(at + row["start"] + 1), "ids": pack(own[at])})
+        return _lists({name: (values, pa.int64()) for name, values in (
+            ("id", ids[frequent]), ("left", left), ("right", right), ("f", merged.counts[frequent]))}, replies)
     return merge
 
 
@@ -213,32 +229,27 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, c
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes().alias("text"))
     chunks = staged(texts.mapInArrow(_chunks(chunk_words), _CHUNK), "phrase_chunks")
-    sizes = chunks.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = chunks.select(F.inline(F.arrays_zip("words.lang", "words.n")).alias("lang", "n")).groupBy("lang").agg(
+        F.sum("n").alias("n"))
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    slice_bits = max(0, int(total - 1).bit_length() - SLICE_WORDS.bit_length() + 1)
+    slice_bits = slice_bits_for(total, SLICE_WORDS)
     slices = 1 << slice_bits
 
-    listed = chunks.select("chunk", F.posexplode("words").alias("at", "w")).select(
-        "chunk", (F.col("at") + 1).alias("at"), "w.lang", "w.word", "w.n")
-    slice_of = F.pmod(F.xxhash64("lang", "word"), F.lit(slices))
-    numbered = F.row_number().over(Window.partitionBy("slice").orderBy("lang", "word")) - 1
-    words = staged(listed.groupBy("lang", "word").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
-                   .withColumn("slice", slice_of).withColumn("id", numbered * slices + F.col("slice") + 1), "phrases")
-    text = F.col("word").cast("string")
+    merged = staged(chunks.select("chunk", "words").mapInArrow(_slice_words(slices), _WORD_SLICE).groupBy("slice")
+                    .applyInArrow(_merge_words(slices, least), _MERGED_WORDS), "phrase_counts")
     none = F.array().cast("array<bigint>")
-    phrases = [words.select("id", "lang", text.alias("phrase"), "f", text.alias("last"),
-                            none.alias("beginnings"), none.alias("endings"))]
-    replies = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("chunk").agg(
-        F.collect_list("at").alias("at"), F.collect_list("id").alias("ids"))
+    phrases = [merged.select(F.inline(F.arrays_zip("id", "lang", "word", "f"))).select(
+        "id", "lang", F.col("word").alias("phrase"), "f", F.col("word").alias("last"), none.alias("beginnings"),
+        none.alias("endings"))]
     for _ in range(longest - 1):
         highest = phrases[-1].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         bits = max(highest.bit_length(), slice_bits, 1)
+        replies = merged.select(F.inline("replies")).groupBy("chunk").agg(
+            F.collect_list(F.struct("at", "ids")).alias("replies"))
         chunks = staged(chunks.select("chunk", "tokens").join(replies, "chunk").mapInArrow(
             _grow(bits, slice_bits), _FILTERS), "phrase_filters")
         merged = staged(chunks.select("chunk", F.inline("filters")).groupBy("slice").applyInArrow(
             _merge(bits, slices, least), _MERGED), "phrase_counts")
-        replies = merged.select(F.inline("replies")).groupBy("chunk").agg(
-            F.flatten(F.collect_list("at")).alias("at"), F.flatten(F.collect_list("ids")).alias("ids"))
         pairs = merged.select(F.inline(F.arrays_zip("id", "left", "right", "f")))
         left, right = phrases[-1].alias("a"), phrases[-1].alias("b")
         phrases.append(staged(

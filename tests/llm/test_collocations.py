@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from churnlift.llm import collocations
-from churnlift.llm.packed import pack, unpack
+from churnlift.llm.filters import pack, unpack
 
 ODD = [("en", None), ("en", ""), (None, "A, b"), ("en", " .\t;\n"), ("en", "x " * 5000), ("fr", "é\x00\x1c à")]
 
