@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlift.llm import (collocations, decontamination, jaccard, language, licenses, lm, pieces, pii, quality, toxicity,
-                           webpages)
+from churnlift.llm import (collocations, decontamination, jaccard, language, licenses, lm, passages, pieces, pii, quality,
+                           toxicity, webpages)
 from churnlift.llm.common import id_bucket, read
 
 
@@ -84,3 +84,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.find_collocations(read(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages that occur more than once."""
+    found = passages.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
