@@ -45,3 +45,9 @@ COST_SCENARIOS = (0.0, 1.0, 5.0, 10.0, 20.0)
 
 # Uplift beyond which a member counts as persuadable, and below whose negative a sleeping dog.
 SEGMENT_MARGIN = 0.05
+
+# A member counts as new for this many days after signup.
+NEW_MEMBER_DAYS = 180
+
+# Diagnosis codes whose members form the priority cohorts.
+PRIORITY_CODES = ("E11.9", "I10", "Z71.3")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnlift.functions.keys import seeded_hash
+from churnlift.operators.ordering import ordered_prefix
 
 
 def _q(name: str) -> Column:
@@ -190,3 +191,24 @@ def project_2d(standardized: DataFrame, cols: Sequence[str], keep: Sequence[str]
     ax, ay = principal_axes(standardized, cols, 2)
     dot = lambda axis: sum((_q(c) * F.lit(w) for c, w in zip(cols, axis)), F.lit(0.0))
     return standardized.select(*keep, dot(ax).alias("x"), dot(ay).alias("y"))
+
+
+def distribution_drift(df: DataFrame, features: Sequence[str], side: Column) -> DataFrame:
+    """(feature, mean_a, mean_b, drift) between the rows where side is true and where it is false.
+
+    drift is the largest gap between the shares of both sides with a value of at most x,
+    over all x: 0 for equal distributions, 1 for ranges that do not overlap.  Nulls are
+    left out; a side without values gives a null mean and drift.  All features share one
+    pass: rows are counted per value first, and running counts are built over those.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), _q(f).cast("double").alias("value")) for f in features])
+    long = df.where(side.isNotNull()).select(side.alias("side"), F.inline(pairs)).where(F.col("value").isNotNull())
+    counts = long.groupBy("feature", "value").agg(F.count_if("side").alias("a"), F.count_if(~F.col("side")).alias("b"))
+    totals = long.groupBy("feature").agg(F.count_if("side").alias("n_a"), F.count_if(~F.col("side")).alias("n_b"),
+                                         F.avg(F.when(F.col("side"), F.col("value"))).alias("mean_a"),
+                                         F.avg(F.when(~F.col("side"), F.col("value"))).alias("mean_b"))
+    running = ordered_prefix(counts, "value", descending=False, group_cols=["feature"], sums=["a", "b"])
+    gap = F.abs(F.try_divide(F.col("cum_a"), F.col("n_a")) - F.try_divide(F.col("cum_b"), F.col("n_b")))
+    drift = running.join(totals, "feature").groupBy("feature").agg(F.max(gap).alias("drift"))
+    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(totals, "feature", "left").join(drift, "feature", "left").select("feature", "mean_a", "mean_b", "drift")

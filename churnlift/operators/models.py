@@ -12,9 +12,10 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,6 +173,36 @@ def fit_forest(train: DataFrame, feature_cols: Sequence[str], label: str = "chur
         data.unpersist()
 
 
+def compare_feature_sets(train: DataFrame, test: DataFrame, feature_sets: dict[str, Sequence[str]],
+                         label: str = "churn", params: ForestParams = ForestParams()) -> DataFrame:
+    """(feature_set, member_id, label, probability): test rows scored by one forest per feature set.
+
+    All features are assembled and cached once; each forest sees its own slice of the vector.
+    The fits run side by side.
+    """
+    cols = list(dict.fromkeys(c for names in feature_sets.values() for c in names))
+    weighted = params.class_weight in ("balanced", "balanced_subsample")
+    data = prepare_training(train, cols, label, weighted, "feature set comparison")
+    rows = assemble(test, cols).select("member_id", label, FEATURES)
+
+    def scores(item: tuple[str, Sequence[str]]) -> DataFrame:
+        name, names = item
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="_slice", indices=[cols.index(c) for c in names])
+
+        def sliced(df: DataFrame) -> DataFrame:
+            return slicer.transform(df).drop(FEATURES).withColumnRenamed("_slice", FEATURES)
+
+        model = fit_prepared(sliced(data), names, label, params)
+        return model.scores_assembled(sliced(rows), keep=("member_id", label)).select(F.lit(name).alias("feature_set"), "*")
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
+            parts = list(pool.map(scores, feature_sets.items()))
+    finally:
+        data.unpersist()
+    return reduce(DataFrame.unionByName, parts)
+
+
 class TLearnerModel:
     """Two forests: one fitted on uncontacted (control) rows, one on contacted rows."""
 

@@ -18,8 +18,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from churnlift.config import CALL_COST, COST_SCENARIOS, CUSTOMER_VALUE, SEGMENT_MARGIN
+from churnlift.config import CALL_COST, COST_SCENARIOS, CUSTOMER_VALUE, NEW_MEMBER_DAYS, SEGMENT_MARGIN
 from churnlift.operators.features import member_spine
 from churnlift.operators.ordering import ordered_prefix
 from churnlift.sources.tables import read_csv, write_csv
@@ -77,14 +78,18 @@ def cost_sensitivity(scored: DataFrame, costs: Sequence[float] = COST_SCENARIOS,
     return wide.selectExpr(f"stack({len(costs)}, {pairs}) AS (cost, best_n, max_profit)")
 
 
+def worth_a_call(scored: DataFrame, cost: float = CALL_COST, value: float = CUSTOMER_VALUE) -> DataFrame:
+    """The scored rows of positive margin, which are the outreach list without its ranks."""
+    return scored.where(F.col("uplift_score") * F.lit(float(value)) > F.lit(float(cost)))
+
+
 def outreach_list(scored: DataFrame, cost: float = CALL_COST, value: float = CUSTOMER_VALUE) -> DataFrame:
     """(member_id, uplift_score, rank) of the first best_n ranks.
 
     Members of positive margin are exactly the first best_n ranks, so only they
     are ranked: their ranks among themselves equal their global ranks.
     """
-    chosen = scored.where(F.col("uplift_score") * F.lit(float(value)) > F.lit(float(cost)))
-    return rank_by_uplift(chosen)
+    return rank_by_uplift(worth_a_call(scored, cost, value))
 
 
 def target_cohort(listed: DataFrame, labels: DataFrame) -> DataFrame:
@@ -196,3 +201,52 @@ def uplift_density(scored: DataFrame, points: int = 200, bins: int = 50, col: st
         (F.col("i") + 1).cast("int").alias("point"), (F.lit(lo) + F.col("i") * F.lit(dx)).alias("x"),
         (F.col("ksum") / F.lit(n * h)).alias("density"),
         (F.col("ksum") / F.lit(n * h) * F.lit(n * width)).alias("expected_members"))
+
+
+def qini_curve(scored: DataFrame, points: int = 100) -> DataFrame:
+    """Churn that contact prevented among the best-ranked members, at even cuts of the ranking.
+
+    scored has member_id, uplift_score, churn and outreach; rows without a churn label or
+    outreach 0 or 1 are left out.  Running counts of both arms come from one pass over the
+    ranking.  prevented scales the churn of uncontacted members to the contacted ones and
+    subtracts what was seen; prevented_random is the straight line to the last point.
+    """
+    spark = scored.sparkSession
+    control, churned = F.col("outreach") == 0, F.col("churn") == 1
+    rows = scored.where(F.col("churn").isNotNull() & F.col("outreach").isin(0, 1)).select(
+        "member_id", "uplift_score", control.cast("bigint").alias("n_control"), (~control).cast("bigint").alias("n_treated"),
+        (control & churned).cast("bigint").alias("churned_control"), (~control & churned).cast("bigint").alias("churned_treated"))
+    counts = ["n_control", "n_treated", "churned_control", "churned_treated"]
+    total = F.lit(rows.count())
+    ranked = ordered_prefix(rows, "uplift_score", key="member_id", sums=counts).select(
+        F.col("rank").cast("bigint").alias("members"), *[F.col(f"cum_{c}").alias(c) for c in counts])
+    cuts = spark.range(1, points + 1).select(
+        F.col("id").cast("int").alias("percent"), F.ceil(F.col("id") * total / points).alias("members"))
+    prevented = F.try_divide(F.col("churned_control") * F.col("n_treated") - F.col("churned_treated") * F.col("n_control"),
+                             F.col("n_control"))
+    curve = cuts.join(ranked, "members").withColumn("prevented", prevented)
+    # One row per cut, so a window over them is tiny.
+    last = F.last("prevented").over(Window.orderBy("percent").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return curve.select("percent", "members", *counts, "prevented", (F.col("members") / total * last).alias("prevented_random"))
+
+
+def uplift_by_tenure(scored: DataFrame, cost: float = CALL_COST, value: float = CUSTOMER_VALUE,
+                     new_days: int = NEW_MEMBER_DAYS) -> DataFrame:
+    """Expected and realised uplift of new and established members, and of all.
+
+    scored has uplift_score, tenure_days, churn and outreach.  The realised part covers the
+    listed members, those worth a call at this cost and value.  All three rows are always
+    there; means without values are null.
+    """
+    listed = F.col("uplift_score") * F.lit(float(value)) > F.lit(float(cost))
+    control, treated = listed & (F.col("outreach") == 0), listed & (F.col("outreach") == 1)
+    group = F.when(F.col("tenure_days") < new_days, "new").otherwise("established")
+    stats = scored.withColumn("tenure_group", F.explode(F.array(group, F.lit("all")))).groupBy("tenure_group").agg(
+        F.count(F.lit(1)).alias("members"), F.avg("uplift_score").alias("mean_uplift"), F.count_if(listed).alias("listed"),
+        F.count_if(control).alias("n_control"), F.count_if(treated).alias("n_treated"),
+        F.avg(F.when(control, F.col("churn"))).alias("churn_rate_control"),
+        F.avg(F.when(treated, F.col("churn"))).alias("churn_rate_treated"))
+    groups = scored.sparkSession.createDataFrame([("new",), ("established",), ("all",)], "tenure_group string")
+    return groups.join(stats, "tenure_group", "left").fillna(
+        0, subset=["members", "listed", "n_control", "n_treated"]).withColumn(
+        "realized_uplift", F.col("churn_rate_control") - F.col("churn_rate_treated"))

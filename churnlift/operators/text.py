@@ -9,11 +9,12 @@ vectors are a handful of constants and are folded into the plan as literals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.feature import PCA, HashingTF
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -109,11 +110,7 @@ def anchor_similarity(page_vectors: DataFrame, anchors: dict[str, list[float]])
 
 
 def enrich_visits(visits: DataFrame, page_scores: DataFrame) -> DataFrame:
-    """Every visit with its page's anchor scores; a null key matches a null key.
-
-    The page table is small and fixed-size, so it is broadcast once checked;
-    popular pages then never concentrate in one shuffle partition.
-    """
+    """Every visit with its page's anchor scores; a null key matches a null key."""
     return join_null_safe(visits, page_scores, PAGE_KEY, "left")
 
 
@@ -272,3 +269,56 @@ def page_vectors_from_encoder(visits: DataFrame, encoder) -> DataFrame:
 def anchor_vectors_from_encoder(anchor_phrases: DataFrame, encoder) -> DataFrame:
     """An anchor vector table (anchor, phrase, embedding) from (anchor, phrase) rows."""
     return encoder(anchor_phrases.withColumn("text", F.col("phrase"))).select("anchor", "phrase", "embedding")
+
+
+MAX_EDITS = 2
+
+
+def _folded_text() -> Column:
+    """A page's text with A-Z in lower case."""
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def _part(length: Column, i: Column) -> tuple[Column, Column]:
+    """Start (from 0) and length of part i of a text that is cut into MAX_EDITS + 1 parts."""
+    start = F.floor(length * i / (MAX_EDITS + 1)).cast("int")
+    return start, F.floor(length * (i + 1) / (MAX_EDITS + 1)).cast("int") - start
+
+
+def nearly_equal_pages(visits: DataFrame, page_vectors: DataFrame) -> DataFrame:
+    """Visited pages without a vector of their own, each with the closest catalogue page within two edits.
+
+    (title, description, edits, match_title, match_description, embedding).  Edits are
+    insertions, deletions and replacements in title and description together; A-Z count as
+    a-z.  Ties go to the smallest title, then the smallest description, null first.
+
+    Two edits leave one of three parts of the catalogue text whole, moved by at most two places.
+    So pages meet in an equi-join on such parts, and only those pairs are compared; no match
+    is lost.
+    """
+    pages = visits.select(*PAGE_KEY).distinct()
+    known = unique_pages(page_vectors)
+    keys = known.select(*[F.col(k).alias(f"k_{k}") for k in PAGE_KEY])
+    pages = pages.join(keys, [pages[k].eqNullSafe(keys[f"k_{k}"]) for k in PAGE_KEY], "left_anti")
+    i, shift, size = F.col("i"), F.col("shift"), F.col("size")
+
+    def part_key(offset: Column | int) -> Column:
+        start, length = _part(size, i)
+        return F.xxhash64(size, i, F.substring(F.col("text"), start + offset + 1, length))
+
+    parts = F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))
+    around = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
+    seeds = (known.select(F.struct(F.col("title").alias("match_title"), F.col("description").alias("match_description")).alias("m"),
+                          "embedding", _folded_text().alias("text"))
+             .withColumn("size", F.length("text")).withColumn("i", parts)
+             .select("m", "embedding", F.col("text").alias("known_text"), part_key(0).alias("key")))
+    probes = (pages.withColumn("text", _folded_text()).withColumn("grown", around)
+              .withColumn("size", F.length("text") + F.col("grown")).filter(size >= 0).withColumn("i", parts)
+              .withColumn("shift", around).filter(_part(size, i)[0] + shift >= 0)
+              .select(*PAGE_KEY, "text", part_key(shift).alias("key")).distinct())
+    edits = F.levenshtein("text", "known_text", MAX_EDITS)
+    best = (probes.join(seeds, "key").withColumn("edits", edits).filter(F.col("edits") >= 0).groupBy(*PAGE_KEY)
+            .agg(F.min_by(F.struct("edits", "m.match_title", "m.match_description", "embedding"),
+                          F.struct("edits", "m")).alias("best")))
+    return join_null_safe(pages, best, PAGE_KEY, "left").select(*PAGE_KEY, "best.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlift.operators import behavior, claims as claim_ops, features as feat
+from churnlift.operators import behavior, claims as claim_ops, cohorts, explore, features as feat
 from churnlift.sources.schemas import RAW_TABLES
 from churnlift.sources.tables import read_table, read_tables, split_members
 
@@ -218,3 +218,47 @@ def member_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table of every member, featurizer fitted on train members."""
     tables = read_tables(spark, data_dir, RAW_TABLES + ("page_vectors", "anchor_vectors"))
     return fit_featurizer(tables).transform(tables)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each member feature has moved from the train delivery to the test delivery."""
+    table = feat.simple_member_features(read_tables(spark, data_dir, RAW_TABLES), keep_split=True)
+    side = F.when(F.col("split") == "train", True).when(F.col("split") == "test", False)
+    return explore.distribution_drift(table, feat.select_features(table), side).select(
+        "feature", F.col("mean_a").alias("train_mean"), F.col("mean_b").alias("test_mean"), "drift")
+
+
+FEATURE_NAMES = ("tenure_days", *(f"{p}_{c}" for p in ("app", "web") for c in behavior.ACTIVITY_COLUMNS),
+                 "total_claims", "max_severity", "unique_conditions")
+FEATURE_DRIFT_SQL = f"""WITH f AS ({SIMPLE_MEMBER_FEATURES_SQL}),
+s AS (SELECT DISTINCT member_id, split FROM churn_labels),
+v AS (UNPIVOT (SELECT split, {", ".join(f"{c}::DOUBLE AS {c}" for c in FEATURE_NAMES)} FROM f JOIN s USING (member_id))
+      ON {", ".join(FEATURE_NAMES)} INTO NAME feature VALUE x),
+n AS (SELECT feature, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS b,
+             avg(x) FILTER (split = 'train') AS train_mean, avg(x) FILTER (split = 'test') AS test_mean FROM v GROUP BY feature),
+c AS (SELECT feature, x, sum(count(*) FILTER (split = 'train')) OVER w AS a, sum(count(*) FILTER (split = 'test')) OVER w AS b
+      FROM v GROUP BY feature, x WINDOW w AS (PARTITION BY feature ORDER BY x))
+SELECT feature, any_value(train_mean) AS train_mean, any_value(test_mean) AS test_mean,
+       max(abs(c.a / nullif(n.a, 0) - c.b / nullif(n.b, 0))) AS drift FROM c JOIN n USING (feature) GROUP BY feature"""
+
+
+def care_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priority diagnosis cohorts beside all other members."""
+    tables = read_tables(spark, data_dir, RAW_TABLES)
+    members = feat.member_spine(tables["churn_labels"]).select("member_id", "churn", "outreach")
+    for table, prefix in (("app_usage", "app"), ("web_visits", "web")):
+        members = members.join(behavior.active_late_flag(tables[table], prefix), "member_id", "left")
+    return cohorts.cohort_report(members, tables["claims"])
+
+
+CARE_COHORT_REPORT_SQL = f"""WITH b AS ({BEHAVIOR_FEATURES_SQL}),
+m AS (SELECT * FROM (SELECT DISTINCT member_id, churn, outreach FROM churn_labels) JOIN b USING (member_id)),
+k AS (SELECT DISTINCT member_id, upper(replace(replace(icd_code, ' ', ''), '.', '')) AS code FROM claims),
+g AS (SELECT cohort, m.* FROM (VALUES ('E11.9', 'E119'), ('I10', 'I10'), ('Z71.3', 'Z713')) t(cohort, code)
+        JOIN k USING (code) JOIN m USING (member_id)
+      UNION ALL SELECT 'other', m.* FROM m WHERE member_id NOT IN
+        (SELECT member_id FROM k WHERE code IN ('E119', 'I10', 'Z713') AND member_id IS NOT NULL))
+SELECT t.cohort, count(member_id) AS members, count(churn) AS labelled, count(*) FILTER (churn = 1) AS churned,
+       count(*) FILTER (churn = 1) / nullif(count(churn), 0) AS churn_rate, count(*) FILTER (outreach = 1) AS contacted,
+       count(*) FILTER (app_is_active_late = 1 OR web_is_active_late = 1) AS active_late
+FROM (VALUES ('E11.9'), ('I10'), ('Z71.3'), ('other')) t(cohort) LEFT JOIN g USING (cohort) GROUP BY t.cohort"""

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.operators import metrics
+from churnlift.operators.claims import flag_column
 from churnlift.operators.features import MemberFeaturizerModel, fit_and_transform, member_spine
+from churnlift.operators.text import anchor_feature_columns, persona_columns
 from churnlift.operators.models import (ForestParams, balanced_class_weights as class_weights,
-                                        fit_forest, fit_t_learner)
+                                        compare_feature_sets, fit_forest, fit_t_learner)
 from churnlift.session import job_folder, join_path
 from churnlift.sources.schemas import RAW_TABLES, VECTOR_TABLES
 from churnlift.sources.tables import read_table, read_tables, split_members
@@ -110,3 +112,22 @@ def predict_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both arm forests' churn probabilities and their difference for every test member."""
     features, _, learner = fit_uplift(spark, data_dir, "predict_uplift")
     return learner.predict_uplift(test_rows(features))
+
+
+def feature_sets(names: list[str]) -> dict[str, list[str]]:
+    """The generations of member features: behaviour and claims, page anchors, both, and both with personas."""
+    anchors, personas = anchor_feature_columns(), persona_columns()
+    short = [n for n in names if n not in anchors + personas and not n.startswith(flag_column(""))]
+    return {"short_window": short, "anchors": anchors, "short_window_anchors": short + anchors,
+            "short_window_anchors_personas": short + anchors + personas}
+
+
+def feature_set_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrains the default forest on each generation of features and compares them on test members."""
+    job = "feature_set_comparison_job"
+    features, featurizer = build_features(spark, data_dir, job)
+    sets = feature_sets(featurizer.feature_names())
+    path = join_path(job_folder(spark, job, data_dir), "scores")
+    labelled = test_rows(features).where(F.col("churn").isNotNull())
+    compare_feature_sets(train_rows(features), labelled, sets).write.mode("overwrite").parquet(path)
+    return metrics.feature_set_report(spark.read.parquet(path), sets)

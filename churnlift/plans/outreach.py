@@ -7,18 +7,16 @@ all members, uplift scores once for all test members.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.config import CALL_COST, COST_SCENARIOS, CUSTOMER_VALUE
 from churnlift.operators import metrics, targeting
-from churnlift.operators.features import fit_and_transform
-from churnlift.operators.models import ForestParams, fit_t_learner
+from churnlift.operators.features import MemberFeaturizerModel, fit_and_transform
+from churnlift.operators.models import ForestParams, TLearnerModel, fit_t_learner
 from churnlift.plans.models import ALL_TABLES, job_folder, test_rows, train_rows
 from churnlift.session import join_path
-from churnlift.sources.tables import read_tables, split_members
+from churnlift.sources.tables import load_split, read_tables, split_members
 
 
 def write_features(spark: SparkSession, data_dir: str, folder: str):
@@ -85,5 +83,35 @@ def uplift_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, "arm_audit"))
 
 
-def featurizer_state(spark: SparkSession, folder: str) -> dict:
-    return json.loads(spark.read.json(join_path(folder, "featurizer")).first()["state"])
+def load_featurizer(spark: SparkSession, folder: str) -> MemberFeaturizerModel:
+    return MemberFeaturizerModel.from_json(spark.read.json(join_path(folder, "featurizer")).first()["state"])
+
+
+def score_delivery(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Uplift of every member in tables["churn_labels"], from the state saved in folder alone.
+
+    Nothing is fitted, so a member's scores depend only on its own rows and that state.
+    """
+    features = load_featurizer(spark, folder).transform(tables)
+    return TLearnerModel.load(spark, join_path(folder, "t_learner")).predict_uplift(features)
+
+
+def saved_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits and saves the featurizer and both arm forests, then scores the test delivery from the saved state.
+
+    Returns each test member's uplift from the fitted and from the loaded state.
+    """
+    folder = job_folder(spark, "saved_model_scoring_job", data_dir)
+    fitted, _, _ = score_uplift(spark, data_dir, folder)
+    delivery = load_split(spark, data_dir, "test") | read_tables(spark, data_dir, ["page_vectors"])
+    path = join_path(folder, "scores")
+    score_delivery(spark, delivery, folder).write.mode("overwrite").parquet(path)
+    return fitted.select("member_id", F.col("uplift_score").alias("fitted_uplift")).join(
+        spark.read.parquet(path).select("member_id", F.col("uplift_score").alias("loaded_uplift")), "member_id")
+
+
+def model_uplift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and realised uplift of the fitted forests' own outreach list, for new and established members."""
+    uplift, features, _ = score_uplift(spark, data_dir, job_folder(spark, "model_uplift_report", data_dir))
+    members = features.select("member_id", "tenure_days", "churn", "outreach")
+    return targeting.uplift_by_tenure(uplift.join(members, "member_id"))

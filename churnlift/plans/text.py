@@ -118,3 +118,8 @@ def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = text.anchor_table(read_table(spark, data_dir, "anchor_vectors"))
     spine = member_spine(labels).select("member_id")
     return text.text_block(spine, visits, vectors, anchors, basis, counts=counts)
+
+
+def misspelt_page_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector of the closest catalogue page for every visited page whose spelling differs slightly."""
+    return text.nearly_equal_pages(read_table(spark, data_dir, "web_visits"), read_table(spark, data_dir, "page_vectors"))

@@ -8,11 +8,11 @@ split is a semi-join on ``member_id``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from churnlift.session import join_path
 from churnlift.sources.schemas import RAW_TABLES, SCHEMAS
@@ -150,17 +150,27 @@ def split_file_candidates(root: str, name: str, split: str, shared_fallback: boo
     raise ValueError(f"unknown split {split!r}; expected 'train' or 'test'")
 
 
+# Texts that stand for a missing value in delivered files, beside the empty one.
+MISSING_TEXTS = ("NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
+                 "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
+
+def write_delivery(df: DataFrame, path: str) -> None:
+    """Writes a table as CSV so that every text comes back as it was; replaces earlier output."""
+    (df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def _read_delivery(spark: SparkSession, path: str, name: str, split: str) -> DataFrame:
     """One delivered CSV file with the table's declared columns, whatever their order in the file."""
-    # Page descriptions may hold line breaks.  Such files cannot be divided, so other tables are read by line.
-    reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", "NA")
-              .option("mode", "FAILFAST").option("multiLine", name == "web_visits"))
-    declared = {field.name: field for field in SCHEMAS[name]}
-    header = reader.csv(path).schema
-    df = reader.schema(StructType([declared.get(field.name, field) for field in header])).csv(path)
-    if "split" in declared and "split" not in df.columns:
-        df = df.withColumn("split", F.lit(split))
-    return df.select(*declared)
+    # Texts may hold line breaks.  Such files cannot be divided, so labels, which have no text, are read by line.
+    reader = (spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+              .option("multiLine", name != "churn_labels"))
+    df = reader.csv(path)
+    declared = [field for field in SCHEMAS[name] if field.name in df.columns or field.name != "split"]
+    df = df.select(*[F.when(~F.col(f.name).isin("", *MISSING_TEXTS), F.col(f.name)).cast(f.dataType).alias(f.name)
+                     for f in declared])
+    return df.withColumn("split", F.lit(split)) if name == "churn_labels" and "split" not in df.columns else df
 
 
 def read_split_files(spark: SparkSession, root: str, split: str, names: Iterable[str] = RAW_TABLES,
@@ -168,8 +178,9 @@ def read_split_files(spark: SparkSession, root: str, split: str, names: Iterable
     """Reads each table of a split from the first of its candidate CSV paths that exists.
 
     A table with no file at any candidate path is skipped; any other read error
-    fails.  Columns are found by their header names and parsed with the declared types;
-    ``NA`` and empty cells are null.  Labels without a ``split`` column get the split read.
+    fails, a missing column included.  Columns are found by their header names and parsed with
+    the declared types; empty cells and the usual marks of a missing value are null.  Labels
+    without a ``split`` column get the split read.
     """
     out = {}
     for name in names:
@@ -182,3 +193,22 @@ def read_split_files(spark: SparkSession, root: str, split: str, names: Iterable
                 if not is_missing_path(error):
                     raise
     return out
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """(column_name, rows, nulls, distinct_values) of every column; distinct non-null values count."""
+    wide = df.agg(F.count(F.lit(1)).alias("rows"), *[f(F.col(c)).alias(f"{k}{i}") for i, c in enumerate(df.columns)
+                                                     for k, f in (("n", F.count), ("d", F.count_distinct))])
+    return wide.select("rows", F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), (F.col("rows") - F.col(f"n{i}")).alias("nulls"), F.col(f"d{i}").alias("distinct_values"))
+        for i, c in enumerate(df.columns)]))).select("column_name", "rows", "nulls", "distinct_values")
+
+
+def profile_deliveries(spark: SparkSession, root: str, names: Iterable[str] = RAW_TABLES) -> DataFrame:
+    """The column profile of every table of the train and test deliveries under root.
+
+    Columns that the files lack, such as the split of the labels, are left out.
+    """
+    parts = [profile_columns(table.drop("split")).select(F.lit(split).alias("delivery"), F.lit(name).alias("table_name"), "*")
+             for split in ("train", "test") for name, table in read_split_files(spark, root, split, names).items()]
+    return reduce(DataFrame.unionByName, parts)

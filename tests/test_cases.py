@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnlift.operators import behavior, claims, features, metrics, targeting, text
+from churnlift.operators import behavior, claims, cohorts, explore, features, metrics, targeting, text
 from churnlift.sources import schemas
 
 D = dt.date
@@ -153,3 +154,77 @@ def test_strict_cutoff_filters_claims_too(spark):
     assert (loose["total_claims"], loose["claim_cat_C"]) == (3, 1)
     assert (strict["total_claims"], strict["max_severity"]) == (1, 3)
     assert "claim_cat_C" not in strict.asDict()
+
+
+def test_drift_counts_ties_together_and_survives_empty_sides(spark):
+    rows = spark.createDataFrame([("a", 1, 5.0), ("a", 1, 6.0), ("a", 2, 7.0), ("a", 3, None), ("b", 1, 8.0), ("b", 2, 9.0)],
+                                 "side string, x int, y double")
+    found = {r["feature"]: tuple(r)[1:] for r in explore.distribution_drift(rows, ["x", "y"], F.col("side") == "a").collect()}
+    assert found["x"] == (1.75, 1.5, 0.25)      # at most 2: three of four against both
+    assert found["y"] == (6.0, 8.5, 1.0)
+    alone = explore.distribution_drift(rows.where(F.col("side") == "a"), ["x"], F.col("side") == "a").first()
+    assert tuple(alone) == ("x", 1.75, None, None)
+    assert tuple(explore.distribution_drift(rows.limit(0), ["x"], F.col("side") == "a").first()) == ("x", None, None, None)
+
+
+def test_select_features_keeps_numeric_columns_in_order(spark):
+    table = spark.createDataFrame([], "tenure_days int, churn int, name string, score double, member_id long, day date")
+    assert features.select_features(table) == ["tenure_days", "score"]
+
+
+def test_cohorts_overlap_and_codes_are_compared_whole(spark):
+    members = spark.createDataFrame([(1, 1, 1, 0, 1), (2, None, 0, 0, 0), (3, 0, None, 1, 1)],
+                                    "member_id long, churn int, outreach int, app_is_active_late int, web_is_active_late int")
+    rows = spark.createDataFrame([(1, " e119", None), (1, "i10", None), (1, "I10", None), (2, "E11.90", None), (3, None, None),
+                                  (9, "I10", None), (None, "I10", None)], schemas.CLAIMS)
+    found = {r["cohort"]: tuple(r)[1:] for r in cohorts.cohort_report(members, rows).collect()}
+    assert found == {"E11.9": (1, 1, 1, 1.0, 1, 1), "I10": (1, 1, 1, 1.0, 1, 1), "Z71.3": (0, 0, 0, None, 0, 0),
+                     "other": (2, 1, 0, 0.0, 0, 1)}
+
+
+def test_uplift_by_tenure_always_has_three_groups(spark):
+    rows = spark.createDataFrame([(0.1, 10, 1, 0), (0.2, 10, 0, 1), (0.01, 10, 1, 1), (None, 10, None, None)],
+                                 "uplift_score double, tenure_days int, churn int, outreach int")
+    found = {r["tenure_group"]: tuple(r)[1:] for r in targeting.uplift_by_tenure(rows).collect()}
+    assert found["new"] == found["all"] == (4, pytest.approx(0.31 / 3), 2, 1, 1, 1.0, 0.0, 1.0)
+    assert found["established"] == (0, None, 0, 0, 0, None, None, None)
+
+
+def test_qini_curve_of_few_or_no_members(spark):
+    scored = spark.createDataFrame([(1, 0.5, 1, 0), (2, 0.5, 0, 1), (3, 0.1, 1, 1), (4, 0.0, None, 1)],
+                                   "member_id long, uplift_score double, churn int, outreach int")
+    curve = {r["percent"]: r for r in targeting.qini_curve(scored).collect()}
+    assert len(curve) == 100 and curve[33]["members"] == 1 and curve[34]["members"] == 2
+    assert curve[34]["prevented"] == 1.0 and curve[100]["prevented"] == curve[100]["prevented_random"] == 1.0
+    assert targeting.qini_curve(scored.limit(0)).count() == 0
+
+
+def test_misspelt_pages_find_the_closest_text(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(2)
+    known = [("Sleep well", "Rest é"), ("Sleep well", None), ("", ""), ("Ab", None), ("Aa", None), ("Long " * 30, "tail 𝔸")]
+    vectors = spark.createDataFrame([(*page, [float(i)]) for i, page in enumerate(known)], schemas.PAGE_VECTORS)
+    pages = {(None, None), ("A", None), ("SLEEP WELL", None), ("Sleep well", "Rest e"), *known[:2]}
+    for title, description in known * 12:
+        letters = list(f"{title} {description or ''}")
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(letters) + 1)
+            letters[at:at + rng.randrange(2)] = rng.choice(["", "x", "É"])
+        pages.add(("".join(letters), None))
+    visits = spark.createDataFrame([(1, "u", *page, None) for page in pages] * 2, schemas.WEB_VISITS)
+
+    def folded(page):
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in f"{page[0] or ''} {page[1] or ''}")
+
+    expected = {}
+    for page in pages - set(known):
+        edits, _, i = min((distance(folded(page), folded(k)), (k[0], k[1] is not None, k[1] or ""), i) for i, k in enumerate(known))
+        expected[page] = (edits, *known[i], [float(i)]) if edits <= 2 else (None,) * 4
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in text.nearly_equal_pages(visits, vectors).collect()} == expected

@@ -24,6 +24,8 @@ CASES = [
     ("simple_member_features", jobs.simple_member_features, jobs.SIMPLE_MEMBER_FEATURES_SQL),
     ("align_features", jobs.align_features, jobs.ALIGN_FEATURES_SQL),
     ("split_arms", jobs.split_arms, jobs.SPLIT_ARMS_SQL),
+    ("feature_drift", jobs.feature_drift, jobs.FEATURE_DRIFT_SQL),
+    ("care_cohort_report", jobs.care_cohort_report, jobs.CARE_COHORT_REPORT_SQL),
 ]
 
 

@@ -7,10 +7,13 @@ import tempfile
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from churnlift.plans import raw as jobs
-from churnlift.sources.tables import SchemaMismatch, read_split_files, read_table, read_tables
+from churnlift.sources import schemas
+from churnlift.sources.tables import (SchemaMismatch, profile_deliveries, read_split_files, read_table, read_tables,
+                                      write_delivery)
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
@@ -100,3 +103,20 @@ def test_deliveries_without_split_column_and_with_line_breaks(spark, tmp_path):
     assert tuple(found["churn_labels"].first()) == (5, date(2024, 3, 1), 1, None, "train")
     visit = found["web_visits"].first()
     assert (visit["title"], visit["description"]) == (None, 'two\nlines, "quoted"')
+
+
+def test_delivered_texts_come_back_as_they_were(spark, tmp_path):
+    texts = [' a, "b" ', "back\\slash\\", 'end\\"', "two\nlines", "carriage\r\nreturn", "\r", "\ttab ", '"', "''", "na", "# no", "é𝔸"]
+    gone = ["", "NA", "null", "-1.#IND", None]
+    rows = [(i, text, None) for i, text in enumerate(texts + gone)]
+    write_delivery(spark.createDataFrame(rows, schemas.CLAIMS), str(tmp_path / "train" / "claims.csv"))
+    found = read_split_files(spark, str(tmp_path), "train")["claims"]
+    assert sorted(map(tuple, found.collect())) == [(i, text if i < len(texts) else None, None) for i, text, _ in rows]
+    profile = {r["column_name"]: tuple(r)[3:] for r in profile_deliveries(spark, str(tmp_path)).collect()}
+    assert profile == {"member_id": (17, 0, 17), "icd_code": (17, 5, 12), "diagnosis_date": (17, 17, 0)}
+
+
+def test_delivery_without_a_declared_column_fails(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text("member_id,icd_code\n1,I10\n")
+    with pytest.raises(AnalysisException, match="diagnosis_date"):
+        read_split_files(spark, str(tmp_path), "train")
