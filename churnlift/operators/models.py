@@ -53,7 +53,7 @@ class ForestParams:
             featuresCol=FEATURES, labelCol=label, numTrees=self.num_trees, maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf, featureSubsetStrategy=self.max_features,
             seed=self.seed, maxBins=self.max_bins,
-            maxMemoryInMB=self.memory_mb)
+            maxMemoryInMB=self.memory_mb, cacheNodeIds=True)
         if self.class_weight in ("balanced", "balanced_subsample"):
             rf = rf.setWeightCol(WEIGHT)
         return rf

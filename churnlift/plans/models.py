@@ -85,8 +85,11 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_diagnostic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out AUC of the default forest on labelled test members."""
     features, _, model = fit_default_forest(spark, data_dir, "churn_diagnostic_auc")
-    scored = model.scores(test_rows(features).where(F.col("churn").isNotNull()), keep=("member_id", "churn"))
-    return metrics.roc_auc(scored, "probability", "churn").select(
+    # The area takes several passes; written scores keep the forest out of them.
+    path = join_path(job_folder(spark, "churn_diagnostic_auc", data_dir), "scores")
+    model.scores(test_rows(features).where(F.col("churn").isNotNull()), keep=("member_id", "churn")).write.mode(
+        "overwrite").parquet(path)
+    return metrics.roc_auc(spark.read.parquet(path), "probability", "churn").select(
         (F.col("positives") + F.col("negatives")).alias("test_rows"), "auc")
 
 

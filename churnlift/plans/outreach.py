@@ -76,7 +76,9 @@ def uplift_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("arm", F.lit("control"))
     treated = learner.treated.scores(test.where(F.col("outreach") == 1), keep=("member_id", "churn")) \
         .withColumn("arm", F.lit("treated"))
-    audit = metrics.arm_audit(control.unionByName(treated), "probability", "churn", "arm")
+    # The audit takes several passes; written scores keep the forests out of them.
+    control.unionByName(treated).write.mode("overwrite").parquet(join_path(folder, "arm_scores"))
+    audit = metrics.arm_audit(spark.read.parquet(join_path(folder, "arm_scores")), "probability", "churn", "arm")
     audit.write.mode("overwrite").parquet(join_path(folder, "arm_audit"))
     targeting.uplift_histogram(uplift).write.mode("overwrite").parquet(join_path(folder, "uplift_histogram"))
     targeting.uplift_segments(uplift).write.mode("overwrite").parquet(join_path(folder, "uplift_segments"))
