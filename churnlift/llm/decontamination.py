@@ -29,6 +29,8 @@ OVERLAP = 0.5
 # Blocks of items that have a bound of their own.
 BLOCKS = 64
 # Items of up to so many words are searched in passages of one length.
+# An item with fewer words says too little to be found inside a text; it must be the whole text.
+TELLING_WORDS = 5
 LEAST_WIDTH = 16
 # Items per search.  A larger benchmark is searched in several passes over the documents.
 MAX_ITEMS = 10_000
@@ -77,6 +79,7 @@ class BandIndex:
         self.ids = np.array([i for i, _ in items], np.int64)
         self.parts = [[(size := min(3, len(part)), _runs(part, size)) for part in question_and_answer(text)]
                       for _, text in items]
+        self.short = {n: sequence for n, (_, text) in enumerate(items) if len(sequence := words(text)) < TELLING_WORDS}
         counts = [Counter(words(text)) for _, text in items]
         self.terms = {t: n for n, t in enumerate(sorted(set().union(*counts)))}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
@@ -132,6 +135,8 @@ class BandIndex:
                 for length, _ in self.parts[item]:
                     if length not in runs:
                         runs[length] = _runs(sequence[start:start + size], length)
+                if item in self.short and self.short[item] != sequence:
+                    continue
                 overlap = min(len(part & runs[length]) / len(part) for length, part in self.parts[item])
                 if overlap >= OVERLAP and (item not in best or score > best[item]["score"]):
                     best[item] = {"item_id": int(self.ids[item]), "first_word": start, "score": score,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,15 +46,23 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
+# Open elements that end where one of these starts.
+CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+          "tr": {"td", "th", "tr"}}
+# Containers nested deeper than this count as part of the one around them.
+MAX_DEPTH = 64
 
 
-def _component(tag: str, attrs: str) -> tuple[str, set[str]]:
-    """The element's part of a path, and the words in its attributes that promise no article text."""
+def _component(tag: str, attrs: str, in_article: bool) -> tuple[str, set[str]]:
+    """The element's part of a path, and the words in its attributes that promise no article text.
+
+    Inside an article only whole names count: there, a page-header is a title.
+    """
     classes, words = [], set()
     if "=" in attrs:
         for name, *values in _NAMES.findall(attrs):
             found = _WORD.findall("".join(values).lower())
-            words.update(found)
+            words.update("".join(values).lower().split() if in_article else found)
             if name.lower() == "class":
                 classes = found
     return ".".join([tag, *classes]), set() if tag in WHOLE else words & SKIPPED_WORDS
@@ -86,6 +94,8 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
     # The page and its containers with a skipped word in their names; they are judged at the end.
     held, outer, comments = [0], [0], [False]
     inside: list[int] = []
+    open_tags: Counter = Counter()
+    muted: list[tuple[str, int]] = []   # open inline elements without article text, and the stack's height at their start
     parts: list[str] = []
     linked = links = at = 0
 
@@ -100,7 +110,7 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
 
     for m in [*_MARKUP.finditer(page), None]:
         text = page[at:m.start() if m else len(page)]
-        if text and stack[-1][2] >= 0:
+        if text and stack[-1][2] >= 0 and not muted:
             parts.append(text)
             linked += len(text) if links else 0
         if m is None:
@@ -115,29 +125,40 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             parts.append(" ")
         if tag in VOID and tag != "hr":
             continue
-        component, suspicious = _component(tag, "" if m["end"] else m["attrs"])
-        if tag in INLINE and not suspicious:
-            if m["end"] and stack[-1][0] == tag:
-                stack.pop()          # an inline element that was opened as skipped
+        in_article = bool(open_tags["article"] or open_tags["main"])
+        component, suspicious = _component(tag, "" if m["end"] else m["attrs"], in_article)
+        if tag in INLINE:
+            # Such an advert leaves the block around it in one piece.
+            if m["end"]:
+                if muted and muted[-1][0] == tag:
+                    muted.pop()
+            elif (muted or suspicious) and not m["attrs"].endswith("/"):
+                muted.append((tag, len(stack)))
             continue
         flush()
         links = 0
         if m["end"]:
-            open_tags = [entry[0] for entry in stack]
-            if tag in open_tags[1:]:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
+            while open_tags[tag]:
+                closed = stack.pop()[0]
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
+            while muted and muted[-1][1] > len(stack):
+                muted.pop()
         elif tag != "hr" and not m["attrs"].endswith("/"):
-            if tag in ("p", "li") and stack[-1][0] == tag:
-                stack.pop()
+            while stack[-1][0] in CLOSES.get(tag, ()):
+                open_tags[stack.pop()[0]] -= 1
             _, path, suspect = stack[-1]
-            if tag in SKIPPED_TAGS:
+            if tag in SKIPPED_TAGS or muted:
                 suspect = -1
             elif suspicious and suspect >= 0:
                 outer.append(suspect)
                 held.append(0)
                 comments.append(not COMMENT_WORDS.isdisjoint(suspicious))
                 suspect = len(held) - 1
-            stack.append((tag, f"{path}/{component}" if tag in CONTAINERS else path, suspect))
+            deeper = tag in CONTAINERS and path.count("/") < MAX_DEPTH
+            stack.append((tag, f"{path}/{component}" if deeper else path, suspect))
+            open_tags[tag] += 1
     flush()
     kept = _wrappers(held, outer, comments)
     return [block for block, suspect in zip(found, inside) if kept[suspect]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -280,3 +281,29 @@ def test_jobs_run_on_the_small_tables(spark, tiny_dir):
     result = run(spark, tiny_dir)
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.count() > 0
     assert result.agg(F.min("n_tokens")).first()[0] > 0 and os.path.isdir(tiny_dir)
+
+
+def test_items_of_few_words_match_whole_texts_only(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "New York")], "item_id bigint, text string")
+    rows = [(1, "yes!"), (2, "Yes, we went to New York"), (3, "new york")]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {(1, 1), (3, 2)}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>Read <span class='ad'>Buy <span>now</span></span>this.</p></article>", "Read this."),
+    ("<article><p>Read <span class='ad'>Buy now</p><p>this.</article>", "Read\n\nthis."),
+    ("<article><h1 class='page-header'>Title</h1><section id='related-work'>Others did it.</section></article>",
+     "Title\n\nOthers did it."),
+    ("<main><table><tr><td>a<td>b<tr><td>c</table><p>End</main>", "a\n\nb\n\nc\n\nEnd")])
+def test_adverts_go_and_the_rest_of_the_article_stays(page, text):
+    assert webpages.extract(page.encode(), []) == text
+
+
+@pytest.mark.parametrize("tag", ["td", "div", "span", "b class=ad"])
+def test_pages_of_unclosed_elements_need_little_memory(tag):
+    tracemalloc.start()
+    found = webpages.blocks(f"<{tag}>x" * 100_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == {"td": 100_000, "div": 100_000, "span": 1}.get(tag, 0) and peak < 1e8
