@@ -3,10 +3,16 @@
 Each stage takes (spark, docs, folder) and returns the documents it keeps; the last one
 returns their token ids.  ``run`` writes every stage's result and reads it back, so a
 lost executor costs at most one stage's work.
+
+Every row is judged on its own: rows with a missing or repeated doc_id neither vanish nor
+decide over others, documents may have further columns of any name, and an empty table
+stays empty.  Null and empty texts fail the quality rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +20,38 @@ from churnlift.llm import decontamination, jaccard, pieces, pii, quality
 from churnlift.llm.common import read, staged
 
 
+def select_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
+    """The rows whose doc_id choose returns (or does not, with left_anti), after numbering them anew.
+
+    Numbers follow the position of a row in its file, so both sides of the join see the same ones.
+    """
+    row = "_".join(["row", *docs.columns])      # a name that no column has
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    chosen = choose(numbered.withColumn("doc_id", F.col(f"`{row}`"))).select(F.col("doc_id").alias(row)).distinct()
+    return numbered.join(chosen, row, how).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    report = quality.quality_report(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(report, "doc_id", "left_semi")
+    return select_rows(docs, lambda rows: quality.quality_report(rows).filter("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    first = jaccard.link_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps one document, the first, of every group of near copies; equal rows are copies too."""
+    return select_rows(docs, lambda rows: jaccard.link_documents(rows).filter("doc_id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    benchmark = read(spark, folder, "benchmark")
+    return select_rows(docs, lambda rows: decontamination.find_leaks(rows, benchmark), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data by its kind in angle brackets."""
-    masked = pii.find_pii(docs).withColumn("text", pii.mask())
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Replaces personal data by its kind in angle brackets, and counts the characters anew."""
+    found = pii.find_pii(docs.select(F.struct("*").alias("document"), "text")).withColumn("text", pii.mask())
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return found.select(*[new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
