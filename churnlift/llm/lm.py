@@ -1,11 +1,12 @@
 """Language-model scores of texts: exact corpus counts and a small log-bilinear model.
 
-Spark counts every training token.  The most frequent words are classes of their own, all
-others share one class.  A log-bilinear model predicts a token's class from the two classes
-before it; it is trained in numpy by noise-contrastive estimation on the counts of all
-class triples.  There are few contexts, so one batched matrix product normalises them
-all, and scoring a token is a lookup.  Words of the shared class get their share of the
-class from the corpus counts, so probabilities still add up to one over all words.
+Spark counts every training token.  Every word belongs to a class of words that stand in
+similar surroundings; rare words go by their last letters.  The classes are learned from
+all neighbouring words of the corpus.  A log-bilinear model predicts a token's class from the
+classes of the two before it; it is trained in numpy by noise-contrastive estimation on the
+counts of all class triples.  There are few contexts, so one batched matrix product normalises
+them all, and scoring a token is a lookup.  Within its class a word has its share of the
+corpus counts, so probabilities still add up to one over all words.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 
 from churnlift.llm.common import per_text, staged, text_bytes
 
-# Classes of the neural model: the shared class 0 and the most frequent tokens.
-CLASSES = 64
+# Classes of the neural model.  Class 0 is the end of a text, and the next ones hold one frequent word each.
+CLASSES = 96
+OWN_CLASSES = 48
+# Neighbours of a word are added up as random vectors of this width, one sum for each side.
+SIDE = 24
 WIDTH = 16
 NOISE = 10
 STEPS = 4000
@@ -33,9 +37,8 @@ FREQUENT_SHARE = 1 / 65_536
 END = b""
 
 _TEXT = pa.struct([
-    ("text_id", pa.int64()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("n_shared", pa.int64()),
-    ("frequent_log", pa.float64()), ("class_log", pa.float64()), ("neural", pa.float64()),
-    ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
+    ("text_id", pa.int64()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("frequent_log", pa.float64()),
+    ("neural", pa.float64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
 
 
 def tokens(data: bytes) -> list[bytes]:
@@ -52,21 +55,77 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["word", "n"])
 
 
-def _count_triples(classes: dict[bytes, int]):
+class Words:
+    """Numbers frequent words, and all others by their last two bytes."""
+
+    def __init__(self, frequent: list[bytes], endings: list[bytes]):
+        self.size = len(frequent) + len(endings) + 1
+        self.frequent = {word: i for i, word in enumerate(frequent)}
+        self.endings = {ending: i for i, ending in enumerate(endings, start=len(frequent))}
+
+    def places(self, sequence: list[bytes]) -> np.ndarray:
+        """The number of every token; words with an unknown ending get the last one."""
+        frequent, endings, other = self.frequent, self.endings, self.size - 1
+        return np.array([frequent[w] if w in frequent else endings.get(w[-2:], other) for w in sequence])
+
+
+def _surroundings(words: Words):
+    """Sums of random vectors that stand for the words before and after each word."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signs = np.random.default_rng(1).choice([-1.0, 1.0], (words.size, SIDE))
+        sums = np.zeros((2 * SIDE, words.size))
+        for batch in batches:
+            at = words.places([word for data in batch.column(0).to_pylist() for word in tokens(data)])
+            for side, (own, other) in enumerate(((at[1:], at[:-1]), (at[:-1], at[1:]))):
+                for i in range(SIDE):
+                    sums[side * SIDE + i] += np.bincount(own, signs[other, i], words.size)
+        yield pa.record_batch([pa.array(range(2 * SIDE), pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))],
+                              names=["side", "sums"])
+    return add_up
+
+
+def _add_sums(table: pa.Table) -> pa.Table:
+    return pa.table({"side": table["side"][:1], "sums": pa.array([np.sum([row.values.to_numpy() for row in table["sums"]], axis=0)],
+                                                                 pa.list_(pa.float64()))})
+
+
+def word_classes(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A class for every word from the sums of its neighbours, by weighted k-means.
+
+    The first words keep classes of their own.
+    """
+    vectors = sums / np.sqrt(counts + 1.0)[:, None] / np.sqrt(counts + 100.0)[:, None]
+    vectors -= np.average(vectors, axis=0, weights=counts + 1e-9)
+    own = min(OWN_CLASSES, len(counts))
+    classes = np.minimum(np.arange(len(counts)), own)
+    rest = np.arange(own, len(counts))
+    if len(rest):
+        weights = counts[rest] + 1e-9
+        centres = vectors[rest[np.argsort(-weights, kind="stable")[:CLASSES - own]]]
+        for _ in range(20):
+            nearest = np.argmin((centres ** 2).sum(axis=1) - 2 * vectors[rest] @ centres.T, axis=1)
+            totals = np.bincount(nearest, weights, len(centres))
+            for i in range(vectors.shape[1]):
+                moved = np.bincount(nearest, weights * vectors[rest, i], len(centres))
+                centres[:, i] = np.where(totals > 0, moved / np.maximum(totals, 1e-12), centres[:, i])
+        classes[rest] = own + nearest
+    return classes
+
+
+def _count_triples(words: Words, classes: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(CLASSES ** 3, np.int64)
         for batch in batches:
             for data in batch.column(0).to_pylist():
-                classes_of = np.array([classes.get(word, 0) for word in tokens(data)])
-                np.add.at(totals, triples(classes_of, classes[END]), 1)
+                np.add.at(totals, triples(classes[words.places(tokens(data))]), 1)
         used = np.flatnonzero(totals)
         yield pa.record_batch([pa.array(used), pa.array(totals[used])], names=["triple", "n"])
     return count
 
 
-def triples(classes: np.ndarray, end: int) -> np.ndarray:
+def triples(classes: np.ndarray) -> np.ndarray:
     """Each token's class with the two before it as one number; texts start after an end mark."""
-    padded = np.concatenate([[end, end], classes])
+    padded = np.concatenate([[0, 0], classes])
     return (padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + classes
 
 
@@ -113,50 +172,58 @@ def train(triple: np.ndarray, counts: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 class LanguageModel(NamedTuple):
-    """Corpus counts as a table, their totals, the frequent words, and the class model."""
+    """Corpus counts as a table, their totals, and what every task needs of frequent words and classes."""
     counts: DataFrame
     n_tokens: int
     n_words: int
-    shared_tokens: int
-    frequent: dict[bytes, tuple[int, int]]   # class and count
+    words: Words
+    frequent: np.ndarray    # counts of frequent words
+    classes: np.ndarray
+    shares: np.ndarray      # log10 of what a word's count is divided by within its class
     log_prob: np.ndarray
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Counts all tokens of all texts and trains the class model on all their class triples."""
+    """Counts all tokens of all texts, and learns word classes and their model from all neighbours."""
     texts = docs.select(text_bytes().alias("text"))
     counts = staged(texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
                     "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.filter(F.col("n") >= total * FREQUENT_SHARE).collect()
-    ranked = sorted(((bytes(r["word"]), r["n"]) for r in rows), key=lambda x: (x[0] != END, -x[1], x[0]))
-    frequent = {word: (i + 1 if i + 1 < CLASSES else 0, n) for i, (word, n) in enumerate(ranked)}
-    frequent.setdefault(END, (1, 0))
-    classes = {word: c for word, (c, _) in frequent.items() if c}
-    found = (texts.mapInArrow(_count_triples(classes), "triple bigint, n bigint")
+    often = F.col("n") >= total * FREQUENT_SHARE
+    rows = counts.filter(often).collect()
+    ranked = sorted(((bytes(r["word"]), r["n"]) for r in rows if r["word"]), key=lambda x: (-x[1], x[0]))
+    ends = sum(r["n"] for r in rows if not r["word"])
+    # Two bytes, so there are at most 65,536 endings.
+    ending = F.expr("substring(word, greatest(1, length(word) - 1), 2)")
+    endings = sorted(map(tuple, counts.filter(~often & (F.length("word") > 0)).groupBy(ending.alias("ending")).agg(
+        F.sum("n"), F.count("*")).collect()))
+    words = Words([END, *(word for word, _ in ranked)], [bytes(e) for e, _, _ in endings])
+    n = np.array([ends, *(n for _, n in ranked), *(n for _, n, _ in endings), 0], float)
+    kinds = np.array([1] * (len(ranked) + 1) + [k for _, _, k in endings] + [0])
+    sums = (texts.mapInArrow(_surroundings(words), "side int, sums array<double>").groupBy("side")
+            .applyInArrow(_add_sums, "side int, sums array<double>").orderBy("side").toArrow()["sums"])
+    found = np.array([row.values.to_numpy() for row in sums]).T if len(sums) else np.zeros((words.size, 2 * SIDE))
+    classes = word_classes(found, n)
+    found = (texts.mapInArrow(_count_triples(words, classes), "triple bigint, n bigint")
              .groupBy("triple").agg(F.sum("n").alias("n")).orderBy("triple").toArrow())
     log_prob = train(found["triple"].to_numpy(), found["n"].to_numpy())
-    return LanguageModel(counts, total, distinct, total - sum(n for c, n in frequent.values() if c), frequent, log_prob)
+    shares = np.log10(np.bincount(classes, n, CLASSES) + 0.5 * (np.bincount(classes, kinds, CLASSES) + 1))
+    return LanguageModel(counts, total, distinct, words, n[:len(ranked) + 1], classes, shares, log_prob)
 
 
-def _reader(frequent: dict[bytes, tuple[int, int]], log_prob: np.ndarray):
-    """A function that sums what a text's frequent tokens contribute and lists the others."""
-    place = {word: i for i, word in enumerate(frequent)}
-    known_class = np.array([c for c, _ in frequent.values()] + [0])
-    logs = np.log10(np.array([n for _, n in frequent.values()] + [0.5]) + 0.5)   # the last entry adds 0
-    flat, end = log_prob.ravel(), frequent[END][0]
+def _reader(words: Words, frequent: np.ndarray, classes: np.ndarray, shares: np.ndarray, log_prob: np.ndarray):
+    """A function that sums what a text's frequent words and all classes contribute, and lists the other words."""
+    logs = np.concatenate([np.log10(frequent + 0.5), np.zeros(words.size - len(frequent))])
+    flat = (log_prob - shares).ravel()
 
     def read(data: bytes) -> dict:
-        words = tokens(data)
-        at = np.array([place.get(w, -1) for w in words])
-        classes = known_class[at]
-        value = logs[at]
-        return {"text_id": xxhash.xxh3_64_intdigest(data) - (1 << 63), "n_tokens": len(words),
-                "n_frequent": int((at >= 0).sum()), "n_shared": int((classes == 0).sum()),
-                "frequent_log": float(value.sum()), "class_log": float(value[classes > 0].sum()),
-                "neural": float(flat[triples(classes, end)].sum()),
-                "rare": [{"word": w, "n": n} for w, n in Counter(
-                    words[i] for i in np.flatnonzero(at < 0)).items()]}
+        sequence = tokens(data)
+        at = words.places(sequence)
+        rare = np.flatnonzero(at >= len(frequent))
+        return {"text_id": xxhash.xxh3_64_intdigest(data) - (1 << 63), "n_tokens": len(sequence),
+                "n_frequent": len(sequence) - len(rare), "frequent_log": float(logs[at].sum()),
+                "neural": float(flat[triples(classes[at])].sum()),
+                "rare": [{"word": w, "n": n} for w, n in Counter([sequence[i] for i in rare.tolist()]).items()]}
     return read
 
 
@@ -168,7 +235,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     their counts by a join, so no task needs the whole vocabulary; copies of a text share
     the result, and repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.log_prob))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.words, model.frequent, model.classes, model.shares, model.log_prob))
     reader: list = []
 
     def read(data: bytes) -> dict:
@@ -190,10 +258,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     logs = F.col("frequent_log") + own("rare_log")
     base = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
-    inside = float(np.log10(max(model.shared_tokens, 0) + 0.5 * (max(model.n_words - CLASSES + 1, 0) + 1)))
     known = F.col("n_frequent") + F.round(own("rare_known")).cast("bigint")
     if not model.n_tokens:
         known = F.lit(0).cast("bigint")
     return texts.drop("rare").join(sums, "text_id").select(
         "doc_id", "n_tokens", known.alias("n_known"), (logs - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("neural") + logs - F.col("class_log") - F.col("n_shared") * inside).alias("score"))
+        (F.col("neural") + logs).alias("score"))

@@ -191,6 +191,12 @@ def test_word_scores_equal_plain_sums(spark, odd, none):
             assert found[i]["base_score"] == pytest.approx(sum(math.log10(counts[w] + 0.5) - scale for w in words))
             assert found[i]["n_known"] == sum(counts[w] > 0 for w in words)
     assert (10 ** model.log_prob).sum(axis=1) == pytest.approx(1)
+    # Over all known words and one unknown word of every class, the probabilities after any context add up to one.
+    shares = Counter()
+    for word, n in counts.items():
+        shares[int(model.classes[model.words.places([word])[0]])] += n + 0.5
+    for c, total in shares.items():
+        assert (total + 0.5) / 10 ** model.shares[c] == pytest.approx(1)
     assert lm.score_texts(odd, lm.fit(none)).count() == len(ODD)
 
 
@@ -307,3 +313,13 @@ def test_pages_of_unclosed_elements_need_little_memory(tag):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == {"td": 100_000, "div": 100_000, "span": 1}.get(tag, 0) and peak < 1e8
+
+
+def test_word_order_makes_held_out_texts_likelier(spark):
+    rng = np.random.default_rng(3)
+    kinds = [[f"{start}{i}" for i in range(300)] for start in ("noun", "verb", "name")]
+    rows = [(i, " ".join(str(rng.choice(kinds[j % 3])) for j in range(60))) for i in range(600)]
+    docs = documents(spark, rows)
+    found = lm.score_texts(docs.filter("doc_id >= 500"), lm.fit(docs.filter("doc_id < 500"))).agg(
+        F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (found[0] - found[1]) / found[2] > 0.2      # 0.477, log10(3), at most
