@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that tell toxic examples from others.  An
-inverted index keeps, per term and block of examples, the largest weight in the block.
-These maxima bound the cosine of any example in a block, so the exact nearest
-examples are found after scoring only a few blocks.
+Texts become TF-IDF vectors over all their words; a word weighs more, the better it tells
+toxic examples from others.  An inverted index keeps, for every word and block of
+examples, the largest weight in the block.  These maxima bound the cosine of any example in
+a block, so the exact nearest examples are found after scoring only some of the blocks.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from churnlift.llm.common import per_text, staged
 
 # About how many labelled texts are kept as examples.
 MAX_EXAMPLES = 10_000
-# At most this many terms, each with at least this chi-squared statistic against the labels.
-MAX_TERMS = 512
-MIN_CHI_SQUARED = 30.0
 NEIGHBOURS = 25
 BLOCK = 64
-# Weight of the share of toxic texts among examples without any term, added to each vote.
+# Blocks that are scored first, to learn how near the nearest examples are.
+FIRST_BLOCKS = 4
+# Weight of the score of texts without known words, added to each vote.
 PRIOR_WEIGHT = 1.0
 
 _WORDS = pa.list_(pa.string())
+_VECTOR = pa.struct([("terms", pa.list_(pa.int64())), ("values", pa.list_(pa.float64()))])
 _RESULT = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct([
     ("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])))])
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -42,50 +42,73 @@ def _distinct_words(data: bytes) -> list[str]:
     return [w.decode("utf-8", "replace") for w in set(words(data))]
 
 
+def vector(data: bytes, weights: dict[bytes, tuple[int, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the known words in a text, and their weights (1 + log tf) * weight."""
+    counts = Counter(w for w in words(data) if w in weights)
+    terms = np.array([weights[w][0] for w in counts], np.int64)
+    return terms, (1 + np.log(np.array(list(counts.values()), float))) * np.array([weights[w][1] for w in counts])
+
+
+def _unit(values: np.ndarray) -> np.ndarray:
+    return values / np.sqrt((values ** 2).sum()) if len(values) else values
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class ExampleIndex:
-    """Labelled TF-IDF vectors with block maxima, and exact nearest-neighbour votes over them."""
-
-    def __init__(self, idf: dict[bytes, float], ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray):
-        self.idf = idf
-        self.place = {term: i for i, term in enumerate(idf)}
-        plain = ~vectors.any(axis=1)
-        self.prior = float((toxic[plain].sum() + 0.5 * toxic.mean()) / (plain.sum() + 0.5)) if len(ids) else 0.0
-        order = np.lexsort((ids[~plain], vectors[~plain].argmax(axis=1)))
-        self.ids, self.toxic = ids[~plain][order], toxic[~plain][order]
-        self.postings = np.ascontiguousarray(vectors[~plain][order].T)
-        starts = np.arange(0, len(self.ids), BLOCK)
-        self.block_max = np.maximum.reduceat(self.postings, starts, axis=1) if len(starts) else None
-
-    @staticmethod
-    def vector(data: bytes, idf: dict[bytes, float]) -> dict[bytes, float]:
-        """Unit-length weights (1 + log tf) * idf of the known terms in a text."""
-        counts = Counter(w for w in words(data) if w in idf)
-        weights = {t: (1 + np.log(n)) * idf[t] for t, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
-
-    def nearest(self, vector: dict[bytes, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """Posting lists of labelled TF-IDF vectors with block maxima, and exact nearest-neighbour votes over them."""
+
+    def __init__(self, weights: dict[bytes, tuple[int, float]], ids: np.ndarray, toxic: np.ndarray,
+                 vectors: list[tuple[np.ndarray, np.ndarray]]):
+        self.weights = weights
+        # A text that tells nothing is like the half of all examples that tell least.
+        quiet = np.argsort([(values ** 2).sum() for _, values in vectors], kind="stable")[:(len(ids) + 1) // 2]
+        self.prior = float((toxic[quiet].sum() + 0.5 * toxic.mean()) / (len(quiet) + 0.5)) if len(ids) else 0.0
+        # Examples with the same heaviest word are neighbours, so that few blocks matter to a text.
+        heaviest = np.array([terms[np.argmax(values)] if len(terms) else -1 for terms, values in vectors], np.int64)
+        order = np.lexsort((ids, heaviest))
+        self.ids, self.toxic = ids[order], toxic[order]
+        vectors = [vectors[i] for i in order]
+        examples = np.repeat(np.arange(len(ids)), [len(terms) for terms, _ in vectors])
+        terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
+        values = np.concatenate([np.empty(0), *(_unit(values) for _, values in vectors)])
+        order = np.lexsort((examples, terms))
+        self.examples, self.values = examples[order], values[order]
+        # One part of a posting list for every word and block that has any.
+        part = terms[order] * (len(ids) // BLOCK + 1) + self.examples // BLOCK
+        self.starts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        self.blocks = self.examples[self.starts[:-1]] // BLOCK
+        self.maxima = np.maximum.reduceat(self.values, self.starts[:-1]) if len(part) else self.values
+        self.lists = np.searchsorted(terms[order][self.starts[:-1]], np.arange(len(weights) + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples; equal cosines go to the smaller id."""
-        if not vector or self.block_max is None:
-            return np.empty(0, np.int64), np.empty(0)
-        terms = np.array([self.place[t] for t in vector])
-        weights = np.array(list(vector.values()))
-        bounds = weights @ self.block_max[terms]
+        weights = _unit(weights)
+        first, last = self.lists[terms], self.lists[terms + 1]
+        parts, own = _ranges(first, last), np.repeat(weights, last - first)
+        bounds = np.bincount(self.blocks[parts], own * self.maxima[parts], len(self.ids) // BLOCK + 1)
         at, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            part = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = weights @ self.postings[terms, part]
-            at = np.concatenate([at, np.arange(part.start, part.start + len(found))])
-            cosines = np.concatenate([cosines, found])
+        chosen = np.zeros(len(bounds), bool)
+        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        for _ in range(2):
+            inside = chosen[self.blocks[parts]]
+            starts, ends = self.starts[parts[inside]], self.starts[parts[inside] + 1]
+            postings = _ranges(starts, ends)
+            found = np.bincount(self.examples[postings], np.repeat(own[inside], ends - starts) * self.values[postings])
+            hits = np.flatnonzero(found > 0)
+            at, cosines = np.concatenate([at, hits]), np.concatenate([cosines, found[hits]])
             best = np.lexsort((self.ids[at], -cosines.round(9)))[:k]
-            best = best[cosines[best] > 0]
             at, cosines = at[best], cosines[best]
+            # The other blocks that may hold one as near as the last of these.
+            chosen = ~chosen & (bounds > 0) & (bounds >= (cosines[-1] - 1e-8 if len(at) == k else 0))
         return at, cosines
 
     def score(self, data: bytes) -> dict:
-        at, cosines = self.nearest(self.vector(data, self.idf))
+        at, cosines = self.nearest(*vector(data, self.weights))
         votes = float(cosines @ self.toxic[at]) if len(at) else 0.0
         evidence = [{"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
                     for i, c in zip(at[:5], cosines)]
@@ -104,33 +127,34 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     picked = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = staged(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "examples")
     size, positive = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    a, b = F.col("hits"), F.col("df") - F.col("hits")   # toxic and other texts with the term
+    a, b = F.col("hits"), F.col("df") - F.col("hits")   # toxic and other texts with the word
     c, d = positive - a, size - positive - b            # and without it
+    # The squared correlation of a word with the label.
+    telling = F.coalesce(F.try_divide((a * d - b * c).cast("double") ** 2,
+                                      (a + b).cast("double") * (c + d) * (a + c) * (b + d)), F.lit(0.0))
     terms = (sample.select("toxic", F.explode(per_text(_distinct_words, _WORDS)).alias("term"))
              .groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("hits"))
-             .withColumn("chi", F.try_divide(size * (a * d - b * c) ** 2, (a + b) * (c + d) * (a + c) * (b + d)))
-             .filter(F.col("chi") >= MIN_CHI_SQUARED).orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect())
-    idf = {row["term"].encode(): float(np.log((1 + size) / (1 + row["df"])) + 1) for row in terms}
-    place = {term: i for i, term in enumerate(idf)}
-    pairs = pa.list_(pa.struct([("term", pa.int32()), ("weight", pa.float64())]))
+             .select("term", (telling * (F.log((1 + size) / (1 + F.col("df"))) + 1)).alias("weight"))
+             .filter("weight > 0").toArrow())
+    weights = {term.encode(): (i, weight) for i, (term, weight) in enumerate(
+        zip(terms["term"].to_pylist(), terms["weight"].to_pylist()))}
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def sparse(data: bytes) -> list[dict]:
-        return [{"term": place[t], "weight": w} for t, w in ExampleIndex.vector(data, idf).items()]
+    def sparse(data: bytes) -> dict:
+        found, values = vector(data, shared.value)
+        return {"terms": found, "values": values}
 
-    rows = sample.select("doc_id", "toxic", per_text(sparse, pairs).alias("v")).orderBy("doc_id").collect()
-    vectors = np.zeros((len(rows), max(1, len(idf))))
-    for i, row in enumerate(rows):
-        for term, weight in row["v"]:
-            vectors[i, term] = weight
-    return ExampleIndex(idf, np.array([r["doc_id"] for r in rows], np.int64),
-                        np.array([r["toxic"] for r in rows], np.int64), vectors)
+    rows = sample.select("doc_id", "toxic", per_text(sparse, _VECTOR).alias("v")).toArrow()
+    return ExampleIndex(weights, rows["doc_id"].to_numpy().astype(np.int64), rows["toxic"].to_numpy().astype(np.int64),
+                        [(np.array(v["terms"], np.int64), np.array(v["values"])) for v in rows["v"].to_pylist()])
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """doc_id, a toxicity score from 0 to 1, and the nearest examples behind it.
 
     The score is the cosine-weighted share of toxic examples among the nearest.  Texts
-    without any telling term, null and empty ones included, get the share of toxic texts
-    among examples that have none either.
+    without any known word, null and empty ones included, get the share of toxic texts
+    among the half of the examples whose words tell least.
     """
-    return docs.select("doc_id", per_text(index.score, _RESULT).alias("s")).select("doc_id", "s.*")
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return docs.select("doc_id", per_text(lambda text: shared.value.score(text), _RESULT).alias("s")).select("doc_id", "s.*")

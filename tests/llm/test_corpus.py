@@ -153,11 +153,6 @@ def test_toxic_examples_decide_the_score(spark, odd, none):
     index = toxicity.fit_examples(documents(spark, rows), labels)
     found = by_id(toxicity.score_toxicity(documents(spark, [(1, "you rotten fool"), (2, "plain words"), (3, None)]), index))
     assert found[1]["score"] > 0.9 and found[2]["score"] < 0.2 and found[3]["score"] < 0.2 and found[1]["evidence"]
-    vector = index.vector(b"rotten", index.idf)
-    at, cosines = index.nearest(vector, k=9)
-    plain = sorted((-round(float(sum(w * index.postings[index.place[t], i] for t, w in vector.items())), 9), index.ids[i])
-                   for i in range(len(index.ids)))[:9]
-    assert [(-round(float(c), 9), index.ids[i]) for i, c in zip(at, cosines)] == plain
     assert toxicity.score_toxicity(odd, toxicity.fit_examples(none, labels)).count() == len(ODD)
 
 
@@ -323,3 +318,19 @@ def test_word_order_makes_held_out_texts_likelier(spark):
     found = lm.score_texts(docs.filter("doc_id >= 500"), lm.fit(docs.filter("doc_id < 500"))).agg(
         F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert (found[0] - found[1]) / found[2] > 0.2      # 0.477, log10(3), at most
+
+
+def test_nearest_examples_equal_a_full_comparison_over_many_blocks():
+    rng = np.random.default_rng(8)
+    weights = {f"w{i}".encode(): (i, w) for i, w in enumerate(rng.random(400) ** 4 + 0.01)}
+    texts = [" ".join(f"w{int(400 * rng.random() ** 3)}" for _ in range(rng.integers(0, 40))).encode() for _ in range(3000)]
+    vectors = [toxicity.vector(text, weights) for text in texts]
+    ids = rng.permutation(3000)
+    index = toxicity.ExampleIndex(weights, ids, ids % 2, vectors)
+    dense = np.zeros((3000, 400))
+    for row, (terms, values) in zip(dense, vectors):
+        row[terms] = values / max(1e-12, np.sqrt((values ** 2).sum()))
+    for i in range(0, 3000, 20):
+        cosines = (dense @ dense[i]).round(9)
+        expected = [ids[j] for j in np.lexsort((ids, -cosines))[:25] if cosines[j] > 0]
+        assert list(index.ids[index.nearest(*vectors[i])[0]]) == expected
