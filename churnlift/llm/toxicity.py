@@ -77,13 +77,26 @@ class ExampleIndex:
         terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
         values = np.concatenate([np.empty(0), *(_unit(values) for _, values in vectors)])
         order = np.lexsort((examples, terms))
-        self.examples, self.values = examples[order], values[order]
-        # One part of a posting list for every word and block that has any.
-        part = terms[order] * (len(ids) // BLOCK + 1) + self.examples // BLOCK
+        self.examples, self.values = examples[order].astype(np.int32), values[order]
+        self.sizes = np.bincount(terms, minlength=len(weights)).astype(np.int32)
+        self._divide()
+
+    def _divide(self) -> None:
+        """Divides every posting list into parts, one for each block of examples that it has."""
+        terms = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        part = terms * (len(self.ids) // BLOCK + 1) + self.examples // BLOCK
         self.starts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
         self.blocks = self.examples[self.starts[:-1]] // BLOCK
         self.maxima = np.maximum.reduceat(self.values, self.starts[:-1]) if len(part) else self.values
-        self.lists = np.searchsorted(terms[order][self.starts[:-1]], np.arange(len(weights) + 1))
+        self.lists = np.searchsorted(terms[self.starts[:-1]], np.arange(len(self.sizes) + 1))
+
+    def __getstate__(self) -> dict:
+        """What tasks receive; each divides the lists itself, which keeps the index small on its way."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "blocks", "maxima", "lists")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._divide()
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples; equal cosines go to the smaller id."""
@@ -145,6 +158,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         return {"terms": found, "values": values}
 
     rows = sample.select("doc_id", "toxic", per_text(sparse, _VECTOR).alias("v")).toArrow()
+    shared.destroy()
     return ExampleIndex(weights, rows["doc_id"].to_numpy().astype(np.int64), rows["toxic"].to_numpy().astype(np.int64),
                         [(np.array(v["terms"], np.int64), np.array(v["values"])) for v in rows["v"].to_pylist()])
 
