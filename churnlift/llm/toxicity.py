@@ -23,6 +23,8 @@ NEIGHBOURS = 25
 BLOCK = 64
 # Blocks that are scored first, to learn how near the nearest examples are.
 FIRST_BLOCKS = 4
+# A word is common if more than one in so many examples holds it.
+COMMON = 16
 # Weight of the score of texts without known words, added to each vote.
 PRIOR_WEIGHT = 1.0
 
@@ -89,10 +91,20 @@ class ExampleIndex:
         self.blocks = self.examples[self.starts[:-1]] // BLOCK
         self.maxima = np.maximum.reduceat(self.values, self.starts[:-1]) if len(part) else self.values
         self.lists = np.searchsorted(terms[self.starts[:-1]], np.arange(len(self.sizes) + 1))
+        # Words that many examples hold are kept as full rows too, which are faster to add up than long lists.
+        common = np.flatnonzero(self.sizes > len(self.ids) // COMMON)
+        self.row = np.full(len(self.sizes), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(self.ids)))
+        ends = np.cumsum(self.sizes, dtype=np.int64)
+        for row, term in zip(self.rows, common):
+            own = slice(ends[term] - self.sizes[term], ends[term])
+            row[self.examples[own]] = self.values[own]
+        self.home = np.arange(len(self.ids)) // BLOCK
 
     def __getstate__(self) -> dict:
         """What tasks receive; each divides the lists itself, which keeps the index small on its way."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "blocks", "maxima", "lists")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "blocks", "maxima", "lists", "row", "rows", "home")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -104,6 +116,10 @@ class ExampleIndex:
         first, last = self.lists[terms], self.lists[terms + 1]
         parts, own = _ranges(first, last), np.repeat(weights, last - first)
         bounds = np.bincount(self.blocks[parts], own * self.maxima[parts], len(self.ids) // BLOCK + 1)
+        common = self.row[terms] >= 0
+        usual = weights[common] @ self.rows[self.row[terms[common]]]
+        listed = np.repeat(~common, last - first)
+        parts, own = parts[listed], own[listed]
         at, cosines = np.empty(0, np.int64), np.empty(0)
         chosen = np.zeros(len(bounds), bool)
         chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
@@ -111,7 +127,8 @@ class ExampleIndex:
             inside = chosen[self.blocks[parts]]
             starts, ends = self.starts[parts[inside]], self.starts[parts[inside] + 1]
             postings = _ranges(starts, ends)
-            found = np.bincount(self.examples[postings], np.repeat(own[inside], ends - starts) * self.values[postings])
+            found = np.bincount(self.examples[postings], np.repeat(own[inside], ends - starts) * self.values[postings],
+                                len(self.ids)) + np.where(chosen[self.home], usual, 0)
             hits = np.flatnonzero(found > 0)
             at, cosines = np.concatenate([at, hits]), np.concatenate([cosines, found[hits]])
             best = np.lexsort((self.ids[at], -cosines.round(9)))[:k]
