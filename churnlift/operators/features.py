@@ -24,7 +24,7 @@ from churnlift.functions.time import cutoff_date, cutoff_timestamp, days_from
 from churnlift.operators.behavior import activity_block
 from churnlift.operators.claims import category_list, claim_block, flag_column
 from churnlift.operators.text import (PersonaBasis, anchor_feature_columns, anchor_table, member_page_counts,
-                                      persona_columns, text_block, top_page_vectors)
+                                      persona_columns, text_block, top_page_from_counts)
 
 LABEL_COLUMNS = ("churn", "outreach")
 
@@ -217,7 +217,7 @@ class MemberFeaturizer:
             anchors = anchor_table(tables["anchor_vectors"])
             # Top pages are aggregated over all visits first; only the per-member
             # result meets the training members.
-            train_top = top_page_vectors(tables["web_visits"], tables["page_vectors"], page_counts).join(
-                train_members, "member_id", "left_semi")
-            basis = PersonaBasis.fit(train_top, self.k)
+            counts = member_page_counts(tables["web_visits"]) if page_counts is None else page_counts
+            train_top = top_page_from_counts(counts).join(train_members, "member_id", "left_semi")
+            basis = PersonaBasis.fit(train_top, tables["page_vectors"], self.k)
         return MemberFeaturizerModel(categories, anchors, basis, self.cutoff, self.k, self.strict_cutoff)

@@ -138,13 +138,6 @@ def anchor_feature_columns(anchors: Sequence[str] = ANCHORS) -> list[str]:
     return [f"score_{a}_{s}" for a in anchors for s in ("mean", "max")]
 
 
-def top_page_vectors(visits: DataFrame, page_vectors: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """Each member's top page joined to its vector; members whose top page has none drop out."""
-    top = top_page_from_counts(member_page_counts(visits) if counts is None else counts)
-    vectors = unique_pages(page_vectors).select(*PAGE_KEY, "embedding")
-    return top.join(vectors, list(PAGE_KEY), "inner").select("member_id", "embedding")
-
-
 def persona_columns(k: int = PERSONA_COMPONENTS) -> list[str]:
     return [f"deep_persona_{i}" for i in range(k)]
 
@@ -152,10 +145,10 @@ def persona_columns(k: int = PERSONA_COMPONENTS) -> list[str]:
 class PersonaBasis:
     """Centred principal axes of members' top-page vectors.
 
-    Fitting runs Spark's distributed covariance (``pyspark.ml.feature.PCA``) and
-    keeps only the mean and the k axes, each signed so that its entry of largest
-    magnitude is positive.  Projection subtracts the fitted mean, which Spark's
-    own PCA transform does not do.
+    Many members share a top page, so fitting and projection work on pages: each page
+    vector is read once, weighted by its members, and members are only ever joined
+    to k numbers.  Fitting keeps the mean and the k axes, each signed so that its
+    entry of largest magnitude is positive.
     """
 
     def __init__(self, mean: list[float], axes: list[list[float]]):
@@ -163,39 +156,41 @@ class PersonaBasis:
         self.axes = axes
 
     @classmethod
-    def fit(cls, vectors: DataFrame, k: int = PERSONA_COMPONENTS) -> "PersonaBasis | None":
-        rows = vectors.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("v"))
-        # One row per member and a few passes (mean, covariance): cache the fit rows.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    def fit(cls, top_pages: DataFrame, page_vectors: DataFrame, k: int = PERSONA_COMPONENTS) -> "PersonaBasis | None":
+        """Axes for the members of ``top_pages`` whose page has a vector; None without any."""
+        members = top_pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        pages = (members.join(unique_pages(page_vectors), list(PAGE_KEY))
+                 .select("n", F.col("embedding").cast("array<double>").alias("e")).persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            first = rows.first()
-            if first is None:
+            total, mean = pages.agg(F.sum("n"), Summarizer.mean(array_to_vector("e"), F.col("n"))).first()
+            if total is None:
                 return None
-            width = len(first["v"])
-            k = min(k, width)
-            mean = [float(x) for x in rows.select(Summarizer.mean(F.col("v")).alias("m")).first()["m"]]
-            if len(rows.take(2)) < 2:      # a single member has no directions of spread
+            mean = [float(x) for x in mean]
+            if total < 2:      # a single member has no directions of spread
                 return cls(mean, [])
+            k = min(k, len(mean))
+            # PCA takes no weights: scaling a centred vector by the root of its weight and adding
+            # its mirror image gives rows of mean zero with the covariance of all members.
+            centred = F.zip_with("e", literal_vector(mean), lambda x, m: (x - m) * F.sqrt("n") * F.col("side"))
+            rows = pages.withColumn("side", F.explode(F.array(F.lit(1.0), F.lit(-1.0)))).select(
+                array_to_vector(centred).alias("v"))
             pc = PCA(k=k, inputCol="v").fit(rows).pc.toArray()
         finally:
-            rows.unpersist()
+            pages.unpersist()
         axes = []
         for i in range(k):
             axis = [float(x) for x in pc[:, i]]
-            pivot = max(range(width), key=lambda j: abs(axis[j]))
+            pivot = max(range(len(axis)), key=lambda j: abs(axis[j]))
             if axis[pivot] < 0:
                 axis = [-x for x in axis]
             axes.append(axis)
         return cls(mean, axes)
 
-    def project(self, vectors: DataFrame, k: int = PERSONA_COMPONENTS) -> DataFrame:
-        """(member_id, deep_persona_0..k-1) for each member with a vector."""
-        cols = [centred_dot(F.col("embedding"), self.mean, self.axes[i]).alias(name)
-                for i, name in enumerate(persona_columns(k)) if i < len(self.axes)]
-        out = vectors.select("member_id", *cols)
-        for i in range(len(self.axes), k):
-            out = out.withColumn(f"deep_persona_{i}", F.lit(0.0))
-        return out
+    def project(self, page_vectors: DataFrame, k: int = PERSONA_COMPONENTS) -> DataFrame:
+        """(title, description, deep_persona_0..k-1) for each page with a vector."""
+        cols = [centred_dot(F.col("embedding"), self.mean, self.axes[i]) if i < len(self.axes) else F.lit(0.0)
+                for i in range(k)]
+        return unique_pages(page_vectors).select(*PAGE_KEY, *[c.alias(n) for c, n in zip(cols, persona_columns(k))])
 
     def to_dict(self) -> dict:
         return {"mean": self.mean, "axes": self.axes}
@@ -215,7 +210,8 @@ def persona_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
         for n in names:
             out = out.withColumn(n, F.lit(0.0))
         return out
-    personas = basis.project(top_page_vectors(visits, page_vectors, counts), k)
+    top = top_page_from_counts(member_page_counts(visits) if counts is None else counts)
+    personas = top.join(basis.project(page_vectors, k), list(PAGE_KEY)).select("member_id", *names)
     return spine.join(personas, "member_id", "left").fillna(0.0, subset=names)
 
 

@@ -96,8 +96,8 @@ SELECT member_id, {_AGG_SQL} FROM e WHERE member_id IS NOT NULL AND score_risk I
 def persona_fit(spark: SparkSession, data_dir: str, counts: DataFrame | None = None):
     labels, visits, vectors = _tables(spark, data_dir, "churn_labels", "web_visits", "page_vectors")
     train = split_members(labels, "train")
-    top = text.top_page_vectors(visits, vectors, counts)
-    basis = text.PersonaBasis.fit(top.join(train, "member_id", "left_semi"))
+    top = text.top_page_from_counts(text.member_page_counts(visits) if counts is None else counts)
+    basis = text.PersonaBasis.fit(top.join(train, "member_id", "left_semi"), vectors)
     return labels, visits, vectors, basis
 
 
