@@ -27,18 +27,26 @@ def _is_dir(path: str) -> bool:
     return os.path.isdir(path[len("file:"):] if path.startswith("file:") else path)
 
 
-def _run(query) -> None:
+# Files per micro-batch: bounds a batch to about a hundred GB of parts of the usual size.
+FILES_PER_BATCH = 1000
+
+
+def _streamed(spark: SparkSession, data_dir: str, table: str, job: str, begin) -> DataFrame:
+    """Runs the stream that ``begin`` starts over a table to its end and returns the upserted rows."""
+    source, pattern = stream_source(data_dir, table)
+    folder = activity.state_folder(spark, job_folder(spark, job, data_dir), source, pattern)
+    out = join_path(folder, "output")
+    query = begin(source, out, join_path(folder, "checkpoint"), pattern)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return activity.current_rows(spark, out)
 
 
 def streaming_activity(spark: SparkSession, data_dir: str, table: str, prefix: str) -> DataFrame:
-    folder = job_folder(spark, f"streaming_{prefix}_activity", data_dir)
-    out, chk = join_path(folder, "output"), join_path(folder, "checkpoint")
-    folder_in, pattern = stream_source(data_dir, table)
-    _run(activity.stream_activity(spark, folder_in, SCHEMAS[table], prefix, out, chk, file_pattern=pattern))
-    return activity.current_rows(spark, out)
+    return _streamed(spark, data_dir, table, f"streaming_{prefix}_activity", lambda source, out, checkpoint, pattern:
+                     activity.stream_activity(spark, source, SCHEMAS[table], prefix, out, checkpoint,
+                                              files_per_trigger=FILES_PER_BATCH, file_pattern=pattern))
 
 
 def streaming_app_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +61,6 @@ def streaming_web_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim summary per member, maintained by a stream over claims."""
-    folder = job_folder(spark, "streaming_claim_summary", data_dir)
-    out, chk = join_path(folder, "output"), join_path(folder, "checkpoint")
-    folder_in, pattern = stream_source(data_dir, "claims")
-    _run(activity.stream_claims(spark, folder_in, SCHEMAS["claims"], out, chk, file_pattern=pattern))
-    return activity.current_rows(spark, out)
+    return _streamed(spark, data_dir, "claims", "streaming_claim_summary", lambda source, out, checkpoint, pattern:
+                     activity.stream_claims(spark, source, SCHEMAS["claims"], out, checkpoint,
+                                            files_per_trigger=FILES_PER_BATCH, file_pattern=pattern))

@@ -9,8 +9,12 @@ resumes from them without losing or double-counting rows.
 
 Each micro-batch emits the new totals of the members it touched.  They are
 written to ``<output>/batch_id=<n>``; a re-run of the same batch overwrites the
-same folder, so the output is exactly-once.  ``current_rows`` reads the table
-as upserted: for each member, the row of its latest batch.
+same folder, so the output is exactly-once.  Every ``COMPACT_EVERY`` batches the
+folder holds the whole table instead, so ``current_rows`` never reads more than
+that many folders; older ones are no longer needed and may be deleted.
+
+A stream reads each file once, so it can't follow a file that is replaced under
+its old name.  ``state_folder`` finds such changes and starts over in a new folder.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from churnlift.session import join_path
 from churnlift.sources.tables import is_missing_path
 
 BATCH = "batch_id"
+COMPACT_EVERY = 16
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None,
@@ -77,9 +82,16 @@ def claim_rows(state: DataFrame) -> DataFrame:
 
 
 def upsert_writer(output: str, to_rows):
-    """A foreachBatch function writing each batch's updated member rows to its own folder."""
+    """A foreachBatch function writing each batch's updated member rows to its own folder,
+    and at every ``COMPACT_EVERY``-th batch the rows of all members."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        to_rows(batch).write.mode("overwrite").parquet(join_path(output, f"{BATCH}={batch_id}"))
+        rows = updated = to_rows(batch).persist()
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            before = current_rows(batch.sparkSession, output, before=batch_id)
+            if before is not None:
+                rows = updated.unionByName(before.join(updated.select("member_id"), "member_id", "left_anti"))
+        rows.write.mode("overwrite").parquet(join_path(output, f"{BATCH}={batch_id}"))
+        updated.unpersist()
     return write
 
 
@@ -93,19 +105,54 @@ def start(state: DataFrame, to_rows, output: str, checkpoint: str, available_now
     return writer.start()
 
 
-def current_rows(spark: SparkSession, output: str, key: str = "member_id") -> DataFrame:
-    """The upserted table: each key's row from its latest batch."""
+def _read_log(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(output)
+        return spark.read.parquet(folder)
     except AnalysisException as error:
         if is_missing_path(error):
             return None
         raise
+
+
+def current_rows(spark: SparkSession, output: str, key: str = "member_id", before: int | None = None) -> DataFrame | None:
+    """The upserted table: each key's row from its latest batch (of those under ``before``, if given).
+
+    Reads the last whole table and the batches after it; None where nothing was written."""
+    log = _read_log(spark, output)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
+    last = log.agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        log = log.where(F.col(BATCH) >= last - last % COMPACT_EVERY)
     cols = [c for c in log.columns if c not in (key, BATCH)]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def state_folder(spark: SparkSession, folder: str, source: str, file_pattern: str | None = None) -> str:
+    """The folder for a stream's output and checkpoint, a new one once a file it read was replaced or deleted.
+
+    Added files go on in the same folder.  ``<folder>/files`` records path, size and time of every file
+    before the stream may read it, so a file replaced while a run is under way is found by the next run.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern or "*.parquet")
+    files = listing.load(source).select("path", "modificationTime", "length")
+    record = join_path(folder, "files")
+    seen = _read_log(spark, record)
+    attempt = 0
+    if seen is not None:
+        attempt = seen.agg(F.max("attempt")).first()[0]
+        seen = seen.where(F.col("attempt") == attempt).drop("attempt")
+        if not seen.join(files, files.columns, "left_anti").isEmpty():
+            seen, attempt = None, attempt + 1
+    added = files if seen is None else files.join(seen, files.columns, "left_anti")
+    if not added.isEmpty():
+        added.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(record)
+    return join_path(folder, f"attempt{attempt}")
+
+
 def stream_activity(spark: SparkSession, source: str, schema: StructType, prefix: str, output: str,
                     checkpoint: str, cutoff: str = CUTOFF, files_per_trigger: int | None = None,
                     available_now: bool = True, file_pattern: str | None = None) -> StreamingQuery:
