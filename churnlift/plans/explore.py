@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from churnlift.operators import explore
 from churnlift.operators.features import simple_member_features as build_simple
+from churnlift.operators.neighbours import neighbour_map
 from churnlift.plans.features import SIMPLE_MEMBER_FEATURES_SQL, member_features
 from churnlift.plans.models import job_folder
 from churnlift.session import checkpoint_root, join_path
@@ -82,6 +83,14 @@ def project_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.project_2d(z, cols, keep=("member_id", "churn")).select("member_id", "x", "y", "churn")
 
 
+def member_neighbour_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member on a map where members with similar standardised features are neighbours, with churn."""
+    x = member_table(spark, data_dir)
+    cols = [c for c in numeric_columns(x) if c != "churn"]
+    z = explore.standardize_features(x, cols, keep=("member_id", "churn"))
+    return neighbour_map(z, cols, keep=("member_id", "churn")).select("member_id", "x", "y", "churn")
+
+
 def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the correlation matrix, target correlations, class means and densities of
     the top features, and the 2-D member map; returns the target correlations.
