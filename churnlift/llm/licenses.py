@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,7 @@ class Notice(NamedTuple):
     label: str
     words: str   # lower case, one space between words
     edits: int   # characters that may be wrong; 0 asks for the exact words
+    name: str = ""   # the word that tells this licence from others, never misspelt
 
 
 # Phrases that count as a licence mention only when spelt exactly.
@@ -35,12 +38,12 @@ PHRASES = (
 
 # Short notices accepted with a few wrong characters.
 NOTICES = (
-    Notice("apache", "under the apache license", 3),
-    Notice("mit", "under the mit license", 2),
+    Notice("apache", "under the apache license", 3, "apache"),
+    Notice("mit", "under the mit license", 2, "mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("bsd", "redistribution and use in source and binary forms", 5),
     Notice("gpl", "general public license", 3),
-    Notice("mpl", "mozilla public license", 3),
+    Notice("mpl", "mozilla public license", 3, "mozilla"),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("reserved", "all rights reserved", 2),
 )
@@ -102,10 +105,17 @@ def find_notices(data: bytes, phrases: tuple[Notice, ...], notices: tuple[Notice
     """The word count of one text and its licence matches in reading order."""
     words = data.translate(_FOLD).split()
     text = f" {b' '.join(words).decode('utf-8', 'replace')} "
+    spaces: list[int] = []
+
+    def word_at(at: int) -> int:
+        if not spaces:
+            spaces.extend(m.start() for m in re.finditer(" ", text))
+        return bisect_right(spaces, at) - 1
+
     found = []
     for phrase in phrases:
         for at in _places(text, f" {phrase.words} "):
-            first = text.count(" ", 0, at + 1) - 1
+            first = word_at(at)
             found.append((first, first + phrase.words.count(" "), phrase.label, True, 0))
     exact = set(found)
     for notice in notices:
@@ -114,17 +124,19 @@ def find_notices(data: bytes, phrases: tuple[Notice, ...], notices: tuple[Notice
                 a += 1
             while text[b - 1] == " ":
                 b -= 1
-            first, last = text.count(" ", 0, a) - 1, text.count(" ", 0, b) - 1
+            first, last = word_at(a), word_at(b - 1)
+            if notice.name and notice.name not in text[a:b].split(" "):
+                continue
             if (first, last, notice.label, True, 0) not in exact:
                 found.append((first, last, notice.label, False, edits))
     matches = []
     if found:
         spans = [m.span() for m in _WORD.finditer(data)]
+        # Code points before each byte; bytes 10xxxxxx go on with a code point.
+        points = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)])
         for first, last, label, is_exact, edits in sorted(found):
-            start = len(data[:spans[first][0]].decode("utf-8", "replace"))
-            length = len(data[spans[first][0]:spans[last][1]].decode("utf-8", "replace"))
-            matches.append({"label": label, "exact": is_exact, "edits": edits, "first_word": first,
-                            "last_word": last, "start": start, "end": start + length})
+            matches.append({"label": label, "exact": is_exact, "edits": edits, "first_word": first, "last_word": last,
+                            "start": int(points[spans[first][0]]), "end": int(points[spans[last][1]])})
     return {"n_words": len(words), "matches": matches}
 
 
