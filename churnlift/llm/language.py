@@ -13,11 +13,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import from_arrow_type
 
-from churnlift.llm.common import per_text, text_bytes
+from churnlift.llm.common import text_bytes
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
+PIECE = 1 << 16      # characters counted at once
+BATCH = 1 << 18      # n-gram counts scored at once
 SMOOTHING = 0.5
 # About how many labelled texts of each language the counts are taken from.
 TEXTS_PER_LANGUAGE = 10_000
@@ -29,19 +33,26 @@ _FOLD = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.u
 _RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
-def hashed_ngrams(text: str) -> np.ndarray:
-    """Bucket of every character n-gram of the lower-cased text."""
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the lower-cased text's character n-grams, and how often each occurs.
+
+    N-grams are counted piece by piece, by where they start, so a long text needs little memory."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = np.where(codes < 128, _FOLD[np.minimum(codes, 127)], codes)
-    found, mixed = [], np.zeros(len(codes), dtype=np.uint32)
-    for order in range(1, max(ORDERS) + 1):
-        size = len(codes) - order + 1
-        if size < 1:
-            break
-        mixed = (mixed[:size] * np.uint32(0x01000193)) ^ codes[order - 1:]
-        if order in ORDERS:
-            found.append(((mixed + np.uint32(order)) * np.uint32(0x9E3779B1)) >> np.uint32(16))
-    return np.concatenate(found)
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for begin in range(0, len(codes), PIECE):
+        piece = codes[begin:begin + PIECE + max(ORDERS) - 1]
+        piece = np.where(piece < 128, _FOLD[np.minimum(piece, 127)], piece)
+        found, mixed = [], np.zeros(min(PIECE, len(piece)), dtype=np.uint32)
+        for order in range(1, max(ORDERS) + 1):
+            size = min(len(mixed), len(piece) - order + 1)
+            if size < 1:
+                break
+            mixed = (mixed[:size] * np.uint32(0x01000193)) ^ piece[order - 1:order - 1 + size]
+            if order in ORDERS:
+                found.append(((mixed + np.uint32(order)) * np.uint32(0x9E3779B1)) >> np.uint32(16))
+        counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    return used, counts[used]
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +61,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for lang, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             counts = totals.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
-            grams = hashed_ngrams(data.decode("utf-8", "replace"))
-            np.add.at(counts, grams, 1)
+            used, n = ngram_counts(data.decode("utf-8", "replace"))
+            counts[used] += n
     for lang, counts in totals.items():
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int64()),
@@ -89,14 +100,27 @@ class LanguageModel:
         smooth = counts + SMOOTHING
         return cls(languages, np.log(smooth / smooth.sum(axis=0)).astype(np.float32))
 
-    def predict(self, data: bytes) -> dict:
-        text = data.decode("utf-8", "replace")
-        if not self.languages or not _LETTER.search(text):
-            return {"lang_pred": UNKNOWN, "score": 0.0}
-        totals = self.log_prob[hashed_ngrams(text)].sum(axis=0, dtype=np.float64)
-        odds = np.exp(totals - totals.max())
-        best = int(totals.argmax())
-        return {"lang_pred": self.languages[best], "score": float(odds[best] / odds.sum())}
+    def predict(self, texts: list[bytes]) -> list[dict]:
+        """Language and probability of each text, from the sparse counts of many texts at once."""
+        found = [{"lang_pred": UNKNOWN, "score": 0.0} for _ in texts]
+        rows, buckets, counts, size = [], [], [], 0
+        for row, data in enumerate(texts):
+            text = data.decode("utf-8", "replace")
+            if self.languages and _LETTER.search(text):
+                used, n = ngram_counts(text)
+                rows.append(row)
+                buckets.append(used)
+                counts.append(n)
+                size += len(used)
+            if rows and (size >= BATCH or row == len(texts) - 1):
+                starts = np.cumsum([0, *map(len, buckets[:-1])])
+                weighted = self.log_prob[np.concatenate(buckets)] * np.concatenate(counts)[:, None]
+                totals = np.add.reduceat(weighted, starts, axis=0)
+                odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+                for place, best, share in zip(rows, totals.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)):
+                    found[place] = {"lang_pred": self.languages[best], "score": float(share)}
+                rows, buckets, counts, size = [], [], [], 0
+        return found
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,4 +129,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null texts and texts without a letter are ``und`` with score 0, as is everything when
     the model has learned no language.  Ties go to the first language by name.
     """
-    return docs.select("doc_id", per_text(model.predict, _RESULT).alias("p")).select("doc_id", "p.*")
+    @arrow_udf(from_arrow_type(_RESULT))
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.array(model.predict(texts.to_pylist()), type=_RESULT)
+
+    return docs.select("doc_id", predict(text_bytes()).alias("p")).select("doc_id", "p.*")
