@@ -10,6 +10,7 @@ voter is, and the resulting soft labels train the logistic classifier that decid
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,11 +41,31 @@ VOTERS = {
               r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|whatsapp|sms)\b[^A-Za-z]*$"),
 }
 CONTEXT = 32
+BLOCK = 256
 FEATURES = ("form", "prefix", "context", "long", "mixed")
 _PLACES = "array<struct<start:int,end:int,value:string,before:string>>"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum of an array up to each entry; whole blocks are summed first, so long arrays stay cheap."""
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda a, b: a + b)
+
+    def sums(n: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(n), F.lit(1)), F.lit(BLOCK)),
+                             lambda at: total(F.slice(n, at, F.lit(BLOCK))))
+        return _with(blocks, lambda b: F.transform(n, lambda _, i: total(F.slice(b, F.lit(1), F.floor(i / BLOCK).cast("int")))
+                                                   + total(F.slice(n, i - i % BLOCK + 1, i % BLOCK + 1))))
+
+    return _with(numbers, sums)
+
+
 def _places(docs: DataFrame, column: str, pattern: str, needs: Column) -> DataFrame:
     """Adds the places of a pattern in ``text``: start, end, value and the text just before.
 
@@ -52,19 +73,13 @@ def _places(docs: DataFrame, column: str, pattern: str, needs: Column) -> DataFr
     """
     found = F.when(needs, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
     docs = docs.withColumn(column, found)
-
-    def place(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        entry = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                         F.right(part["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["places"], entry).alias("places"))
-
-    parts = F.zip_with(column, F.slice(F.split("text", pattern, -1), F.lit(1), F.size(column)),
-                       lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_PLACES).alias("places"))
-    return docs.withColumn(column, F.when(F.size(column) > 0, F.aggregate(parts, start, place, lambda s: s["places"]))
-                           .otherwise(F.array().cast(_PLACES)))
+    parts = F.zip_with(column, F.slice(F.split("text", pattern, -1), F.lit(1), F.size(column)), lambda value, gap: F.struct(
+        value.alias("value"), F.right(gap, F.lit(CONTEXT)).alias("before"), (F.length(gap) + F.length(value)).alias("size")))
+    places = _with(parts, lambda p: F.zip_with(
+        p, _running_sums(F.transform(p, lambda part: part["size"])), lambda part, end: F.struct(
+            (end - F.length(part["value"])).alias("start"), end.alias("end"), part["value"].alias("value"),
+            part["before"].alias("before"))))
+    return docs.withColumn(column, F.when(F.size(column) > 0, places.cast(_PLACES)).otherwise(F.array().cast(_PLACES)))
 
 
 def _digits(value: Column) -> Column:

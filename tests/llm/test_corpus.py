@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 import tracemalloc
 from collections import Counter
 
@@ -41,6 +42,8 @@ def by_id(df):
 
 
 def test_misspelt_notices_are_found_and_located(spark, odd, none):
+    for other in ("under the MPL license", "under the cache license"):
+        assert licenses.license_report(documents(spark, [(1, other)])).first()["labels"] == ""
     text = "é Licensed undr the Apache Licence! CC-BY. All rights reserved"
     row = licenses.license_report(documents(spark, [(1, text)])).first()
     assert (row["n_base"], row["first_word"], row["last_word"]) == (2, 6, 8)
@@ -334,3 +337,34 @@ def test_nearest_examples_equal_a_full_comparison_over_many_blocks():
         cosines = (dense @ dense[i]).round(9)
         expected = [ids[j] for j in np.lexsort((ids, -cosines))[:25] if cosines[j] > 0]
         assert list(index.ids[index.nearest(*vectors[i])[0]]) == expected
+
+
+def test_long_texts_take_time_in_proportion():
+    line = "All rights reserved, é @x under the mit licence of somebody else entirely.\n"
+
+    def seconds(repeats):
+        data = (line * repeats).encode()
+        start = time.process_time()
+        found = licenses.find_notices(data, licenses.PHRASES, licenses.NOTICES)
+        assert len(found["matches"]) == 2 * repeats
+        last = [m for m in found["matches"] if m["exact"]][-1]
+        assert last["start"] == len(line) * (repeats - 1)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(8000) < 4 * 2 * max(seconds(4000), 0.05)
+
+
+def test_ngrams_of_long_texts_are_counted_whole(monkeypatch):
+    text = "Größe und das Haus 12 " * 40
+    buckets, counts = language.ngram_counts(text)
+    monkeypatch.setattr(language, "PIECE", 7)
+    again = language.ngram_counts(text)
+    assert (buckets == again[0]).all() and (counts == again[1]).all()
+    assert counts.sum() == 3 * (len(text) + 2) - 3
+
+
+def test_personal_data_is_placed_right_in_texts_with_many_matches(spark):
+    text = "".join(f"é write to user{i}@example.com or +1 (521) 555-{i:04d}\n" for i in range(1500))
+    row = pii.find_pii(documents(spark, [(1, text)]), {}).first()
+    assert [tuple(s) for s in row["strict"]] == sorted(strict_spans(text))
