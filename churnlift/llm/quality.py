@@ -27,12 +27,14 @@ _CONTINUATION = bytes(range(0x80, 0xC0))
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Ratio -> smallest distance from the median that counts as far, whatever the group's spread.
-RATIOS = {"word_length": 3.0, "symbol_ratio": 0.05, "dup_line_ratio": 0.1, "capital_ratio": 0.3}
+# Ratio -> smallest distance from the median that a reader would notice.  It only decides in groups
+# whose texts hardly differ, such as those where most texts have no symbols at all.
+RATIOS = {"word_length": 1.0, "symbol_ratio": 0.05, "dup_line_ratio": 0.1, "capital_ratio": 0.03}
 # A ratio is far out when it lies beyond this many times the distance between the quartiles.
 SPREADS = 8.0
-# Groups with fewer documents use the quartiles of their language, and rare languages those of the corpus.
-MIN_GROUP = 200
+# A group's quartiles are averaged with those of its language as if this many more documents had the
+# latter, and a language's with those of the corpus.  So small groups lean on what is usual elsewhere.
+BORROWED = 50
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -100,10 +102,13 @@ def group_quartiles(measured: DataFrame) -> DataFrame:
     corpus = _merged(sketches).first() or dict.fromkeys(RATIOS)   # none when every text fails the fixed rules
     group, language = _merged(sketches, "lang", "source").alias("g"), _merged(sketches, "lang").alias("l")
 
+    def blended(own: Column, n: Column, wider: Column) -> Column:
+        return F.zip_with(own, wider, lambda a, b: (a * n + b * BORROWED) / (n + BORROWED))
+
     def usual(ratio: str) -> Column:
         overall = F.array(*(F.lit(q) for q in corpus[ratio] or (0.0, 0.0, 0.0))).cast("array<double>")
-        return (F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{ratio}"))
-                .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{ratio}")).otherwise(overall).alias(f"{ratio}_quartiles"))
+        spoken = blended(F.col(f"l.{ratio}"), F.col("l.n"), overall)
+        return blended(F.col(f"g.{ratio}"), F.col("g.n"), spoken).alias(f"{ratio}_quartiles")
 
     return (group.join(language, F.col("g.lang").eqNullSafe(F.col("l.lang")), "left")
             .select(F.col("g.lang").alias("group_lang"), F.col("g.source").alias("group_source"),

@@ -368,3 +368,15 @@ def test_personal_data_is_placed_right_in_texts_with_many_matches(spark):
     text = "".join(f"é write to user{i}@example.com or +1 (521) 555-{i:04d}\n" for i in range(1500))
     row = pii.find_pii(documents(spark, [(1, text)]), {}).first()
     assert [tuple(s) for s in row["strict"]] == sorted(strict_spans(text))
+
+
+def test_quality_limits_are_as_wide_as_the_group(spark):
+    """The same long words are far out where texts are alike, and usual where they differ."""
+    def text(size):
+        return " ".join(f"{j:02d}".ljust(size, "x") for j in range(60))
+
+    rows = [(i, text(5), "en", "alike") for i in range(1500)]
+    rows += [(2000 + i, text(4 + i % 8), "en", "mixed") for i in range(1500)]
+    rows += [(5000, text(10), "en", "alike"), (5001, text(10), "en", "mixed")]
+    report = by_id(quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [i for i, row in report.items() if not row["kept"]] == [5000]
