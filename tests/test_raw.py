@@ -116,6 +116,16 @@ def test_delivered_texts_come_back_as_they_were(spark, tmp_path):
     assert profile == {"member_id": (17, 0, 17), "icd_code": (17, 5, 12), "diagnosis_date": (17, 17, 0)}
 
 
+def test_deliveries_take_less_room_than_their_texts(spark, tmp_path):
+    text = "A page about sleep, food and exercise that many members read. " * 4
+    rows = spark.range(2000).select(F.col("id").alias("member_id"), F.lit(text).alias("description"))
+    path = str(tmp_path / "web_visits.csv")
+    write_delivery(rows, path)
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 2000 * len(text) / 4
+    back = spark.read.option("header", True).csv(path)
+    assert back.count() == 2000 and back.select("description").distinct().first()[0] == text
+
+
 def test_delivery_without_a_declared_column_fails(spark, tmp_path):
     (tmp_path / "claims.csv").write_text("member_id,icd_code\n1,I10\n")
     with pytest.raises(AnalysisException, match="diagnosis_date"):
