@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pytest
 
 from churnlift.operators import neighbours
 from churnlift.plans import explore as jobs
@@ -39,3 +42,15 @@ def test_equal_members_share_a_place(spark):
     one = neighbours.neighbour_map(table.where("member_id < 100"), ["a", "b"])
     assert one.count() == 40 and one.select("x", "y").distinct().count() == 1
     assert neighbours.neighbour_map(table.where("false"), ["a", "b"]).count() == 0
+
+
+def test_embedding_reuses_its_tables_of_pairs():
+    points = np.random.default_rng(5).normal(size=(neighbours.CELL, 12))
+    near = neighbours._affinities(points)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbours, "_affinities", lambda _: near)
+        tracemalloc.start()
+        neighbours.embed(points, points[:, :2])
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert peak < 5 * 4 * neighbours.CELL ** 2      # at most four such tables of floats, and small change
