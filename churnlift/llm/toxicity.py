@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts become TF-IDF vectors over all their words; a word weighs more, the better it tells
-toxic examples from others.  An inverted index keeps, for every word and block of
-examples, the largest weight in the block.  These maxima bound the cosine of any example in
-a block, so the exact nearest examples are found after scoring only some of the blocks.
+toxic examples from others.  The cosines with all examples are exact.  Words that many
+examples hold are multiplied as full rows for many texts at once, and the others are added
+up from posting lists.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import from_arrow_type
 
-from churnlift.llm.common import per_text, staged
+from churnlift.llm.common import per_text, staged, text_bytes
 
 # About how many labelled texts are kept as examples.
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 25
-BLOCK = 64
-# Blocks that are scored first, to learn how near the nearest examples are.
-FIRST_BLOCKS = 4
 # A word is common if more than one in so many examples holds it.
 COMMON = 16
+# Texts whose common words are multiplied at once.
+BATCH = 64
 # Weight of the score of texts without known words, added to each vote.
 PRIOR_WEIGHT = 1.0
 
@@ -62,7 +63,7 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class ExampleIndex:
-    """Posting lists of labelled TF-IDF vectors with block maxima, and exact nearest-neighbour votes over them."""
+    """Posting lists of labelled TF-IDF vectors, and exact nearest-neighbour votes over them."""
 
     def __init__(self, weights: dict[bytes, tuple[int, float]], ids: np.ndarray, toxic: np.ndarray,
                  vectors: list[tuple[np.ndarray, np.ndarray]]):
@@ -70,11 +71,7 @@ class ExampleIndex:
         # A text that tells nothing is like the half of all examples that tell least.
         quiet = np.argsort([(values ** 2).sum() for _, values in vectors], kind="stable")[:(len(ids) + 1) // 2]
         self.prior = float((toxic[quiet].sum() + 0.5 * toxic.mean()) / (len(quiet) + 0.5)) if len(ids) else 0.0
-        # Examples with the same heaviest word are neighbours, so that few blocks matter to a text.
-        heaviest = np.array([terms[np.argmax(values)] if len(terms) else -1 for terms, values in vectors], np.int64)
-        order = np.lexsort((ids, heaviest))
-        self.ids, self.toxic = ids[order], toxic[order]
-        vectors = [vectors[i] for i in order]
+        self.ids, self.toxic = ids, toxic
         examples = np.repeat(np.arange(len(ids)), [len(terms) for terms, _ in vectors])
         terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
         values = np.concatenate([np.empty(0), *(_unit(values) for _, values in vectors)])
@@ -84,67 +81,62 @@ class ExampleIndex:
         self._divide()
 
     def _divide(self) -> None:
-        """Divides every posting list into parts, one for each block of examples that it has."""
-        terms = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        part = terms * (len(self.ids) // BLOCK + 1) + self.examples // BLOCK
-        self.starts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        self.blocks = self.examples[self.starts[:-1]] // BLOCK
-        self.maxima = np.maximum.reduceat(self.values, self.starts[:-1]) if len(part) else self.values
-        self.lists = np.searchsorted(terms[self.starts[:-1]], np.arange(len(self.sizes) + 1))
-        # Words that many examples hold are kept as full rows too, which are faster to add up than long lists.
+        """Finds the ends of the posting lists, and keeps those of common words as full rows too."""
+        self.ends = np.cumsum(self.sizes, dtype=np.int64)
         common = np.flatnonzero(self.sizes > len(self.ids) // COMMON)
         self.row = np.full(len(self.sizes), -1)
         self.row[common] = np.arange(len(common))
         self.rows = np.zeros((len(common), len(self.ids)))
-        ends = np.cumsum(self.sizes, dtype=np.int64)
         for row, term in zip(self.rows, common):
-            own = slice(ends[term] - self.sizes[term], ends[term])
+            own = slice(self.ends[term] - self.sizes[term], self.ends[term])
             row[self.examples[own]] = self.values[own]
-        self.home = np.arange(len(self.ids)) // BLOCK
 
     def __getstate__(self) -> dict:
         """What tasks receive; each divides the lists itself, which keeps the index small on its way."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "blocks", "maxima", "lists", "row", "rows", "home")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("ends", "row", "rows")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._divide()
 
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosines of several texts, one row each, with all examples."""
+        usual = np.zeros((len(vectors), len(self.rows)))
+        listed = []
+        for own, (terms, weights) in zip(usual, vectors):
+            weights, row = _unit(weights), self.row[terms]
+            own[row[row >= 0]] = weights[row >= 0]
+            listed.append((terms[row < 0], weights[row < 0]))
+        found = usual @ self.rows
+        for cosines, (terms, weights) in zip(found, listed):
+            sizes, ends = self.sizes[terms], self.ends[terms]
+            postings = _ranges(ends - sizes, ends)
+            cosines += np.bincount(self.examples[postings], np.repeat(weights, sizes) * self.values[postings], len(self.ids))
+        return found
+
+    def _best(self, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, -k)[-k] - 1e-8 if len(cosines) > k else 0
+        at = np.flatnonzero((cosines > 0) & (cosines >= least))
+        at = at[np.lexsort((self.ids[at], -cosines[at].round(9)))[:k]]
+        return at, cosines[at]
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples; equal cosines go to the smaller id."""
-        weights = _unit(weights)
-        first, last = self.lists[terms], self.lists[terms + 1]
-        parts, own = _ranges(first, last), np.repeat(weights, last - first)
-        bounds = np.bincount(self.blocks[parts], own * self.maxima[parts], len(self.ids) // BLOCK + 1)
-        common = self.row[terms] >= 0
-        usual = weights[common] @ self.rows[self.row[terms[common]]]
-        listed = np.repeat(~common, last - first)
-        parts, own = parts[listed], own[listed]
-        at, cosines = np.empty(0, np.int64), np.empty(0)
-        chosen = np.zeros(len(bounds), bool)
-        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        for _ in range(2):
-            inside = chosen[self.blocks[parts]]
-            starts, ends = self.starts[parts[inside]], self.starts[parts[inside] + 1]
-            postings = _ranges(starts, ends)
-            found = np.bincount(self.examples[postings], np.repeat(own[inside], ends - starts) * self.values[postings],
-                                len(self.ids)) + np.where(chosen[self.home], usual, 0)
-            hits = np.flatnonzero(found > 0)
-            at, cosines = np.concatenate([at, hits]), np.concatenate([cosines, found[hits]])
-            best = np.lexsort((self.ids[at], -cosines.round(9)))[:k]
-            at, cosines = at[best], cosines[best]
-            # The other blocks that may hold one as near as the last of these.
-            chosen = ~chosen & (bounds > 0) & (bounds >= (cosines[-1] - 1e-8 if len(at) == k else 0))
-        return at, cosines
-
-    def score(self, data: bytes) -> dict:
-        at, cosines = self.nearest(*vector(data, self.weights))
+        return self._best(self.cosines([(terms, weights)])[0], k)
+
+    def _vote(self, cosines: np.ndarray) -> dict:
+        at, cosines = self._best(cosines, NEIGHBOURS)
         votes = float(cosines @ self.toxic[at]) if len(at) else 0.0
         evidence = [{"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
                     for i, c in zip(at[:5], cosines)]
         return {"score": (votes + PRIOR_WEIGHT * self.prior) / (float(cosines.sum()) + PRIOR_WEIGHT),
                 "evidence": evidence}
 
+    def score(self, texts: list[bytes]) -> list[dict]:
+        """The score of every text and the examples behind it."""
+        return [self._vote(cosines) for start in range(0, len(texts), BATCH)
+                for cosines in self.cosines([vector(data, self.weights) for data in texts[start:start + BATCH]])]
+
 
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """An index of about max_examples labelled texts, chosen by a hash of their id.
@@ -188,4 +180,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     among the half of the examples whose words tell least.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    return docs.select("doc_id", per_text(lambda text: shared.value.score(text), _RESULT).alias("s")).select("doc_id", "s.*")
+
+    @arrow_udf(from_arrow_type(_RESULT))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts.to_pylist()), type=_RESULT)
+
+    return docs.select("doc_id", score(text_bytes()).alias("s")).select("doc_id", "s.*")

@@ -337,6 +337,14 @@ def test_nearest_examples_equal_a_full_comparison_over_many_blocks():
         cosines = (dense @ dense[i]).round(9)
         expected = [ids[j] for j in np.lexsort((ids, -cosines))[:25] if cosines[j] > 0]
         assert list(index.ids[index.nearest(*vectors[i])[0]]) == expected
+    # Texts that are scored together get the scores that they get alone.
+    some = [b"", *texts[:2 * toxicity.BATCH]]
+    together = index.score(some)
+    assert len(together) == len(some)
+    for text, found in zip(some, together):
+        alone = index.score([text])[0]
+        assert found["score"] == pytest.approx(alone["score"], abs=1e-12)
+        assert [e["doc_id"] for e in found["evidence"]] == [e["doc_id"] for e in alone["evidence"]]
 
 
 def test_long_texts_take_time_in_proportion():
