@@ -202,7 +202,7 @@ class PersonaBasis:
 
 def persona_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
                   basis: PersonaBasis | None, k: int = PERSONA_COMPONENTS,
-                  counts: DataFrame | None = None) -> DataFrame:
+                  counts: DataFrame | None = None, top_pages: DataFrame | None = None) -> DataFrame:
     """Persona components of every spine member; 0 without a top-page vector or basis."""
     names = persona_columns(k)
     if basis is None:
@@ -210,23 +210,26 @@ def persona_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
         for n in names:
             out = out.withColumn(n, F.lit(0.0))
         return out
-    top = top_page_from_counts(member_page_counts(visits) if counts is None else counts)
-    personas = top.join(basis.project(page_vectors, k), list(PAGE_KEY)).select("member_id", *names)
+    if top_pages is None:
+        top_pages = top_page_from_counts(member_page_counts(visits) if counts is None else counts)
+    personas = top_pages.join(basis.project(page_vectors, k), list(PAGE_KEY)).select("member_id", *names)
     return spine.join(personas, "member_id", "left").fillna(0.0, subset=names)
 
 
 def text_block(spine: DataFrame, visits: DataFrame, page_vectors: DataFrame,
                anchors: dict[str, list[float]], basis: PersonaBasis | None,
-               k: int = PERSONA_COMPONENTS, counts: DataFrame | None = None) -> DataFrame:
+               k: int = PERSONA_COMPONENTS, counts: DataFrame | None = None,
+               top_pages: DataFrame | None = None) -> DataFrame:
     """Anchor score means and maxima (0 without scored visits) and persona components.
 
-    ``counts`` may pass in an already computed ``member_page_counts(visits)``.
+    ``counts`` and ``top_pages`` may pass in an already computed ``member_page_counts(visits)``
+    and ``top_page_per_member(visits)``.
     """
     counts = member_page_counts(visits) if counts is None else counts
     scores = anchor_scores_from_counts(counts, anchor_similarity(page_vectors, anchors), list(anchors))
     cols = anchor_feature_columns(list(anchors))
     with_scores = spine.join(scores, "member_id", "left").fillna(0.0, subset=cols)
-    return persona_block(with_scores, visits, page_vectors, basis, k, counts)
+    return persona_block(with_scores, visits, page_vectors, basis, k, counts, top_pages)
 
 
 def hashed_text_vectors(texts: DataFrame, width: int = 256, text_col: str = "text") -> DataFrame:

@@ -58,3 +58,20 @@ def test_shared_page_counts_give_the_same_table(spark, small_dir):
     for r in captured:
         for name in shared_model.feature_names():
             assert r[name] == pytest.approx(plain[r["member_id"]][name], rel=1e-9, abs=1e-12)
+
+
+def test_top_pages_are_found_once_for_fitting_and_scoring(spark, tiny_dir, monkeypatch):
+    from churnlift.operators import features, text
+    found = []
+
+    def counted(counts, find=text.top_page_from_counts):
+        found.append(1)
+        return find(counts)
+
+    monkeypatch.setattr(features, "top_page_from_counts", counted)
+    monkeypatch.setattr(text, "top_page_from_counts", counted)
+    tables = read_tables(spark, tiny_dir, ALL)
+    rows = []
+    model = features.fit_and_transform(tables, split_members(tables["churn_labels"], "train"),
+                                       lambda table: rows.extend(table.collect()))
+    assert len(found) == 1 and rows and model.basis is not None
