@@ -58,7 +58,6 @@ _RESULT = pa.struct([
 # Bytes of a word: digits, letters and everything outside ASCII.  All others become spaces.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
 def seeds(notice: Notice) -> list[tuple[int, str]]:
@@ -103,7 +102,8 @@ def approximate(text: str, notice: Notice) -> Iterator[tuple[int, int, int]]:
 
 def find_notices(data: bytes, phrases: tuple[Notice, ...], notices: tuple[Notice, ...]) -> dict:
     """The word count of one text and its licence matches in reading order."""
-    words = data.translate(_FOLD).split()
+    folded = data.translate(_FOLD)
+    words = folded.split()
     text = f" {b' '.join(words).decode('utf-8', 'replace')} "
     spaces: list[int] = []
 
@@ -131,12 +131,14 @@ def find_notices(data: bytes, phrases: tuple[Notice, ...], notices: tuple[Notice
                 found.append((first, last, notice.label, False, edits))
     matches = []
     if found:
-        spans = [m.span() for m in _WORD.finditer(data)]
+        # Words start and end where bytes change between blank and other ones.
+        edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != 32, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
         # Code points before each byte; bytes 10xxxxxx go on with a code point.
         points = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)])
         for first, last, label, is_exact, edits in sorted(found):
             matches.append({"label": label, "exact": is_exact, "edits": edits, "first_word": first, "last_word": last,
-                            "start": int(points[spans[first][0]]), "end": int(points[spans[last][1]])})
+                            "start": int(points[starts[first]]), "end": int(points[ends[last]])})
     return {"n_words": len(words), "matches": matches}
 
 
