@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlift.llm.common import per_text, staged, text_bytes
+from churnlift.llm.common import per_text, slices, staged, text_bytes
 
 # Classes of the neural model.  Class 0 is the end of a text, and the next ones hold one frequent word each.
 CLASSES = 96
@@ -49,8 +49,9 @@ def tokens(data: bytes) -> list[bytes]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
-        for data in batch.column(0).to_pylist():
-            counts.update(tokens(data))
+        for texts in slices(batch.column(0)):
+            for data in texts:
+                counts.update(tokens(data))
         yield pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
                               names=["word", "n"])
 
@@ -75,10 +76,14 @@ def _surroundings(words: Words):
         signs = np.random.default_rng(1).choice([-1.0, 1.0], (words.size, SIDE))
         sums = np.zeros((2 * SIDE, words.size))
         for batch in batches:
-            at = words.places([word for data in batch.column(0).to_pylist() for word in tokens(data)])
-            for side, (own, other) in enumerate(((at[1:], at[:-1]), (at[:-1], at[1:]))):
-                for i in range(SIDE):
-                    sums[side * SIDE + i] += np.bincount(own, signs[other, i], words.size)
+            last = np.array([], int)
+            for texts in slices(batch.column(0)):
+                # The first word of a slice stands next to the last one before it.
+                at = np.concatenate([last, words.places([word for data in texts for word in tokens(data)])])
+                for side, (own, other) in enumerate(((at[1:], at[:-1]), (at[:-1], at[1:]))):
+                    for i in range(SIDE):
+                        sums[side * SIDE + i] += np.bincount(own, signs[other, i], words.size)
+                last = at[-1:]
         yield pa.record_batch([pa.array(range(2 * SIDE), pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))],
                               names=["side", "sums"])
     return add_up
@@ -116,8 +121,9 @@ def _count_triples(words: Words, classes: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(CLASSES ** 3, np.int64)
         for batch in batches:
-            for data in batch.column(0).to_pylist():
-                np.add.at(totals, triples(classes[words.places(tokens(data))]), 1)
+            for texts in slices(batch.column(0)):
+                for data in texts:
+                    np.add.at(totals, triples(classes[words.places(tokens(data))]), 1)
         used = np.flatnonzero(totals)
         yield pa.record_batch([pa.array(used), pa.array(totals[used])], names=["triple", "n"])
     return count

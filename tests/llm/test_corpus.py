@@ -10,11 +10,12 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from churnlift.llm import (decontamination, jaccard, language, licenses, lm, pieces, pii, quality, toxicity,
+from churnlift.llm import (common, decontamination, jaccard, language, licenses, lm, pieces, pii, quality, toxicity,
                            webpages)
 
 # Null, empty, blank, very long and repeated rows, and extra columns named like the operators' own.
@@ -388,3 +389,21 @@ def test_quality_limits_are_as_wide_as_the_group(spark):
     rows += [(5000, text(10), "en", "alike"), (5001, text(10), "en", "mixed")]
     report = by_id(quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
     assert [i for i, row in report.items() if not row["kept"]] == [5000]
+
+
+def test_memory_does_not_grow_with_the_texts_of_a_batch():
+    """The words of a whole batch never exist as Python objects at the same time."""
+    words = lm.Words([lm.END, b"a"], [b"b"])
+
+    def peaks(n):
+        texts = pa.array([b"a b c d " * 25] * n, pa.binary())
+        found = []
+        for run in (lambda: list(lm._surroundings(words)(iter([pa.record_batch([texts], names=["text"])]))),
+                    lambda: common.map_texts(lm.tokens, pa.list_(pa.binary()), texts)):
+            tracemalloc.start()
+            run()
+            found.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        return found
+
+    assert all(many < 2 * few for few, many in zip(peaks(256), peaks(2560)))
