@@ -10,6 +10,7 @@ import pytest
 
 from churnlift.operators import metrics, targeting
 from churnlift.plans import features, text
+from churnlift.sources.tables import load_split
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -98,3 +99,14 @@ def test_heavy_member_is_pre_aggregated_by_day(spark, small_dir):
     assert by_day and by_member
     # The physical plan prints parents above children: the member shuffle sits above the per-day combine.
     assert min(by_member) < max(by_day)
+
+
+def test_restricting_logs_to_a_split_never_sorts_them(spark, tiny_dir):
+    """Tables too large to broadcast are matched with a hash table of the split's members."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in load_split(spark, tiny_dir, "test").values():
+            assert "Sort" not in plan_of(table)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
