@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnlift.llm.common import staged, text_bytes
-from churnlift.llm.filters import SLICE, QuotientFilter, pack, slice_bits_for, unpack
+from churnlift.llm.filters import SLICE, QuotientFilter, pack, slice_bits_for, squeeze, unpack, unsqueeze
 
 LONGEST = 5
 LEAST = 100
@@ -33,6 +33,8 @@ TOP = 2000
 # Words of a chunk, and of the corpus for each slice of the filters.
 CHUNK_WORDS = 1 << 21
 SLICE_WORDS = 1 << 19
+# A chunk lists each word once, so its words are few beside its pairs and need fewer slices.
+WORD_SLICES = 4
 
 _BREAK = b"."
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if 10 <= b <= 13 or b in b".,;:!?" else b
@@ -68,7 +70,7 @@ def _chunk(tokens: array, known: dict[str, _Numbers]) -> pa.RecordBatch:
     for lang, words in known.items():
         del words[_BREAK]
         own = np.fromiter(words.values(), np.int64, len(words))
-        listed.append({"lang": lang, "n": int(counts[own].sum()), "words": b"\n".join(words), "numbers": pack(own),
+        listed.append({"lang": lang, "n": int(counts[own].sum()), "words": squeeze(b"\n".join(words)), "numbers": pack(own),
                        "counts": pack(counts[own])})
     return pa.record_batch([pa.array([uuid.uuid4().hex]), pa.array([pack(numbers)], pa.binary()),
                             pa.array([listed], pa.list_(_WORDS))], names=["chunk", "tokens", "words"])
@@ -99,11 +101,11 @@ def _slice_words(slices: int):
         for batch in batches:
             for chunk, listed in zip(*(column.to_pylist() for column in batch.columns)):
                 for row in listed:
-                    words = row["words"].split(b"\n") if row["n"] else []
+                    words = unsqueeze(row["words"]).split(b"\n") if row["n"] else []
                     numbers, counts = unpack(row["numbers"]), unpack(row["counts"])
                     home = np.fromiter((crc32(word) % slices for word in words), np.int64, len(words))
                     order = np.argsort(home, kind="stable")
-                    found = [(int(home[own[0]]), b"\n".join([words[i] for i in own.tolist()]), pack(numbers[own]),
+                    found = [(int(home[own[0]]), squeeze(b"\n".join([words[i] for i in own.tolist()])), pack(numbers[own]),
                               pack(counts[own])) for own in np.split(order, np.flatnonzero(np.diff(home[order])) + 1)
                              if len(own)]
                     if found:
@@ -126,7 +128,7 @@ def _merge_words(slices: int, least: int):
         totals: dict[str, Counter] = defaultdict(Counter)
         rows = table.to_pylist()
         for row in rows:
-            row["words"] = row["words"].split(b"\n")
+            row["words"] = unsqueeze(row["words"]).split(b"\n")
             total = totals[row["lang"]]
             for word, n in zip(row["words"], unpack(row["counts"]).tolist()):
                 total[word] += n
@@ -234,9 +236,10 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, c
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     slice_bits = slice_bits_for(total, SLICE_WORDS)
     slices = 1 << slice_bits
+    word_slices = max(1, slices // WORD_SLICES)
 
-    merged = staged(chunks.select("chunk", "words").mapInArrow(_slice_words(slices), _WORD_SLICE).groupBy("slice")
-                    .applyInArrow(_merge_words(slices, least), _MERGED_WORDS), "phrase_counts")
+    merged = staged(chunks.select("chunk", "words").mapInArrow(_slice_words(word_slices), _WORD_SLICE).groupBy("slice")
+                    .applyInArrow(_merge_words(word_slices, least), _MERGED_WORDS), "phrase_counts")
     none = F.array().cast("array<bigint>")
     phrases = [merged.select(F.inline(F.arrays_zip("id", "lang", "word", "f"))).select(
         "id", "lang", F.col("word").alias("phrase"), "f", F.col("word").alias("last"), none.alias("beginnings"),

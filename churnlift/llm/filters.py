@@ -9,17 +9,30 @@ import pyarrow as pa
 
 SLICE = pa.struct([("slice", pa.int32()), ("start", pa.int32()), ("quotients", pa.binary()),
                    ("remainders", pa.binary()), ("counts", pa.binary())])
+# Shorter data does not gain from a compressor's frame.
+LEAST_BYTES = 64
+
+
+def squeeze(data: bytes) -> bytes:
+    """The data after its length, compressed by how often its bytes occur, which Spark's own codecs do not do."""
+    size = len(data)
+    return size.to_bytes(4, "little") + (data if size < LEAST_BYTES else pa.compress(data, "zstd", asbytes=True))
+
+
+def unsqueeze(data: bytes) -> bytes:
+    size = int.from_bytes(data[:4], "little")
+    return data[4:] if size < LEAST_BYTES else pa.decompress(data[4:], size, "zstd", asbytes=True)
 
 
 def pack(values: np.ndarray) -> bytes:
     """Non-negative integers in as few bytes each as the largest needs, byte by byte, which compresses well."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + planes.tobytes()
+    return bytes([width]) + squeeze(planes.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    planes = np.frombuffer(unsqueeze(data[1:]), np.uint8).reshape(data[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, :data[0]] = planes.T
     return values.view("<i8").ravel()
@@ -37,12 +50,17 @@ class QuotientFilter(NamedTuple):
     counts: np.ndarray
 
     def pack(self) -> dict[str, bytes]:
-        return {"quotients": pack(np.diff(self.quotients, prepend=0)), "remainders": pack(self.remainders),
-                "counts": pack(self.counts)}
+        steps = np.diff(self.quotients, prepend=0)
+        # Remainders grow under one quotient, so their steps are smaller numbers than they are.
+        gaps = np.where(steps == 0, np.diff(self.remainders, prepend=0), self.remainders)
+        return {"quotients": pack(steps), "remainders": pack(gaps), "counts": pack(self.counts)}
 
     @classmethod
     def unpack(cls, quotients: bytes, remainders: bytes, counts: bytes) -> QuotientFilter:
-        return cls(np.cumsum(unpack(quotients)), unpack(remainders), unpack(counts))
+        steps, gaps = unpack(quotients), unpack(remainders)
+        sums = np.cumsum(gaps)
+        starts = np.maximum.accumulate(np.where(steps > 0, np.arange(len(steps)), 0))
+        return cls(np.cumsum(steps), sums - (sums - gaps)[starts], unpack(counts))
 
     @classmethod
     def merge(cls, filters: list[QuotientFilter]) -> tuple[QuotientFilter, np.ndarray]:

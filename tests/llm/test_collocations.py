@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from churnlift.llm import collocations
-from churnlift.llm.filters import pack, unpack
+from churnlift.llm.filters import QuotientFilter, pack, unpack
 
 ODD = [("en", None), ("en", ""), (None, "A, b"), ("en", " .\t;\n"), ("en", "x " * 5000), ("fr", "é\x00\x1c à")]
 
@@ -40,6 +40,7 @@ def expected(rows, least, top):
 
 def test_collocations_equal_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(collocations, "SLICE_WORDS", 1 << 12)    # several slices
+    monkeypatch.setattr(collocations, "WORD_SLICES", 2)
     rng = random.Random(5)
     words = ["the", "The", "of", "new", "york", "city", "é", "is", "a", "big", "b.", "c,", "and\n", "rare1"]
     rows = ODD + [(rng.choice(["en", "fr", None]), " ".join(rng.choices(words, range(14, 0, -1), k=rng.randrange(60)))
@@ -61,3 +62,20 @@ def test_filters_keep_every_pair_and_count():
             assert (back == given).all()
         assert (unpack(pack(quotients)) == quotients).all()
     assert len(unpack(pack(np.empty(0, np.int64)))) == 0
+
+
+def test_packed_filters_take_little_more_than_their_information():
+    rng = np.random.default_rng(2)
+    pairs = np.unique(rng.integers(0, 1 << 32, 200_000))
+    counts = np.minimum(rng.geometric(0.8, len(pairs)), 200)
+    given = QuotientFilter(pairs >> 16, pairs & 0xFFFF, counts)
+    packed = given.pack()
+    for back, column in zip(QuotientFilter.unpack(**packed), given):
+        assert (back == column).all()
+    # About 15.7 bits a pair and 0.9 bits a count.
+    assert sum(map(len, packed.values())) < 2.5 * len(pairs)
+    for quotients in ([], [0], [0, 0, 5], [3, 3, 3]):
+        small = QuotientFilter(*(np.array(c, np.int64) for c in (quotients, [7, 9, 2][:len(quotients)], [1] * len(quotients))))
+        if quotients == [3, 3, 3]:
+            small = small._replace(remainders=np.array([1, 5, 1 << 62]))
+        assert [c.tolist() for c in QuotientFilter.unpack(**small.pack())] == [c.tolist() for c in small]
